@@ -21,10 +21,20 @@ DRIVER_LISTING_PATHS = 200_000
 _LISTING_KEY = "spark.sql.sources.parallelPartitionDiscovery.threshold"
 
 
-def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """Write ``df`` under ``path``, replacing only the partitions present in ``df``."""
+def write_partitions(
+    df: DataFrame, path: str, partition_by: Sequence[str], spread_by: Sequence[str] = ()
+) -> None:
+    """Write ``df`` under ``path``, replacing only the partitions present in ``df``.
+
+    Rows are first range-partitioned on the partition columns followed by
+    ``spread_by``: each writer task gets a run of neighbouring batches (few
+    files per folder), and a batch holding a large share of the rows is
+    split across several writers by the ``spread_by`` columns.
+    """
+    writers = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(writers, *partition_by, *spread_by)
     (
-        df.write.mode("overwrite")
+        ranged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)
