@@ -442,7 +442,7 @@ def index_sample_stream(
         )
         write_epoch(state.select("slot", "idx", "line_id", "value"), f"{root}/state", epoch)
 
-        touched = written.select("batch_no").distinct()
+        touched = checked.select("batch_no").distinct()
         grid = touched.withColumn("slot", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(k - 1).cast("bigint"))))
         per_batch = hold_slots(admitted, ["batch_no", "slot"], payload=["value"])
         if base is not None:

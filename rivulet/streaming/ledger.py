@@ -37,7 +37,7 @@ def guard_settings(spark: SparkSession, root: str, settings: dict) -> None:
                 f"checkpoint at {root} was made with settings {stored[0]['value']}, not {wanted}"
             )
         return
-    spark.createDataFrame([(wanted,)], "value STRING").coalesce(1).write.mode("overwrite").text(path)
+    spark.createDataFrame([(wanted,)], "value STRING").coalesce(1).write.mode("overwrite").parquet(path)
 
 
 def write_epoch(df: DataFrame, path: str, epoch: int, partition_by: tuple[str, ...] = ()) -> None:
