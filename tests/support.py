@@ -74,3 +74,19 @@ def first_difference(left: list[tuple], right: list[tuple]) -> str | None:
         if a != b:
             return f"first differing row: {a} vs {b}"
     return None
+
+
+def write_tables(spark, folder: str, **tables) -> str:
+    """Write small tables (lists of tuples) as ``<name>.parquet`` with the feed schemas; return the folder."""
+    from rivulet.sources.feeds import SCHEMAS
+
+    for name, rows in tables.items():
+        df = spark.createDataFrame(rows, SCHEMAS[name])
+        df.coalesce(1).write.mode("overwrite").parquet(os.path.join(folder, f"{name}.parquet"))
+    return folder
+
+
+def at(seconds: float, day: str = "2024-01-01") -> dt.datetime:
+    """A UTC timestamp ``seconds`` after midnight of ``day`` (naive, as Spark returns it in UTC)."""
+    base = dt.datetime.fromisoformat(day)
+    return base + dt.timedelta(seconds=seconds)
