@@ -112,13 +112,28 @@ def feed_lines(indexed: DataFrame) -> DataFrame:
     return indexed.select("spec_id", "idx", F.concat_ws(" ", F.col("value").cast("string"), F.col("idx").cast("string")).alias("line"))
 
 
+def _epoch_micros(stamp) -> int:
+    """Epoch microseconds of a ``datetime`` as Spark returns it, without float rounding."""
+    return int(stamp.replace(microsecond=0).timestamp()) * 1_000_000 + stamp.microsecond
+
+
+def live_spec(specs: DataFrame, spec_id: int) -> dict:
+    """One valid spec's settings, with ``kind`` and ``rate``, as :func:`live_feed` takes them."""
+    checked = validate_specs(specs).where(F.col("valid") & (F.col("spec_id") == spec_id))
+    row = specs.join(checked.select("spec_id", "kind", "rate"), "spec_id", "inner").first()
+    if row is None:
+        raise ValueError(f"spec {spec_id} is missing or not valid")
+    return row.asDict()
+
+
 def live_feed(spark: SparkSession, spec: dict) -> DataFrame:
     """A live, rate-paced stream of one valid spec's events, from the built-in ``rate`` source.
 
     The rate source numbers rows from 0 at ``rowsPerSecond``; row ``i``
     becomes event ``i + 1``. Indexed specs emit ``value`` and ``idx``, sequence
     specs the counting value. ``ts`` is the event's scheduled time from
-    ``start_ts`` (or the stream's own clock when the spec has none).
+    ``start_ts`` (or the stream's own clock when the spec has none). Events
+    past the spec's ``n_events`` are not emitted.
     """
     rate = int(spec.get("rate") or DEFAULT_RATE)
     stream = spark.readStream.format("rate").option("rowsPerSecond", rate).load()
@@ -126,10 +141,12 @@ def live_feed(spark: SparkSession, spec: dict) -> DataFrame:
     step = F.lit(1_000_000 // rate)
     start = spec.get("start_ts")
     ts = (
-        F.timestamp_micros(F.lit(int(start.timestamp() * 1_000_000)) + (pos - 1) * step)
+        F.timestamp_micros(F.lit(_epoch_micros(start)) + (pos - 1) * step)
         if start is not None
         else F.col("timestamp")
     )
+    if spec.get("n_events") is not None:
+        stream = stream.where(pos <= F.lit(int(spec["n_events"])))
     if spec["kind"] == KIND_INDEXED:
         value = bounded_draw(int(spec["seed"]), VALUE_TAG, pos, int(spec["max_value"]))
         return stream.select(F.lit(spec["spec_id"]).alias("spec_id"), pos.alias("idx"), value.alias("value"), ts.alias("ts"))

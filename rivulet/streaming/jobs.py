@@ -28,7 +28,7 @@ from rivulet.operators.reservoir import UNIFORM, admitted_rows, check_settings,
 from rivulet.operators.words import top_words, word_counts
 from rivulet.sources.feeds import INDEXED_LINES, NUMBER_LINES, SCHEMAS, WORD_LINES
 from rivulet.sources.tables import read_or_empty, read_partitions, write_partitions
-from rivulet.streaming.ledger import commit_epoch, committed, committed_only, guard_settings, write_epoch
+from rivulet.streaming.ledger import commit_epoch, committed, committed_only, guard_settings, is_committed, write_epoch
 
 TEN_SECONDS = 10 * MICROS_PER_SECOND
 # How far arrival times may run backwards between files before a copy is no longer recognised.
@@ -57,8 +57,21 @@ def _run(
     handler: Callable[[DataFrame, int], None],
     available_now: bool = True,
     name: str | None = None,
+    output_mode: str | None = None,
 ) -> StreamingQuery:
-    writer = stream.writeStream.option("checkpointLocation", f"{root}/checkpoint").foreachBatch(handler)
+    spark = stream.sparkSession
+
+    def once(batch: DataFrame, epoch: int) -> None:
+        # A replayed epoch that already has its ledger row wrote all of its outputs; leave them as they
+        # are. Its rows are still run through, so that stateful operators upstream commit their state.
+        if is_committed(spark, f"{root}/ledger", epoch):
+            batch.write.format("noop").mode("overwrite").save()
+        else:
+            handler(batch, epoch)
+
+    writer = stream.writeStream.option("checkpointLocation", f"{root}/checkpoint").foreachBatch(once)
+    if output_mode:
+        writer = writer.outputMode(output_mode)
     if name:
         writer = writer.queryName(name)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")
@@ -131,10 +144,9 @@ def batch_export_stream(spark: SparkSession, source_dir: str, root: str, **optio
 
 def read_batch_export(spark: SparkSession, root: str) -> DataFrame:
     """Committed hourly batch folders, read back with ``batch_no`` as BIGINT."""
-    rows = read_partitions(
-        spark, f"{root}/batches", "line_id BIGINT, arrival_ts TIMESTAMP, line STRING, batch_no BIGINT, epoch BIGINT"
-    )
-    return committed_only(spark, rows, f"{root}/ledger", "n_rows BIGINT").select(
+    schema = "line_id BIGINT, arrival_ts TIMESTAMP, line STRING, batch_no BIGINT, epoch BIGINT"
+    rows = committed_only(spark, f"{root}/batches", schema, f"{root}/ledger", "n_rows BIGINT")
+    return rows.select(
         "batch_no", "line_id", "arrival_ts", "line"
     )
 
@@ -171,7 +183,7 @@ def read_quarantine(spark: SparkSession, roots: list[str]) -> DataFrame:
     """Committed quarantine rows of one or more :func:`quarantine_stream` jobs."""
     schema = "source STRING, line_id BIGINT, arrival_ts TIMESTAMP, line STRING, status STRING, epoch BIGINT"
     parts = [
-        committed_only(spark, read_or_empty(spark, f"{r}/quarantine", schema), f"{r}/ledger", "n_rows BIGINT")
+        committed_only(spark, f"{r}/quarantine", schema, f"{r}/ledger", "n_rows BIGINT")
         for r in roots
     ]
     out = parts[0]
@@ -239,8 +251,8 @@ def read_top_words(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _latest_per_key(spark: SparkSession, path: str, schema: str, keys: list[str]) -> DataFrame:
-    rows = read_or_empty(spark, path, f"{schema}, epoch BIGINT")
+def _latest_per_key(spark: SparkSession, root: str, schema: str, keys: list[str]) -> DataFrame:
+    rows = committed_only(spark, f"{root}/updates", f"{schema}, epoch BIGINT", f"{root}/ledger", "n_rows BIGINT")
     latest = Window.partitionBy(*keys).orderBy(F.col("epoch").desc())
     return rows.withColumn("__r", F.row_number().over(latest)).where(F.col("__r") == 1).drop("__r", "epoch")
 
@@ -259,18 +271,12 @@ def cumulative_word_count_stream(spark: SparkSession, source_dir: str, root: str
         write_epoch(batch, f"{root}/updates", epoch)
         commit_epoch(spark, f"{root}/ledger", epoch, n_rows=0)
 
-    writer = (
-        counts.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{root}/checkpoint")
-        .foreachBatch(handle)
-        .trigger(availableNow=True)
-    )
-    return writer.start()
+    return _run(counts, root, handle, output_mode="update")
 
 
 def read_cumulative_word_count(spark: SparkSession, root: str) -> DataFrame:
     """Current total of every word seen by :func:`cumulative_word_count_stream`."""
-    return _latest_per_key(spark, f"{root}/updates", "word STRING, n BIGINT", ["word"])
+    return _latest_per_key(spark, root, "word STRING, n BIGINT", ["word"])
 
 
 def channel_count_stream(spark: SparkSession, source_dir: str, root: str, **options) -> StreamingQuery:
@@ -284,20 +290,14 @@ def channel_count_stream(spark: SparkSession, source_dir: str, root: str, **opti
         write_epoch(batch, f"{root}/updates", epoch)
         commit_epoch(spark, f"{root}/ledger", epoch, n_rows=0)
 
-    return (
-        counts.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{root}/checkpoint")
-        .foreachBatch(handle)
-        .trigger(availableNow=True)
-        .start()
-    )
+    return _run(counts, root, handle, output_mode="update")
 
 
 def read_channel_counts(spark: SparkSession, root: str) -> DataFrame:
     """Current counts per (channel, minute) written by :func:`channel_count_stream`."""
     return _latest_per_key(
         spark,
-        f"{root}/updates",
+        root,
         "channel STRING, minute_start TIMESTAMP, n_lines BIGINT, n_null BIGINT",
         ["channel", "minute_start"],
     )
@@ -319,8 +319,9 @@ def trigger_word_count_stream(
 
 def read_trigger_word_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per-trigger counts written by :func:`trigger_word_count_stream`."""
-    rows = read_or_empty(spark, f"{root}/counts", "word STRING, n BIGINT, batch_no BIGINT, epoch BIGINT")
-    return committed_only(spark, rows, f"{root}/ledger", "n_rows BIGINT").select("batch_no", "word", "n")
+    schema = "word STRING, n BIGINT, batch_no BIGINT, epoch BIGINT"
+    rows = committed_only(spark, f"{root}/counts", schema, f"{root}/ledger", "n_rows BIGINT")
+    return rows.select("batch_no", "word", "n")
 
 
 # ---------------------------------------------------------------- number feed: report, index, reservoir
@@ -462,8 +463,9 @@ def index_sample_stream(
 
 def read_index(spark: SparkSession, root: str) -> DataFrame:
     """The committed running index: ``line_id, value, idx, batch_no``."""
-    rows = read_or_empty(spark, f"{root}/index", "line_id BIGINT, value BIGINT, idx BIGINT, batch_no BIGINT, epoch BIGINT")
-    return committed_only(spark, rows, f"{root}/ledger", INDEX_LEDGER).select("line_id", "value", "idx", "batch_no")
+    schema = "line_id BIGINT, value BIGINT, idx BIGINT, batch_no BIGINT, epoch BIGINT"
+    rows = committed_only(spark, f"{root}/index", schema, f"{root}/ledger", INDEX_LEDGER)
+    return rows.select("line_id", "value", "idx", "batch_no")
 
 
 def read_sample(spark: SparkSession, root: str) -> DataFrame:
@@ -483,7 +485,7 @@ def read_snapshots(spark: SparkSession, root: str) -> DataFrame:
     epoch's, which saw the whole batch, is the one kept.
     """
     schema = "batch_no BIGINT, slot BIGINT, idx BIGINT, value BIGINT, line_id BIGINT, epoch BIGINT"
-    rows = committed_only(spark, read_or_empty(spark, f"{root}/snapshots", schema), f"{root}/ledger", INDEX_LEDGER)
+    rows = committed_only(spark, f"{root}/snapshots", schema, f"{root}/ledger", INDEX_LEDGER)
     latest = rows.groupBy("batch_no").agg(F.max("epoch").alias("epoch"))
     return rows.join(latest, ["batch_no", "epoch"], "left_semi").select("batch_no", "slot", "idx", "value", "line_id")
 
@@ -517,13 +519,7 @@ def connection_reservoir_stream(
         write_epoch(out, f"{root}/samples", epoch)
         commit_epoch(spark, f"{root}/ledger", epoch, n_rows=0)
 
-    return (
-        held.writeStream.outputMode("complete")
-        .option("checkpointLocation", f"{root}/checkpoint")
-        .foreachBatch(handle)
-        .trigger(availableNow=True)
-        .start()
-    )
+    return _run(held, root, handle, output_mode="complete")
 
 
 def read_connection_samples(spark: SparkSession, root: str) -> DataFrame:

@@ -65,11 +65,19 @@ def committed(spark: SparkSession, ledger: str, schema: str, before: int | None
     return rows if before is None else rows.where(F.col("epoch") < before)
 
 
-def committed_only(spark: SparkSession, data: DataFrame, ledger: str, schema: str) -> DataFrame:
-    """Rows of ``data`` (which has an ``epoch`` column) whose epoch is committed in the ledger.
+def is_committed(spark: SparkSession, ledger: str, epoch: int) -> bool:
+    """Whether ``epoch`` has its ledger row; reads only that epoch's folder."""
+    return bool(read_or_empty(spark, f"{ledger}/epoch={epoch}", "n BIGINT").limit(1).collect())
 
-    Readers use this to never see a half-written micro-batch: rows of an
-    epoch become visible only once its ledger row exists.
+
+def committed_only(spark: SparkSession, path: str, schema: str, ledger: str, ledger_schema: str) -> DataFrame:
+    """Rows of the epoch-partitioned table at ``path`` whose epoch is committed in ``ledger``.
+
+    Readers use this to never see a half-written micro-batch. The ledger is
+    listed before the data: every epoch in that listing had all of its data
+    folders in place before its ledger row was written, so the data listing
+    that follows holds all of them. Rows of later epochs are dropped.
     """
-    epochs = committed(spark, ledger, schema).select("epoch").distinct()
+    epochs = committed(spark, ledger, ledger_schema).select("epoch").distinct()
+    data = read_or_empty(spark, path, schema)
     return data.join(epochs, "epoch", "left_semi")
