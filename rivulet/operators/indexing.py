@@ -85,7 +85,8 @@ def gap_free_index(
         F.col(_FIRST),
         F.coalesce(F.sum(_N).over(earlier), F.lit(0)).alias(_OFFSET),
     )
-    if offsets.count() <= BROADCAST_ROW_LIMIT:
+    # Without groups the table has one row per partition; with groups, at most partitions + groups.
+    if (not groups and n <= BROADCAST_ROW_LIMIT) or offsets.count() <= BROADCAST_ROW_LIMIT:
         offsets = F.broadcast(offsets)
 
     cond = [ranged[_PART] == offsets["__o_part"]] + [

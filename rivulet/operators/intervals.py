@@ -76,18 +76,28 @@ def running_sum(
     )
 
 
-def silent_runs(nonempty: DataFrame, batch_col: str, last_batch: int) -> DataFrame:
+def silent_runs(nonempty: DataFrame, batch_col: str, last_batch: int, *, block: int = RUNNING_BLOCK) -> DataFrame:
     """Maximal runs of consecutive batch numbers in ``1 .. last_batch`` absent from ``nonempty``.
 
     ``nonempty`` lists distinct batch numbers that had data. Each non-empty
     batch looks at the next non-empty one; a gap between them is a run. The
-    window sees one row per non-empty batch, bounded by the time span.
+    next one is found inside blocks of ``block`` consecutive numbers, and for
+    the last batch of a block it is the first batch of the next non-empty
+    block, from a table with one row per block.
     """
     nums = nonempty.select(F.col(batch_col).cast("bigint").alias("b"))
     # Batch 0 stands for "before the first batch" so a leading run is found too.
     marks = nums.unionByName(nums.sparkSession.range(1).select(F.lit(0).cast("bigint").alias("b"))).distinct()
-    nxt = Window.orderBy("b")
-    with_next = marks.withColumn("nb", F.lead("b").over(nxt))
+    staged = marks.withColumn("__blk", F.floor(F.col("b") / F.lit(block)).cast("bigint"))
+    inside = Window.partitionBy("__blk").orderBy("b")
+    staged = staged.withColumn("__nb", F.lead("b").over(inside))
+    firsts = staged.groupBy("__blk").agg(F.min("b").alias("__first"))
+    following = Window.orderBy("__blk")
+    nexts = firsts.select(F.col("__blk").alias("__o_blk"), F.lead("__first").over(following).alias("__next"))
+    if nexts.count() <= BROADCAST_ROW_LIMIT:
+        nexts = F.broadcast(nexts)
+    joined = staged.join(nexts, staged["__blk"] == nexts["__o_blk"], "inner")
+    with_next = joined.select("b", F.coalesce(F.col("__nb"), F.col("__next")).alias("nb"))
     return with_next.where(
         (F.col("nb").isNotNull() & (F.col("nb") > F.col("b") + 1))
         | (F.col("nb").isNull() & (F.col("b") < F.lit(last_batch)))

@@ -139,7 +139,9 @@ def plan_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
             for t in SAMPLED_TABLES
         ],
     )
-    plans = runnable_plans(spark, tables_dir).join(F.broadcast(origins), "source_table")
+    # Still at most MAX_PLANS rows after the origins are attached: keep it broadcast, or every row of a
+    # feed would be shuffled to the one task of its source_table.
+    plans = F.broadcast(runnable_plans(spark, tables_dir).join(F.broadcast(origins), "source_table"))
     interval = F.col("batch_seconds") * F.lit(1_000_000)
 
     def batch_of(us: F.Column) -> F.Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from rivulet.operators.indexing import gap_free_index
@@ -51,3 +52,25 @@ def test_silent_runs(spark):
     nonempty = spark.createDataFrame([(3,), (4,), (8,), (9,), (12,)], "batch_no BIGINT")
     runs = sorted(tuple(r) for r in silent_runs(nonempty, "batch_no", 12).collect())
     assert runs == [(1, 2), (5, 7), (10, 11)]
+
+
+def _brute_runs(present: set[int], last: int) -> list[tuple[int, int]]:
+    runs, start = [], None
+    for b in range(1, last + 1):
+        if b not in present and start is None:
+            start = b
+        if b in present and start is not None:
+            runs.append((start, b - 1))
+            start = None
+    if start is not None:
+        runs.append((start, last))
+    return runs
+
+
+@pytest.mark.parametrize("block", [1, 3, 4, 64])
+def test_silent_runs_across_blocks_match_a_scan(spark, block):
+    # Gaps that start, end and span several blocks, a silent tail and a silent head.
+    present = {5, 6, 7, 8, 13, 14, 30, 31, 32, 33, 34, 35, 36, 50}
+    nonempty = spark.createDataFrame([(b,) for b in sorted(present)], "batch_no BIGINT")
+    got = sorted(tuple(r) for r in silent_runs(nonempty, "batch_no", 60, block=block).collect())
+    assert got == _brute_runs(present, 60)
