@@ -377,10 +377,36 @@ def read_interval_report(spark: SparkSession, root: str) -> DataFrame:
     return running_sum(filled, "batch_no", "n_valid", "element_count").select(*[c.split()[0] for c in schema.split(", ")])
 
 
-INDEX_LEDGER = "n_rows BIGINT"
+INDEX_LEDGER = "n_rows BIGINT, n_total BIGINT"
 STATE_SCHEMA = "slot BIGINT, idx BIGINT, line_id BIGINT, value BIGINT"
 
 
+def _rows_before(spark: SparkSession, root: str, epoch: int) -> int:
+    """Valid rows indexed by the epochs before ``epoch``.
+
+    Epochs run one after another, so this is normally the running total in
+    the ledger row of ``epoch - 1`` (one small folder). When that row is
+    missing the earlier ledger rows are summed instead.
+    """
+    if epoch > 0:
+        prev = read_or_empty(spark, f"{root}/ledger/epoch={epoch - 1}", "n_total BIGINT").collect()
+        if prev and prev[0]["n_total"] is not None:
+            return int(prev[0]["n_total"])
+    before = committed(spark, f"{root}/ledger", INDEX_LEDGER, before=epoch)
+    return int(before.agg(F.sum("n_rows").alias("n")).first()["n"] or 0)
+
+
+def _state_before(spark: SparkSession, root: str, epoch: int) -> DataFrame | None:
+    """The sample held after the latest epoch before ``epoch`` that wrote one, or None before the first."""
+    if epoch > 0:
+        prev = read_or_empty(spark, f"{root}/state/epoch={epoch - 1}", STATE_SCHEMA)
+        if prev.limit(1).count():
+            return prev
+    previous = read_or_empty(spark, f"{root}/state", f"{STATE_SCHEMA}, epoch BIGINT").where(F.col("epoch") < epoch)
+    last_epoch = previous.agg(F.max("epoch").alias("e")).first()["e"]
+    return previous.where(F.col("epoch") == last_epoch).drop("epoch") if last_epoch is not None else None
+
+
 def index_sample_stream(
     spark: SparkSession,
     source_dir: str,
@@ -398,15 +424,17 @@ def index_sample_stream(
 
     1. Bad lines go to the quarantine under ``e``.
     2. Valid rows are numbered in (arrival_ts, line_id) order, continuing
-       from ``start`` plus the ledger's row counts of epochs before ``e``.
-       The indexed rows are written under ``e``.
+       from ``start`` plus the rows indexed before ``e`` (the running total
+       in the ledger row of ``e - 1``). The indexed rows are written under ``e``.
     3. Admitted rows are merged with the sample held after epoch ``e - 1``
        (at most k rows) into the state after ``e``; the sample after every
        10-second batch touched in ``e`` is written to that batch's partition.
-    4. The ledger row of ``e`` (its row count) is written last.
+    4. The ledger row of ``e`` (its row count and running total) is written last.
 
-    A repeated epoch reads the same earlier ledger rows and state, so it
-    rewrites the same rows. The checkpoint refuses other settings.
+    Each micro-batch reads only the previous epoch's ledger row and state, so
+    its cost does not grow with the age of the stream. A repeated epoch reads
+    the same earlier rows, so it would write the same rows; one already in the
+    ledger is skipped. The checkpoint refuses other settings.
     """
     check_settings(k, mode)
     guard_settings(spark, root, {"start": start, "k": k, "seed": seed, "mode": mode})
@@ -414,8 +442,9 @@ def index_sample_stream(
 
     def handle(batch: DataFrame, epoch: int) -> None:
         origin = _origin(spark, root, batch, TEN_SECONDS)
+        done = _rows_before(spark, root, epoch)
         if origin is None:
-            commit_epoch(spark, f"{root}/ledger", epoch, n_rows=0)
+            commit_epoch(spark, f"{root}/ledger", epoch, n_rows=0, n_total=done)
             return
         valid, value = number_line("line")
         checked = batch.select(
@@ -424,19 +453,15 @@ def index_sample_stream(
         )
         write_epoch(checked.where(~F.col("valid")).select("line_id", "batch_no", "arrival_ts", "line"),
                     f"{root}/quarantine", epoch)
-        before = committed(spark, f"{root}/ledger", INDEX_LEDGER, before=epoch)
-        done = before.agg(F.sum("n_rows").alias("n")).first()["n"] or 0
         good = checked.where(F.col("valid")).select("line_id", "arrival_ts", "value", "batch_no")
-        indexed = gap_free_index(good, ["arrival_ts", "line_id"], start=start + int(done))
+        indexed = gap_free_index(good, ["arrival_ts", "line_id"], start=start + done)
         write_epoch(indexed.select("line_id", "value", "idx", "batch_no"), f"{root}/index", epoch)
         written = read_partitions(
             spark, f"{root}/index", "line_id BIGINT, value BIGINT, idx BIGINT, batch_no BIGINT, epoch BIGINT"
         ).where(F.col("epoch") == epoch)
 
         admitted = admitted_rows(written, k, seed, mode).select("batch_no", "slot", "idx", "line_id", "value")
-        previous = read_or_empty(spark, f"{root}/state", f"{STATE_SCHEMA}, epoch BIGINT").where(F.col("epoch") < epoch)
-        last_epoch = previous.agg(F.max("epoch").alias("e")).first()["e"]
-        base = previous.where(F.col("epoch") == last_epoch).drop("epoch") if last_epoch is not None else None
+        base = _state_before(spark, root, epoch)
         state = hold_slots(
             admitted.drop("batch_no").unionByName(base) if base is not None else admitted.drop("batch_no"),
             ["slot"], payload=["value"],
@@ -456,7 +481,8 @@ def index_sample_stream(
         )
         snaps = cells.where(F.col("h").isNotNull()).select("batch_no", "slot", "h.idx", "h.value", "h.line_id")
         write_epoch(snaps, f"{root}/snapshots", epoch)
-        commit_epoch(spark, f"{root}/ledger", epoch, n_rows=written.count())
+        n = written.count()
+        commit_epoch(spark, f"{root}/ledger", epoch, n_rows=n, n_total=done + n)
 
     return _run(rows, root, handle)
 
