@@ -41,6 +41,7 @@ _LOW_BITS = (1 << 33) - 1
 
 
 def _partitions(df: DataFrame, num_partitions: int | None) -> int:
+    """``num_partitions``, else ``spark.sql.shuffle.partitions``; size either so one range fits a task's memory."""
     if num_partitions:
         return num_partitions
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))

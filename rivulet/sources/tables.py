@@ -18,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 DRIVER_LISTING_PATHS = 200_000
+# Most folders read by name in one go; beyond it the whole table is read with a range filter.
+NAMED_FOLDER_LIMIT = 5_000
 _LISTING_KEY = "spark.sql.sources.parallelPartitionDiscovery.threshold"
 
 
@@ -63,3 +65,23 @@ def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
         if "PATH_NOT_FOUND" in text or "does not exist" in text or "UNABLE_TO_INFER_SCHEMA" in text:
             return spark.createDataFrame([], schema)
         raise
+
+
+def read_batch_folders(
+    spark: SparkSession, path: str, schema: str, batch_col: str, batches: Sequence[int]
+) -> DataFrame:
+    """Rows of the given batches of a table partitioned first by ``batch_col``.
+
+    Only those batches' folders are listed, so the cost follows the number
+    of batches asked for, not the size of the table. Every batch named must
+    have a folder. Asked for more than ``NAMED_FOLDER_LIMIT`` batches, it
+    reads the table with a filter on the batch range instead.
+    """
+    wanted = sorted({int(b) for b in batches})
+    if not wanted:
+        return spark.createDataFrame([], schema)
+    if len(wanted) > NAMED_FOLDER_LIMIT:
+        rows = read_partitions(spark, path, schema)
+        return rows.where(rows[batch_col].between(wanted[0], wanted[-1]) & rows[batch_col].isin(wanted))
+    folders = [f"{path}/{batch_col}={b}" for b in wanted]
+    return spark.read.schema(schema).option("basePath", path).parquet(*folders)

@@ -27,7 +27,7 @@ from rivulet.operators.intervals import number_spine, running_sum
 from rivulet.operators.reservoir import UNIFORM, admitted_rows, check_settings, hold_slots
 from rivulet.operators.words import top_words, word_counts
 from rivulet.sources.feeds import INDEXED_LINES, NUMBER_LINES, SCHEMAS, WORD_LINES
-from rivulet.sources.tables import read_or_empty, read_partitions, write_partitions
+from rivulet.sources.tables import read_batch_folders, read_or_empty, read_partitions, write_partitions
 from rivulet.streaming.ledger import commit_epoch, committed, committed_only, guard_settings, is_committed, write_epoch
 
 TEN_SECONDS = 10 * MICROS_PER_SECOND
@@ -200,11 +200,13 @@ def word_count_stream(
 ) -> StreamingQuery:
     """Per 1-second arrival batch word counts (and optionally top words), exact across micro-batches.
 
-    Each micro-batch writes its partial counts under its epoch, sorted by
-    batch, then recomputes the full counts of only the batches it touched
-    from the partials of those batches (a range filter that Parquet
-    statistics prune) and overwrites their ``batch_no`` partitions. A
-    repeated micro-batch rewrites the same partial, so totals do not change.
+    Each micro-batch writes its partial counts under ``(batch_no, epoch)``,
+    then recomputes the full counts of only the batches it touched from
+    those batches' folders (the list of touched batch numbers, one per
+    second of arrivals in the micro-batch, goes through the driver) and
+    overwrites their ``batch_no`` partitions. The cost follows the size of
+    the micro-batch, not the age of the stream. A repeated micro-batch
+    rewrites the same partial, so totals do not change.
     """
     rows = first_deliveries(feed_stream(spark, source_dir, WORD_LINES, options.get("max_files_per_trigger", 1)))
 
@@ -215,15 +217,14 @@ def word_count_stream(
             return
         batched = batch.select(_batch_no(origin, MICROS_PER_SECOND).alias("batch_no"), "line")
         partial = word_counts(batched, ["batch_no"]).checkpoint(eager=True)
-        bounds = partial.agg(F.min("batch_no").alias("lo"), F.max("batch_no").alias("hi")).first()
-        write_epoch(partial.sortWithinPartitions("batch_no"), f"{root}/partials", epoch)
-        if bounds["lo"] is not None:
-            touched = partial.select("batch_no").distinct()
-            every = read_partitions(spark, f"{root}/partials", "batch_no BIGINT, word STRING, n BIGINT, epoch BIGINT")
+        write_epoch(partial, f"{root}/partials", epoch, ("batch_no",))
+        touched = [r["batch_no"] for r in partial.select("batch_no").distinct().collect()]
+        if touched:
+            every = read_batch_folders(
+                spark, f"{root}/partials", "word STRING, n BIGINT, batch_no BIGINT, epoch BIGINT", "batch_no", touched
+            )
             totals = (
-                every.where(F.col("batch_no").between(int(bounds["lo"]), int(bounds["hi"])))
-                .join(touched, "batch_no", "left_semi")
-                .groupBy("batch_no", "word")
+                every.groupBy("batch_no", "word")
                 .agg(F.sum("n").cast("bigint").alias("n"))
                 .checkpoint(eager=True)
             )
@@ -580,19 +581,15 @@ def admission_log_stream(
         ).where(F.col("status") == STATUS_OK)
         admitted = admitted_rows(ok, k, seed, "nofill").select("batch_no", "conn_id", "idx", "value", "line_id")
         admitted = admitted.checkpoint(eager=True)
-        write_epoch(admitted.sortWithinPartitions("batch_no"), f"{root}/admitted", epoch)
-        bounds = admitted.agg(F.min("batch_no").alias("lo"), F.max("batch_no").alias("hi")).first()
-        if bounds["lo"] is None:
+        write_epoch(admitted, f"{root}/admitted", epoch, ("batch_no",))
+        touched = [r["batch_no"] for r in admitted.select("batch_no").distinct().collect()]
+        if not touched:
             commit_epoch(spark, f"{root}/ledger", epoch, n_rows=0)
             return
-        touched = admitted.select("batch_no").distinct()
-        every = (
-            read_partitions(
-                spark, f"{root}/admitted",
-                "batch_no BIGINT, conn_id BIGINT, idx BIGINT, value BIGINT, line_id BIGINT, epoch BIGINT",
-            )
-            .where(F.col("batch_no").between(int(bounds["lo"]), int(bounds["hi"])))
-            .join(touched, "batch_no", "left_semi")
+        every = read_batch_folders(
+            spark, f"{root}/admitted",
+            "conn_id BIGINT, idx BIGINT, value BIGINT, line_id BIGINT, batch_no BIGINT, epoch BIGINT",
+            "batch_no", touched,
         )
         seq = Window.partitionBy("batch_no", "conn_id").orderBy("idx", "line_id")
         log = every.select("conn_id", F.row_number().over(seq).cast("bigint").alias("seq"), "idx", "value", "line_id", "batch_no")
