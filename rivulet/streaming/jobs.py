@@ -66,8 +66,17 @@ def _run(
         # are. Its rows are still run through, so that stateful operators upstream commit their state.
         if is_committed(spark, f"{root}/ledger", epoch):
             batch.write.format("noop").mode("overwrite").save()
-        else:
+            return
+        if output_mode:
+            # Aggregated state (a few rows per key), written once.
+            handler(batch, epoch)
+            return
+        # Handlers write several outputs and counts from one micro-batch: read its input once.
+        batch.persist()
+        try:
             handler(batch, epoch)
+        finally:
+            batch.unpersist()
 
     writer = stream.writeStream.option("checkpointLocation", f"{root}/checkpoint").foreachBatch(once)
     if output_mode:
