@@ -134,20 +134,17 @@ def connection_reservoir_job(
     rows = parsed_lines(spark, tables_dir, "arrival_ts").withColumn(
         "batch_no", batch_number("arrival_ts", TEN_SECONDS, origin)
     )
-    rows.where(F.col("status") != STATUS_OK).select("line_id", "conn_id", "batch_no", "status", "line").write.mode(
-        "overwrite"
-    ).parquet(f"{out}/quarantine")
+    bad = rows.where(F.col("status") != STATUS_OK)
+    bad.select("line_id", "conn_id", "batch_no", "status", "line").write.parquet(f"{out}/quarantine")
     ok = rows.where(F.col("status") == STATUS_OK)
     admitted = admitted_rows(ok, k, seed, UNIFORM).select("batch_no", "conn_id", "slot", "idx", "value", "line_id")
-    admitted.write.mode("overwrite").parquet(f"{out}/admission_log")
+    admitted.write.parquet(f"{out}/admission_log")
     log = read_partitions(
         spark, f"{out}/admission_log", "batch_no BIGINT, conn_id BIGINT, slot BIGINT, idx BIGINT, value BIGINT, line_id BIGINT"
     )
     spine = ok.select("conn_id", "batch_no").distinct()
     held = snapshots(log, spine, k, group_by=["conn_id"], payload=["value"])
-    held.select("conn_id", "batch_no", "slot", "idx", "value", "line_id").write.mode("overwrite").parquet(
-        f"{out}/snapshots"
-    )
+    held.select("conn_id", "batch_no", "slot", "idx", "value", "line_id").write.parquet(f"{out}/snapshots")
     final = hold_slots(log, ["conn_id", "slot"], payload=["value"])
     return final.select("conn_id", "slot", "idx", "value", "line_id")
 

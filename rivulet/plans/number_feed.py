@@ -3,7 +3,9 @@
 Each function takes a session and the folder holding the feed tables and
 returns a DataFrame. Jobs that must leave tables behind (quarantine, ledgers,
 per-batch folders) write under ``out_dir``, by default a fresh folder under
-the session's checkpoint root, and return what they wrote, read back.
+the session's checkpoint root, and return what they wrote, read back. A
+one-shot output refuses to replace a folder that already exists; only the
+resumable jobs (with a ledger) add to an existing ``out_dir``.
 """
 
 from __future__ import annotations
@@ -201,14 +203,14 @@ def number_reservoir_job(
         bad = feed.where(~F.col("valid")).select(
             "line_id", batch_number("arrival_ts", TEN_SECONDS, origin).alias("batch_no"), "arrival_ts", "line"
         )
-        bad.write.mode("overwrite").parquet(f"{out}/quarantine")
+        bad.write.parquet(f"{out}/quarantine")
     admitted, spine, _ = _admitted_with_batches(spark, tables_dir, k, seed, UNIFORM, TEN_SECONDS)
-    admitted.select("batch_no", "slot", "idx", "value", "line_id").write.mode("overwrite").parquet(
+    admitted.select("batch_no", "slot", "idx", "value", "line_id").write.parquet(
         f"{out}/admission_log"
     )
     log = read_partitions(spark, f"{out}/admission_log", "batch_no BIGINT, slot BIGINT, idx BIGINT, value BIGINT, line_id BIGINT")
     held = snapshots(log, spine, k, payload=["value"])
-    held.select("batch_no", "slot", "idx", "value", "line_id").write.mode("overwrite").parquet(f"{out}/snapshots")
+    held.select("batch_no", "slot", "idx", "value", "line_id").write.parquet(f"{out}/snapshots")
     return read_partitions(spark, f"{out}/snapshots", "batch_no BIGINT, slot BIGINT, idx BIGINT, value BIGINT, line_id BIGINT")
 
 
@@ -416,11 +418,11 @@ def interval_report_job(spark: SparkSession, tables_dir: str, out_dir: str | Non
     feed = number_deliveries(spark, tables_dir, "arrival_ts").withColumn(
         "batch_no", batch_number("arrival_ts", TEN_SECONDS, origin)
     )
-    feed.where(~F.col("valid")).select("line_id", "batch_no", "arrival_ts", "line").write.mode("overwrite").parquet(
+    feed.where(~F.col("valid")).select("line_id", "batch_no", "arrival_ts", "line").write.parquet(
         f"{out}/quarantine"
     )
     report = _batch_report(feed, number_spine(spark, 1, last), origin)
-    report.write.mode("overwrite").parquet(f"{out}/report")
+    report.write.parquet(f"{out}/report")
     return read_partitions(spark, f"{out}/report", REPORT_SCHEMA)
 
 
@@ -453,7 +455,7 @@ def interval_listing_job(spark: SparkSession, tables_dir: str, out_dir: str | No
     )
     filled = filled.withColumn("n_lines", F.size("lines").cast("bigint"))
     counted = running_sum(filled, "batch_no", "n_lines", "element_count")
-    counted.select("batch_no", "n_lines", "element_count").write.mode("overwrite").parquet(f"{out}/running_count")
+    counted.select("batch_no", "n_lines", "element_count").write.parquet(f"{out}/running_count")
     return counted.select("batch_no", "batch_start", "lines", "n_lines", "element_count")
 
 
