@@ -212,8 +212,9 @@ def out_of_order_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     The highest earlier index is a prefix max in (arrival_ts, line_id) order.
     It is computed in two levels so a long connection is not one task: a
     window inside each (connection, arrival minute), plus the max of all
-    earlier minutes from a small per-minute table. A connection emits at most
-    1,000 lines a second, which bounds each (connection, minute) window.
+    earlier minutes from a small per-minute table. Each inner window holds one
+    minute of one connection's lines; Spark's window operator spills to disk
+    when a minute does not fit in memory.
     """
     rows = ok_lines(spark, tables_dir, "arrival_ts").withColumn(
         "minute", interval_index("arrival_ts", MICROS_PER_MINUTE)
