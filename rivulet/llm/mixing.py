@@ -89,9 +89,12 @@ def fit_domains(labelled: DataFrame, domains: list[str], domain_col: str, text_c
     return DomainModel(domains, np.log(words / words.sum(axis=1, keepdims=True)).T, np.log(documents / documents.sum()))
 
 
-def domain_posteriors(docs: DataFrame, model: DomainModel, text_col: str = "text") -> DataFrame:
-    """``docs`` without its text, plus ``n_tokens`` (its words) and ``posterior`` (in the order of the model's domains)."""
-    kept = [c for c in docs.columns if c not in (text_col, "n_tokens", "posterior")]
+def domain_posteriors(docs: DataFrame, model: DomainModel, text_col: str = "text", keep_text: bool = False) -> DataFrame:
+    """``docs`` with ``n_tokens`` (its words) and ``posterior`` (in the order of the model's domains).
+
+    The text itself is dropped unless ``keep_text`` is set.
+    """
+    kept = [c for c in docs.columns if c not in ("n_tokens", "posterior") and (keep_text or c != text_col)]
 
     def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -103,7 +106,7 @@ def domain_posteriors(docs: DataFrame, model: DomainModel, text_col: str = "text
                 names=[*kept, "n_tokens", "posterior"])
 
     added = [StructField("n_tokens", LongType()), StructField("posterior", ArrayType(DoubleType()))]
-    return docs.select(*kept, text_col).mapInArrow(classify, StructType([docs.schema[c] for c in kept] + added))
+    return docs.mapInArrow(classify, StructType([docs.schema[c] for c in kept] + added))
 
 
 def _rates(posterior: np.ndarray, steps: list[np.ndarray], least: float) -> np.ndarray:
@@ -148,23 +151,26 @@ def fit_rates(classified: DataFrame, weights: list[float], least: float = 0.0) -
 
 
 def mix_to_weights(docs: DataFrame, labelled: DataFrame, weights: dict[str, float], domain_col: str,
-                   text_col: str = "text", key: str = "doc_id", least: float = 0.0, seed: int = 0) -> DataFrame:
+                   text_col: str = "text", key: str = "doc_id", least: float = 0.0, seed: int = 0,
+                   keep_text: bool = False) -> DataFrame:
     """Rates under which ``docs`` has the token shares ``weights`` by domain.
 
     Returns the other columns of ``docs``, ``n_tokens``, ``posterior`` (by domain, in the order of ``weights``),
     ``rate`` (at least ``least``) and ``copies``: the rate rounded up or down by a hash of the key, with the rate as
     its expected value. Weights must be positive. Null and empty texts have no tokens and the prior as posterior.
+    The text stays only with ``keep_text``.
     """
     model = fit_domains(labelled, list(weights), domain_col, text_col, key, seed)
-    kept = docs.drop("rate", "copies")
-    classified = materialise(domain_posteriors(kept, model, text_col), "posteriors")
+    docs = docs.drop("rate", "copies")
+    classified = materialise(domain_posteriors(docs, model, text_col), "posteriors")
     steps = fit_rates(classified, list(weights.values()), least)
     rate = F.lit(1.0)
     for step in steps:
         change = sum((F.col("posterior")[i] * float(x) for i, x in enumerate(step)), F.lit(0.0))
         rate = F.greatest(F.lit(float(least)), rate - change)
     draw = F.pmod(F.xxhash64(F.lit(seed + 1), F.col(key)), F.lit(1 << 30)) / float(1 << 30)
-    return classified.withColumn("rate", rate).withColumn("copies", F.floor(F.col("rate") + draw).cast("int"))
+    result = domain_posteriors(docs, model, text_col, keep_text=True) if keep_text else classified
+    return result.withColumn("rate", rate).withColumn("copies", F.floor(F.col("rate") + draw).cast("int"))
 
 
 def language_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

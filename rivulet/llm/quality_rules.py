@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.llm.corpus import SPACE, WORD, read_table
+from rivulet.llm.corpus import SPACE, WORD, bind, read_table
 
 SYMBOLS = "[#*$%&|<>]"
 
@@ -52,10 +52,6 @@ def _repeated_window_words(words: Column) -> Column:
     starts, each start adding at most its distance to the next. Cost: one sort per document.
     """
 
-    def bind(value: Column, body) -> Column:
-        """``body(value)`` with ``value`` computed once."""
-        return F.transform(F.array(value), body)[0]
-
     def starts(hashes: Column) -> Column:
         at = F.arrays_zip(hashes.alias("h"), F.sequence(F.lit(0), F.size(hashes) - 1).alias("i"))
         return bind(

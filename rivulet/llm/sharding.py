@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from rivulet.llm.corpus import materialise, read_table
 
 BUCKET_BYTES = 16 << 20
+#: Up to so many buckets (24 bytes each), their places are broadcast; beyond that, Spark joins by shuffling.
+MAX_BROADCAST_BUCKETS = 1_000_000
 N_SHARDS = 24
 LAW = "rows"
 
@@ -47,6 +49,8 @@ def shard_records(docs: DataFrame, n_shards: int = N_SHARDS, seed: int = 0, buck
     starts = counts.select(  # one row a bucket
         "bucket", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"),
         F.sum("n").over(Window.partitionBy()).alias("total"))
+    if n_buckets <= MAX_BROADCAST_BUCKETS:
+        starts = F.broadcast(starts)
     place = F.col("start") + F.col("place")
     shard = F.expr(f"((start + place + 1) * {n_shards} - 1) div total").cast("int")
     return written.join(starts, "bucket").withColumn("shard", shard).select(
