@@ -78,10 +78,11 @@ def first_of_copies(texts: Texts) -> np.ndarray:
     return fresh
 
 
-def train_pu(rows: np.ndarray, features: np.ndarray, positive: np.ndarray, prior: float, steps: int = 400,
+def train_pu(rows: np.ndarray, features: np.ndarray, positive: np.ndarray, prior: float, hidden: float, steps: int = 400,
              rate: float = 0.05, penalty: float = 1e-5) -> ToxicityModel:
     """The linear model that minimises the non-negative positive-unlabelled logistic risk, by Adam on all rows.
 
+    ``prior`` is the toxic share of all documents, ``hidden`` that of the unlabelled ones.
     ``positive`` marks the confirmed rows; ``rows`` and ``features`` list each row's features. Only features whose
     shares among positive and unlabelled rows differ by ``MIN_DEVIATIONS`` standard errors take part, as hundreds of
     chance words in a long text would drown the few that matter.
@@ -101,9 +102,9 @@ def train_pu(rows: np.ndarray, features: np.ndarray, positive: np.ndarray, prior
         f = np.clip(w[-1] + np.bincount(rows, w[columns], minlength=n), -30, 30)
         p = 1 / (1 + np.exp(-f))
         as_clean = np.logaddexp(0, f)  # loss of calling a row clean
-        corrected = as_clean[~positive].sum() / n0 - prior * as_clean[positive].sum() / n1
+        corrected = as_clean[~positive].sum() / n0 - hidden * as_clean[positive].sum() / n1
         toward_toxic = np.where(positive, prior * (p - 1) / n1, 0.0)
-        clean_part = np.where(positive, -prior * p / n1, p / n0)
+        clean_part = np.where(positive, -hidden * p / n1, p / n0)
         slope = toward_toxic + clean_part if corrected >= 0 else -clean_part
         g = np.append(np.bincount(columns, slope[rows], minlength=len(used)), slope.sum())
         g[:-1] += penalty * w[:-1]
@@ -137,6 +138,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", key:
         return ALL_CLEAN
     prior = min(0.9, share["toxic"] / share["n"])
     n_docs = docs.count()
+    hidden = max(0.0, (prior * n_docs - share["toxic"]) / max(1, n_docs - share["toxic"]))
 
     def drawn(limit: int, total: int):
         """A draw for each classifier; true for about ``limit`` of ``total`` rows."""
@@ -166,7 +168,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", key:
                 positive.append(np.full(int(fresh.sum()), group is confirmed))
         rows, features = (np.concatenate(x) for x in zip(*found))
         positive = np.concatenate(positive)
-        model = train_pu(rows, features, positive, prior)
+        model = train_pu(rows, features, positive, prior, hidden)
         return pa.table({"features": [model.features.tobytes()], "weights": [model.weights.tobytes()],
                          "bias": [model.bias]})
 
