@@ -44,7 +44,7 @@ def _lowest(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def _windows(texts: Texts, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Text and start of each string of ``length`` bytes, whether it repeats in its text, and whether it's the first."""
+    """Text and start of each string of ``length`` bytes, whether it repeats in its text, and a mark on one of each."""
     n = len(texts.data) - length + 1
     starts = np.arange(max(0, n))
     rows = np.repeat(np.arange(len(texts)), np.diff(texts.offsets))[: len(starts)]
@@ -52,12 +52,12 @@ def _windows(texts: Texts, length: int) -> tuple[np.ndarray, np.ndarray, np.ndar
     rows, starts = rows[inside], starts[inside]
     prefix = texts.prefix_hash()
     values = mix(span_hash(prefix, starts, starts + length) + rows.astype(np.uint64) * BASE)
-    order = np.argsort(values, kind="stable")
+    order = np.argsort(values)
     same = values[order][1:] == values[order][:-1]
-    again, first = np.zeros(len(order), bool), np.ones(len(order), bool)
+    again, one = np.zeros(len(order), bool), np.ones(len(order), bool)
     again[order[1:][same]] = again[order[:-1][same]] = True
-    first[order[1:][same]] = False
-    return rows, starts, again, first
+    one[order[1:][same]] = False
+    return rows, starts, again, one
 
 
 def _runs(rows: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -76,12 +76,12 @@ def _find_anchors(docs: DataFrame, text_col: str, length: int) -> DataFrame:
         for batch in batches:
             keys = batch.column("text_key").to_numpy()
             for texts in slices(batch.column(text_col)):
-                rows, starts, again, first = _windows(texts, length)
+                rows, starts, again, one = _windows(texts, length)
                 if len(rows) == 0:
                     continue
                 grams = np.arange(len(texts.data) - ANCHOR + 1)
                 hashes = span_hash(texts.prefix_hash(), grams, grams + ANCHOR)
-                chosen = np.unique(_lowest(hashes, length - ANCHOR + 1)[starts[first]])
+                chosen = np.unique(_lowest(hashes, length - ANCHOR + 1)[starts[one]])
                 at = np.searchsorted(texts.offsets, chosen, side="right") - 1
                 own, low, high = _runs(rows[again], starts[again])
                 yield pa.RecordBatch.from_pydict({

@@ -69,7 +69,7 @@ def _order_names(names: np.ndarray) -> np.ndarray:
         following = np.zeros(n, np.int64)
         following[:-reach] = rank[reach:] + 1
         both = rank * (n + 2) + following
-        order = np.argsort(both, kind="stable")
+        order = np.argsort(both)
         rank[order] = np.cumsum(np.append(0, np.diff(both[order]) != 0))
         reach *= 2
         if rank[order[-1]] == n - 1 or reach >= n:
