@@ -190,7 +190,8 @@ def connection_index_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.max("idx").alias("max_idx"),
         F.count("idx").cast("bigint").alias("n_distinct_idx"),
     )
-    missing = F.col("max_idx") - F.col("min_idx") + 1 - F.col("n_distinct_idx")
+    wide = [F.col(c).cast("decimal(20,0)") for c in ("max_idx", "min_idx", "n_distinct_idx")]  # the range may pass 64 bits
+    missing = (wide[0] - wide[1] + 1 - wide[2]).cast("bigint")
     repeated = F.col("n_parsed") - F.col("n_distinct_idx")
     return audit.select(
         "conn_id",

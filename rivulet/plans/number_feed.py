@@ -227,10 +227,9 @@ def hourly_sum_estimate(spark: SparkSession, tables_dir: str, m: int = 1000, see
     counts = rows.groupBy("hour_start").agg(F.count(F.lit(1)).alias("n_valid"))
     indexed = gap_free_index(rows, ["arrival_ts", "line_id"], within=["hour_start"])
     sample = reservoir_sample(indexed, m, seed, UNIFORM, group_by=["hour_start"], payload=["value"])
-    means = sample.groupBy("hour_start").agg(F.avg("value").alias("mean_value"))
-    return counts.join(means, "hour_start").select(
-        "hour_start", "n_valid", (F.col("n_valid") * F.col("mean_value")).cast("double").alias("est_sum")
-    )
+    sums = sample.groupBy("hour_start").agg(F.sum("value").alias("total"), F.count("value").alias("n_sampled"))
+    estimate = F.col("total").cast("double") * F.col("n_valid") / F.col("n_sampled")  # not by the rounded mean
+    return counts.join(sums, "hour_start").select("hour_start", "n_valid", estimate.alias("est_sum"))
 
 
 # ---------------------------------------------------------------- indexing
