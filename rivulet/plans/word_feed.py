@@ -124,8 +124,3 @@ def channel_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
         "channel", interval_start("arrival_ts", MICROS_PER_HOUR).alias("hour_start"), "line"
     )
     return word_counts(feed, ["channel", "hour_start"])
-
-
-def token_count(df: DataFrame, line_col: str = "line") -> DataFrame:
-    """Total tokens in ``df`` (used by laws that compare counts)."""
-    return df.select(F.sum(F.size(F.coalesce(line_tokens(line_col), F.array()))).alias("n_tokens"))
