@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.functions.batches import MICROS_PER_HOUR, MICROS_PER_SECOND, batch_number, interval_index, interval_start
-from rivulet.functions.parsing import line_tokens
 from rivulet.operators.intervals import number_spine
 from rivulet.operators.words import tokens, top_words, word_counts
 from rivulet.sources.feeds import WORD_LINES, read_deliveries, read_table
