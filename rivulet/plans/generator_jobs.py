@@ -37,7 +37,7 @@ def indexed_generator_job(spark: SparkSession, tables_dir: str, out_dir: str | N
     specs = read_table(spark, tables_dir, GENERATOR_SPECS)
     validate_specs(specs).where(~F.col("valid")).write.parquet(f"{out}/invalid_specs")
     feed = indexed_feed(specs)
-    write_partitions(feed.select("idx", "value", "ts", "spec_id"), f"{out}/feed", ["spec_id"], spread_by=["idx"])
+    write_partitions(feed.select("idx", "value", "ts", "spec_id"), f"{out}/feed", ["spec_id"])
     written = read_partitions(spark, f"{out}/feed", "idx BIGINT, value BIGINT, ts TIMESTAMP, spec_id BIGINT")
     lines = feed_lines(written).repartitionByRange(int(spark.conf.get("spark.sql.shuffle.partitions")), "spec_id", "idx")
     lines.sortWithinPartitions("spec_id", "idx").select("spec_id", "line").write.partitionBy(

@@ -281,7 +281,7 @@ def line_index_job(
     valid = todo.where(F.col("valid")).select("line_id", "arrival_ts", "value", "batch_no")
     indexed = gap_free_index(valid, ["arrival_ts", "line_id"], start=offset)
     write_partitions(
-        indexed.select("line_id", "value", "idx", "batch_no"), f"{out}/index", ["batch_no"], spread_by=["idx"]
+        indexed.select("line_id", "value", "idx", "batch_no"), f"{out}/index", ["batch_no"]
     )
     written = read_partitions(spark, f"{out}/index", INDEX_SCHEMA).where(
         (F.col("batch_no") > done_batch) & (F.col("batch_no") <= stop)

@@ -59,7 +59,7 @@ def word_count_job(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     out = out_dir or scratch_dir(spark, "word_count_job")
     counts = batch_word_counts(spark, tables_dir)
     write_partitions(
-        counts.select("word", "n", "batch_start", "batch_no"), f"{out}/counts", ["batch_no"], spread_by=["word"]
+        counts.select("word", "n", "batch_start", "batch_no"), f"{out}/counts", ["batch_no"]
     )
     return read_partitions(spark, f"{out}/counts", COUNTS_SCHEMA).select("batch_no", "word", "n")
 

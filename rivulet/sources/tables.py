@@ -18,37 +18,39 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 DRIVER_LISTING_PATHS = 200_000
-# Most folders read by name in one go; beyond it the whole table is read with a range filter.
-NAMED_FOLDER_LIMIT = 5_000
 _LISTING_KEY = "spark.sql.sources.parallelPartitionDiscovery.threshold"
 
 
-def write_partitions(
-    df: DataFrame, path: str, partition_by: Sequence[str], spread_by: Sequence[str] = ()
-) -> None:
-    """Write ``df`` under ``path``, replacing only the partitions present in ``df``.
-
-    Rows are first range-partitioned on the partition columns followed by
-    ``spread_by``: each writer task gets a run of neighbouring batches (few
-    files per folder), and a batch holding a large share of the rows is
-    split across several writers by the ``spread_by`` columns.
-    """
-    writers = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(writers, *partition_by, *spread_by)
+def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Write ``df`` under ``path`` as it is partitioned, replacing only the folders present in it."""
     (
-        ranged.write.mode("overwrite")
+        df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)
     )
 
 
-def read_partitions(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def write_partitions(
+    df: DataFrame, path: str, partition_by: Sequence[str], spread_over: Sequence[str] = ()
+) -> None:
+    """Write ``df`` under ``path``, replacing only the partitions present in ``df``.
+
+    Rows are first brought together by ``spread_over`` (by default all
+    partition columns), so a folder gets few files. Adaptive execution joins
+    small write tasks and splits large ones by their bytes, so a folder that
+    holds a large share of the rows is written by several tasks.
+    """
+    overwrite_partitions(df.hint("rebalance", *(spread_over or partition_by)), path, partition_by)
+
+
+def read_partitions(spark: SparkSession, path: str, schema: str, base: str | None = None) -> DataFrame:
     """Read a partitioned table written by :func:`write_partitions`, with ``schema``."""
     previous = spark.conf.get(_LISTING_KEY, None)
     spark.conf.set(_LISTING_KEY, str(DRIVER_LISTING_PATHS))
     try:
-        return spark.read.schema(schema).parquet(path)
+        reader = spark.read.schema(schema)
+        return (reader.option("basePath", base) if base else reader).parquet(path)
     finally:
         if previous is None:
             spark.conf.unset(_LISTING_KEY)
@@ -56,32 +58,15 @@ def read_partitions(spark: SparkSession, path: str, schema: str) -> DataFrame:
             spark.conf.set(_LISTING_KEY, previous)
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """:func:`read_partitions`, or an empty table when nothing was written at ``path`` yet."""
+def read_or_empty(spark: SparkSession, path: str, schema: str, base: str | None = None) -> DataFrame:
+    """:func:`read_partitions`, or an empty table when nothing was written at ``path`` yet.
+
+    ``path`` may be a pattern of folders; ``base`` then names the table they belong to.
+    """
     try:
-        return read_partitions(spark, path, schema)
+        return read_partitions(spark, path, schema, base)
     except Exception as err:
         text = str(err)
         if "PATH_NOT_FOUND" in text or "does not exist" in text or "UNABLE_TO_INFER_SCHEMA" in text:
             return spark.createDataFrame([], schema)
         raise
-
-
-def read_batch_folders(
-    spark: SparkSession, path: str, schema: str, batch_col: str, batches: Sequence[int]
-) -> DataFrame:
-    """Rows of the given batches of a table partitioned first by ``batch_col``.
-
-    Only those batches' folders are listed, so the cost follows the number
-    of batches asked for, not the size of the table. Every batch named must
-    have a folder. Asked for more than ``NAMED_FOLDER_LIMIT`` batches, it
-    reads the table with a filter on the batch range instead.
-    """
-    wanted = sorted({int(b) for b in batches})
-    if not wanted:
-        return spark.createDataFrame([], schema)
-    if len(wanted) > NAMED_FOLDER_LIMIT:
-        rows = read_partitions(spark, path, schema)
-        return rows.where(rows[batch_col].between(wanted[0], wanted[-1]) & rows[batch_col].isin(wanted))
-    folders = [f"{path}/{batch_col}={b}" for b in wanted]
-    return spark.read.schema(schema).option("basePath", path).parquet(*folders)

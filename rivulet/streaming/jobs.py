@@ -1,15 +1,16 @@
 """Streaming forms of the feed jobs, resumable from their checkpoints.
 
 Every job reads a folder of feed files as a stream with the feed's fixed
-schema, keeps each delivery once (copies of a line share its arrival time,
-so a watermarked de-duplication on ``(line_id, arrival_ts)`` needs state for
-only the watermark delay), and writes through ``foreachBatch`` with the
-epoch-keyed writes and ledger of :mod:`rivulet.streaming.ledger`. A job's
-folder ``root`` holds its Spark checkpoint, its settings, its ledger and its
-outputs; the matching ``read_*`` function returns the committed result.
-
-Batch numbers count arrival intervals from the interval of the first arrival
-the job sees (files arrive in arrival order), recorded once in ``origin``.
+schema, keeps each delivery once however late it comes, and writes through
+``foreachBatch`` with the epoch-keyed writes and ledger of
+:mod:`rivulet.streaming.ledger`. A job's folder ``root`` holds its Spark
+checkpoint, its settings, its ledger and its outputs; the matching ``read_*``
+function returns the committed result.
+
+Micro-batches store partial results (counts, slot holders) under absolute
+arrival intervals and never rewrite older ones. Readers combine the committed
+partials, and number the batches from the earliest committed interval, so
+a late line changes exactly the batches it belongs to.
 """
 
 from __future__ import annotations
@@ -20,25 +21,30 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rivulet.functions.batches import MICROS_PER_HOUR, MICROS_PER_MINUTE, MICROS_PER_SECOND, interval_index, interval_start
-from rivulet.functions.parsing import STATUS_OK, indexed_line, line_tokens, number_line
+from rivulet.functions.batches import (
+    MICROS_PER_HOUR, MICROS_PER_MINUTE, MICROS_PER_SECOND, batch_start_of, interval_index, interval_start,
+)
+from rivulet.functions.parsing import STATUS_OK, indexed_line, number_line
 from rivulet.operators.indexing import gap_free_index
 from rivulet.operators.intervals import number_spine, running_sum
-from rivulet.operators.reservoir import UNIFORM, admitted_rows, check_settings, hold_slots
+from rivulet.operators.reservoir import UNIFORM, admitted_rows, check_settings, hold_slots, snapshots
 from rivulet.operators.words import top_words, word_counts
 from rivulet.sources.feeds import INDEXED_LINES, NUMBER_LINES, SCHEMAS, WORD_LINES
-from rivulet.sources.tables import read_batch_folders, read_or_empty, read_partitions, write_partitions
-from rivulet.streaming.ledger import commit_epoch, committed, committed_only, guard_settings, is_committed, write_epoch
+from rivulet.sources.tables import read_or_empty
+from rivulet.streaming.ledger import (
+    commit_epoch, committed, committed_only, guard_settings, is_committed, new_lines, record_lines, stored_settings,
+    write_epoch,
+)
 
 TEN_SECONDS = 10 * MICROS_PER_SECOND
-# How far arrival times may run backwards between files before a copy is no longer recognised.
-DEDUP_DELAY = "2 hours"
+EPOCH_LEDGER = "n_rows BIGINT"
+BATCH_LEDGER = "interval BIGINT, n_rows BIGINT"
 
 
 # ---------------------------------------------------------------- sources
 
 
-def feed_stream(spark: SparkSession, source_dir: str, table: str, max_files_per_trigger: int | None = 1) -> DataFrame:
+def feed_stream(spark: SparkSession, source_dir: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A folder of Parquet files of feed ``table`` read as a stream with the table's schema."""
     reader = spark.readStream.schema(SCHEMAS[table])
     if max_files_per_trigger:
@@ -46,118 +52,117 @@ def feed_stream(spark: SparkSession, source_dir: str, table: str, max_files_per_
     return reader.parquet(source_dir)
 
 
-def first_deliveries(stream: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
-    """Each line once across micro-batches; state is dropped once the watermark passes a line."""
-    return stream.withWatermark("arrival_ts", delay).dropDuplicates(["line_id", "arrival_ts"])
-
-
 def _run(
     stream: DataFrame,
     root: str,
     handler: Callable[[DataFrame, int], None],
     available_now: bool = True,
-    name: str | None = None,
-    output_mode: str | None = None,
+    every_delivery: bool = False,
 ) -> StreamingQuery:
+    """Start ``handler`` on the lines of each micro-batch that no earlier one delivered (or on all of them)."""
     spark = stream.sparkSession
 
     def once(batch: DataFrame, epoch: int) -> None:
-        # A replayed epoch that already has its ledger row wrote all of its outputs; leave them as they
-        # are. Its rows are still run through, so that stateful operators upstream commit their state.
+        # A replayed epoch that already has its ledger row wrote all of its outputs; leave them as they are.
         if is_committed(spark, f"{root}/ledger", epoch):
-            batch.write.format("noop").mode("overwrite").save()
-            return
-        if output_mode:
-            # Aggregated state (a few rows per key), written once.
-            handler(batch, epoch)
             return
-        # Handlers write several outputs and counts from one micro-batch: read its input once.
-        batch.persist()
+        # Handlers write several outputs from one micro-batch: read its input once.
+        lines = (batch if every_delivery else new_lines(batch, root, epoch)).persist()
         try:
-            handler(batch, epoch)
+            if not every_delivery:
+                record_lines(lines, root, epoch)
+            handler(lines, epoch)
         finally:
-            batch.unpersist()
+            lines.unpersist()
 
     writer = stream.writeStream.option("checkpointLocation", f"{root}/checkpoint").foreachBatch(once)
-    if output_mode:
-        writer = writer.outputMode(output_mode)
-    if name:
-        writer = writer.queryName(name)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")
     return writer.start()
 
 
-def _origin(spark: SparkSession, root: str, batch: DataFrame, interval_us: int) -> int | None:
-    """The job's recorded origin interval; recorded from ``batch`` on the first non-empty epoch."""
-    path = f"{root}/origin"
-    stored = read_or_empty(spark, path, "origin BIGINT").collect()
-    if stored:
-        return int(stored[0]["origin"])
-    row = batch.agg(F.min(interval_index("arrival_ts", interval_us)).alias("o")).first()
-    if row is None or row["o"] is None:
-        return None
-    spark.createDataFrame([(int(row["o"]),)], "origin BIGINT").coalesce(1).write.mode("overwrite").parquet(path)
-    return int(row["o"])
+def _commit_batches(lines: DataFrame, root: str, epoch: int, interval_us: int) -> None:
+    """Commit ``epoch`` with one ledger row per arrival interval in it."""
+    entries = lines.groupBy(interval_index("arrival_ts", interval_us).alias("interval")).agg(
+        F.count(F.lit(1)).alias("n_rows")
+    )
+    commit_epoch(lines.sparkSession, f"{root}/ledger", epoch, entries=entries)
+
 
+def _first_interval(ledger: DataFrame) -> int | None:
+    return ledger.agg(F.min("interval").alias("i")).first()["i"]
 
-def _batch_no(origin: int, interval_us: int) -> F.Column:
-    return interval_index("arrival_ts", interval_us) - F.lit(origin) + F.lit(1)
+
+def _read_batches(spark: SparkSession, root: str, folder: str, schema: str) -> DataFrame:
+    """Committed rows of ``folder``, with their ``interval`` turned into a ``batch_no`` counted from 1."""
+    ledger = committed(spark, f"{root}/ledger", BATCH_LEDGER)
+    first = F.lit(_first_interval(ledger)).cast("bigint")
+    rows = committed_only(spark, f"{root}/{folder}", f"{schema}, interval BIGINT", ledger)
+    return rows.withColumn("batch_no", F.col("interval") - first + F.lit(1)).drop("interval", "epoch")
+
+
+def _read_all(spark: SparkSession, roots: list[str], folder: str, schema: str) -> DataFrame:
+    """Committed rows of ``folder`` of several jobs that keep one ledger row per epoch."""
+    out = None
+    for root in roots:
+        part = committed_only(spark, f"{root}/{folder}", schema, committed(spark, f"{root}/ledger", EPOCH_LEDGER))
+        out = part if out is None else out.unionByName(part)
+    return out.drop("epoch")
 
 
 # ---------------------------------------------------------------- landing
 
 
 def line_replay(spark: SparkSession, source_dir: str, table: str, root: str, **options) -> StreamingQuery:
-    """Land every delivery of one feed once, unchanged, with the file sink's exactly-once log."""
-    rows = first_deliveries(feed_stream(spark, source_dir, table, options.get("max_files_per_trigger", 1)))
-    landed = rows.select(F.lit(table).alias("source"), "line_id", "arrival_ts", "line")
-    return (
-        landed.writeStream.format("parquet")
-        .option("checkpointLocation", f"{root}/checkpoint")
-        .option("path", f"{root}/landed")
-        .trigger(availableNow=True)
-        .start()
-    )
+    """Land every delivery of one feed once, unchanged."""
+
+    def handle(lines: DataFrame, epoch: int) -> None:
+        write_epoch(lines.select(F.lit(table).alias("source"), "line_id", "arrival_ts", "line"), f"{root}/landed", epoch)
+        commit_epoch(spark, f"{root}/ledger", epoch, n_rows=lines.count())
+
+    return _run(feed_stream(spark, source_dir, table, **options), root, handle)
 
 
 def read_landed(spark: SparkSession, roots: list[str]) -> DataFrame:
     """The landed rows of one or more :func:`line_replay` jobs."""
-    schema = "source STRING, line_id BIGINT, arrival_ts TIMESTAMP, line STRING"
-    parts = [spark.read.schema(schema).parquet(f"{r}/landed") for r in roots]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return _read_all(spark, roots, "landed", "source STRING, line_id BIGINT, arrival_ts TIMESTAMP, line STRING")
 
 
 def batch_export_stream(spark: SparkSession, source_dir: str, root: str, **options) -> StreamingQuery:
-    """Land the number feed into one folder per hourly arrival batch, safely across retries.
+    """Land the number feed into one folder per hourly arrival interval, safely across retries.
 
-    Each micro-batch writes into ``batch_no=<b>/epoch=<e>`` sub-folders, so a
+    Each micro-batch writes into ``interval=<i>/epoch=<e>`` sub-folders, so a
     retried micro-batch replaces exactly its own files and an hour spread
     over several micro-batches keeps all of them.
     """
-    rows = first_deliveries(feed_stream(spark, source_dir, NUMBER_LINES, options.get("max_files_per_trigger", 1)))
 
-    def handle(batch: DataFrame, epoch: int) -> None:
-        origin = _origin(spark, root, batch, MICROS_PER_HOUR)
-        if origin is None:
-            commit_epoch(spark, f"{root}/ledger", epoch, n_rows=0)
-            return
-        out = batch.select("line_id", "arrival_ts", "line", _batch_no(origin, MICROS_PER_HOUR).alias("batch_no"))
-        write_epoch(out, f"{root}/batches", epoch, ("batch_no",))
-        commit_epoch(spark, f"{root}/ledger", epoch, n_rows=out.count())
+    def handle(lines: DataFrame, epoch: int) -> None:
+        rows = lines.select("line_id", "arrival_ts", "line", interval_index("arrival_ts", MICROS_PER_HOUR).alias("interval"))
+        write_epoch(rows, f"{root}/batches", epoch, ("interval",))
+        _commit_batches(lines, root, epoch, MICROS_PER_HOUR)
 
-    return _run(rows, root, handle)
+    return _run(feed_stream(spark, source_dir, NUMBER_LINES, **options), root, handle)
 
 
 def read_batch_export(spark: SparkSession, root: str) -> DataFrame:
-    """Committed hourly batch folders, read back with ``batch_no`` as BIGINT."""
-    schema = "line_id BIGINT, arrival_ts TIMESTAMP, line STRING, batch_no BIGINT, epoch BIGINT"
-    rows = committed_only(spark, f"{root}/batches", schema, f"{root}/ledger", "n_rows BIGINT")
-    return rows.select(
-        "batch_no", "line_id", "arrival_ts", "line"
-    )
+    """Committed hourly batches: ``batch_no, line_id, arrival_ts, line``."""
+    rows = _read_batches(spark, root, "batches", "line_id BIGINT, arrival_ts TIMESTAMP, line STRING")
+    return rows.select("batch_no", "line_id", "arrival_ts", "line")
+
+
+def _checked_lines(lines: DataFrame, table: str) -> DataFrame:
+    """Lines of a number or generator feed with their ``status`` and parsed fields."""
+    if table == NUMBER_LINES:
+        valid, value = number_line("line")
+        status = F.when(valid, F.lit(STATUS_OK)).otherwise(F.lit("bad"))
+        return lines.select("*", status.alias("status"), value.alias("value"))
+    status, value, idx = indexed_line("line")
+    return lines.select("*", status.alias("status"), value.alias("value"), idx.alias("idx"))
+
+
+def _write_quarantine(checked: DataFrame, table: str, root: str, epoch: int) -> None:
+    bad = checked.where(F.col("status") != STATUS_OK)
+    write_epoch(bad.select(F.lit(table).alias("source"), "line_id", "arrival_ts", "line", "status"),
+                f"{root}/quarantine", epoch)
 
 
 def quarantine_stream(spark: SparkSession, source_dir: str, table: str, root: str, **options) -> StreamingQuery:
@@ -166,150 +171,87 @@ def quarantine_stream(spark: SparkSession, source_dir: str, table: str, root: st
     Each micro-batch writes its quarantined lines and its good lines (for
     downstream jobs) under its own epoch, then commits.
     """
-    rows = first_deliveries(feed_stream(spark, source_dir, table, options.get("max_files_per_trigger", 1)))
-    if table == NUMBER_LINES:
-        valid, value = number_line("line")
-        status = F.when(valid, F.lit(STATUS_OK)).otherwise(F.lit("bad"))
-        checked = rows.select("*", status.alias("status"), value.alias("value"))
-    elif table == INDEXED_LINES:
-        status, value, idx = indexed_line("line")
-        checked = rows.select("*", status.alias("status"), value.alias("value"), idx.alias("idx"))
-    else:
+    if table not in (NUMBER_LINES, INDEXED_LINES):
         raise ValueError(f"no line rules for {table!r}")
 
-    def handle(batch: DataFrame, epoch: int) -> None:
-        bad = batch.where(F.col("status") != STATUS_OK).select(
-            F.lit(table).alias("source"), "line_id", "arrival_ts", "line", "status"
-        )
-        write_epoch(bad, f"{root}/quarantine", epoch)
-        write_epoch(batch.where(F.col("status") == STATUS_OK).drop("status"), f"{root}/valid", epoch)
-        commit_epoch(spark, f"{root}/ledger", epoch, n_rows=batch.count())
+    def handle(lines: DataFrame, epoch: int) -> None:
+        checked = _checked_lines(lines, table)
+        _write_quarantine(checked, table, root, epoch)
+        write_epoch(checked.where(F.col("status") == STATUS_OK).drop("status"), f"{root}/valid", epoch)
+        commit_epoch(spark, f"{root}/ledger", epoch, n_rows=lines.count())
 
-    return _run(checked, root, handle)
+    return _run(feed_stream(spark, source_dir, table, **options), root, handle)
 
 
 def read_quarantine(spark: SparkSession, roots: list[str]) -> DataFrame:
-    """Committed quarantine rows of one or more :func:`quarantine_stream` jobs."""
-    schema = "source STRING, line_id BIGINT, arrival_ts TIMESTAMP, line STRING, status STRING, epoch BIGINT"
-    parts = [
-        committed_only(spark, f"{r}/quarantine", schema, f"{r}/ledger", "n_rows BIGINT")
-        for r in roots
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.drop("epoch")
+    """Committed quarantine rows of one or more jobs that divert bad lines."""
+    schema = "source STRING, line_id BIGINT, arrival_ts TIMESTAMP, line STRING, status STRING"
+    return _read_all(spark, roots, "quarantine", schema)
 
 
 # ---------------------------------------------------------------- word counts
 
 
-def word_count_stream(
-    spark: SparkSession, source_dir: str, root: str, *, counts: bool = True, top: int | None = None, **options
-) -> StreamingQuery:
-    """Per 1-second arrival batch word counts (and optionally top words), exact across micro-batches.
-
-    Each micro-batch writes its partial counts under ``(batch_no, epoch)``,
-    then recomputes the full counts of only the batches it touched from
-    those batches' folders (the list of touched batch numbers, one per
-    second of arrivals in the micro-batch, goes through the driver) and
-    overwrites their ``batch_no`` partitions. The cost follows the size of
-    the micro-batch, not the age of the stream. A repeated micro-batch
-    rewrites the same partial, so totals do not change.
+def word_count_stream(spark: SparkSession, source_dir: str, root: str, **options) -> StreamingQuery:
+    """Word counts per 1-second arrival interval, exact across micro-batches.
+
+    Each micro-batch writes the counts of its own lines; the readers add up
+    the committed ones. The cost follows the size of the micro-batch, not the
+    age of the stream.
     """
-    rows = first_deliveries(feed_stream(spark, source_dir, WORD_LINES, options.get("max_files_per_trigger", 1)))
 
-    def handle(batch: DataFrame, epoch: int) -> None:
-        origin = _origin(spark, root, batch, MICROS_PER_SECOND)
-        if origin is None:
-            commit_epoch(spark, f"{root}/ledger", epoch, n_rows=0)
-            return
-        batched = batch.select(_batch_no(origin, MICROS_PER_SECOND).alias("batch_no"), "line")
-        partial = word_counts(batched, ["batch_no"]).checkpoint(eager=True)
-        write_epoch(partial, f"{root}/partials", epoch, ("batch_no",))
-        touched = [r["batch_no"] for r in partial.select("batch_no").distinct().collect()]
-        if touched:
-            every = read_batch_folders(
-                spark, f"{root}/partials", "word STRING, n BIGINT, batch_no BIGINT, epoch BIGINT", "batch_no", touched
-            )
-            totals = (
-                every.groupBy("batch_no", "word")
-                .agg(F.sum("n").cast("bigint").alias("n"))
-                .checkpoint(eager=True)
-            )
-            if counts:
-                write_partitions(
-                    totals.select("word", "n", "batch_no"), f"{root}/counts", ["batch_no"], spread_by=["word"]
-                )
-            if top:
-                ranked = top_words(totals, ["batch_no"], top)
-                write_partitions(ranked.select("word_rank", "word", "n", "batch_no"), f"{root}/top_words", ["batch_no"])
-        commit_epoch(spark, f"{root}/ledger", epoch, n_rows=batch.count())
+    def handle(lines: DataFrame, epoch: int) -> None:
+        batched = lines.select(interval_index("arrival_ts", MICROS_PER_SECOND).alias("interval"), "line")
+        write_epoch(word_counts(batched, ["interval"]), f"{root}/counts", epoch)
+        _commit_batches(lines, root, epoch, MICROS_PER_SECOND)
 
-    return _run(rows, root, handle)
+    return _run(feed_stream(spark, source_dir, WORD_LINES, **options), root, handle)
 
 
 def read_word_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Per-batch word counts written by :func:`word_count_stream`."""
-    return read_or_empty(spark, f"{root}/counts", "word STRING, n BIGINT, batch_no BIGINT").select("batch_no", "word", "n")
-
+    """Per-batch word counts of the committed micro-batches of :func:`word_count_stream`."""
+    rows = _read_batches(spark, root, "counts", "word STRING, n BIGINT")
+    return rows.groupBy("batch_no", "word").agg(F.sum("n").cast("bigint").alias("n"))
 
-def read_top_words(spark: SparkSession, root: str) -> DataFrame:
-    """Per-batch top words written by :func:`word_count_stream`."""
-    return read_or_empty(spark, f"{root}/top_words", "word_rank BIGINT, word STRING, n BIGINT, batch_no BIGINT").select(
-        "batch_no", "word_rank", "word", "n"
-    )
 
-
-def _latest_per_key(spark: SparkSession, root: str, schema: str, keys: list[str]) -> DataFrame:
-    rows = committed_only(spark, f"{root}/updates", f"{schema}, epoch BIGINT", f"{root}/ledger", "n_rows BIGINT")
-    latest = Window.partitionBy(*keys).orderBy(F.col("epoch").desc())
-    return rows.withColumn("__r", F.row_number().over(latest)).where(F.col("__r") == 1).drop("__r", "epoch")
+def read_top_words(spark: SparkSession, root: str, top: int = 10) -> DataFrame:
+    """The ``top`` most frequent words per batch, ranked on the batch's full committed counts."""
+    return top_words(read_word_counts(spark, root), ["batch_no"], top).select("batch_no", "word_rank", "word", "n")
 
 
 def cumulative_word_count_stream(spark: SparkSession, source_dir: str, root: str, **options) -> StreamingQuery:
-    """Running word totals since the start of the feed, kept in Spark's state store.
+    """Word totals since the start of the feed: every micro-batch adds the counts of its own lines."""
 
-    The stateful aggregate emits only the words each micro-batch changed
-    (update mode); they are written under the epoch, and the current total of
-    a word is its row from the latest epoch.
-    """
-    rows = first_deliveries(feed_stream(spark, source_dir, WORD_LINES, options.get("max_files_per_trigger", 1)))
-    counts = rows.select(F.explode(line_tokens("line")).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    def handle(lines: DataFrame, epoch: int) -> None:
+        write_epoch(word_counts(lines.select("line"), []), f"{root}/counts", epoch)
+        commit_epoch(spark, f"{root}/ledger", epoch, n_rows=lines.count())
 
-    def handle(batch: DataFrame, epoch: int) -> None:
-        write_epoch(batch, f"{root}/updates", epoch)
-        commit_epoch(spark, f"{root}/ledger", epoch, n_rows=0)
-
-    return _run(counts, root, handle, output_mode="update")
+    return _run(feed_stream(spark, source_dir, WORD_LINES, **options), root, handle)
 
 
 def read_cumulative_word_count(spark: SparkSession, root: str) -> DataFrame:
     """Current total of every word seen by :func:`cumulative_word_count_stream`."""
-    return _latest_per_key(spark, root, "word STRING, n BIGINT", ["word"])
+    return _read_all(spark, [root], "counts", "word STRING, n BIGINT").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 def channel_count_stream(spark: SparkSession, source_dir: str, root: str, **options) -> StreamingQuery:
     """Lines and null lines per text channel and arrival minute, kept current as the feed streams in."""
-    rows = first_deliveries(feed_stream(spark, source_dir, WORD_LINES, options.get("max_files_per_trigger", 1)))
-    counts = rows.groupBy("channel", interval_start("arrival_ts", MICROS_PER_MINUTE).alias("minute_start")).agg(
-        F.count(F.lit(1)).alias("n_lines"), F.count(F.when(F.col("line").isNull(), F.lit(1))).alias("n_null")
-    )
 
-    def handle(batch: DataFrame, epoch: int) -> None:
-        write_epoch(batch, f"{root}/updates", epoch)
-        commit_epoch(spark, f"{root}/ledger", epoch, n_rows=0)
+    def handle(lines: DataFrame, epoch: int) -> None:
+        counts = lines.groupBy("channel", interval_start("arrival_ts", MICROS_PER_MINUTE).alias("minute_start")).agg(
+            F.count(F.lit(1)).alias("n_lines"), F.count(F.when(F.col("line").isNull(), F.lit(1))).alias("n_null")
+        )
+        write_epoch(counts, f"{root}/counts", epoch)
+        commit_epoch(spark, f"{root}/ledger", epoch, n_rows=lines.count())
 
-    return _run(counts, root, handle, output_mode="update")
+    return _run(feed_stream(spark, source_dir, WORD_LINES, **options), root, handle)
 
 
 def read_channel_counts(spark: SparkSession, root: str) -> DataFrame:
     """Current counts per (channel, minute) written by :func:`channel_count_stream`."""
-    return _latest_per_key(
-        spark,
-        root,
-        "channel STRING, minute_start TIMESTAMP, n_lines BIGINT, n_null BIGINT",
-        ["channel", "minute_start"],
+    schema = "channel STRING, minute_start TIMESTAMP, n_lines BIGINT, n_null BIGINT"
+    return _read_all(spark, [root], "counts", schema).groupBy("channel", "minute_start").agg(
+        F.sum("n_lines").alias("n_lines"), F.sum("n_null").alias("n_null")
     )
 
 
@@ -317,21 +259,19 @@ def trigger_word_count_stream(
     spark: SparkSession, source_dir: str, root: str, available_now: bool = True, **options
 ) -> StreamingQuery:
     """Words counted per trigger: a batch is whatever the engine received since the last trigger."""
-    rows = feed_stream(spark, source_dir, WORD_LINES, options.get("max_files_per_trigger", 1))
 
     def handle(batch: DataFrame, epoch: int) -> None:
         counts = word_counts(batch.select("line"), []).withColumn("batch_no", F.lit(epoch + 1).cast("bigint"))
         write_epoch(counts, f"{root}/counts", epoch)
         commit_epoch(spark, f"{root}/ledger", epoch, n_rows=batch.count())
 
-    return _run(rows, root, handle, available_now=available_now)
+    rows = feed_stream(spark, source_dir, WORD_LINES, **options)
+    return _run(rows, root, handle, available_now=available_now, every_delivery=True)
 
 
 def read_trigger_word_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per-trigger counts written by :func:`trigger_word_count_stream`."""
-    schema = "word STRING, n BIGINT, batch_no BIGINT, epoch BIGINT"
-    rows = committed_only(spark, f"{root}/counts", schema, f"{root}/ledger", "n_rows BIGINT")
-    return rows.select("batch_no", "word", "n")
+    return _read_all(spark, [root], "counts", "word STRING, n BIGINT, batch_no BIGINT").select("batch_no", "word", "n")
 
 
 # ---------------------------------------------------------------- number feed: report, index, reservoir
@@ -340,83 +280,63 @@ def read_trigger_word_counts(spark: SparkSession, root: str) -> DataFrame:
 def interval_report_stream(spark: SparkSession, source_dir: str, root: str, **options) -> StreamingQuery:
     """Per 10-second batch valid and bad counts and sums of the number feed, exactly once.
 
-    Bad lines are quarantined under the epoch; the epoch's per-batch counts
+    Bad lines are quarantined under the epoch; the epoch's per-interval counts
     are the ledger, written last. The report is built from committed ledger
     rows only.
     """
-    rows = first_deliveries(feed_stream(spark, source_dir, NUMBER_LINES, options.get("max_files_per_trigger", 1)))
 
-    def handle(batch: DataFrame, epoch: int) -> None:
-        origin = _origin(spark, root, batch, TEN_SECONDS)
-        if origin is None:
-            return
-        valid, value = number_line("line")
-        checked = batch.select("line_id", "arrival_ts", "line", _batch_no(origin, TEN_SECONDS).alias("batch_no"),
-                               valid.alias("valid"), value.alias("value"))
-        write_epoch(checked.where(~F.col("valid")).select("line_id", "batch_no", "arrival_ts", "line"),
-                    f"{root}/quarantine", epoch)
-        entries = checked.groupBy("batch_no").agg(
-            F.count(F.when(F.col("valid"), F.lit(1))).alias("n_valid"),
-            F.count(F.when(~F.col("valid"), F.lit(1))).alias("n_bad"),
+    def handle(lines: DataFrame, epoch: int) -> None:
+        checked = _checked_lines(lines, NUMBER_LINES)
+        _write_quarantine(checked, NUMBER_LINES, root, epoch)
+        ok = F.col("status") == STATUS_OK
+        entries = checked.groupBy(interval_index("arrival_ts", TEN_SECONDS).alias("interval")).agg(
+            F.count(F.when(ok, F.lit(1))).alias("n_valid"),
+            F.count(F.when(~ok, F.lit(1))).alias("n_bad"),
             F.coalesce(F.sum("value"), F.lit(0)).cast("bigint").alias("batch_sum"),
         )
         commit_epoch(spark, f"{root}/ledger", epoch, entries=entries)
 
-    return _run(rows, root, handle)
+    return _run(feed_stream(spark, source_dir, NUMBER_LINES, **options), root, handle)
 
 
 def read_interval_report(spark: SparkSession, root: str) -> DataFrame:
-    """The interval report from committed epochs: every batch from 1 to the last seen, with running counts."""
-    origin_rows = read_or_empty(spark, f"{root}/origin", "origin BIGINT").collect()
-    schema = "batch_no BIGINT, batch_start TIMESTAMP, n_valid BIGINT, n_bad BIGINT, batch_sum BIGINT, element_count BIGINT"
-    ledger = committed(spark, f"{root}/ledger", "batch_no BIGINT, n_valid BIGINT, n_bad BIGINT, batch_sum BIGINT")
-    last = ledger.agg(F.max("batch_no").alias("b")).first()["b"]
-    if not origin_rows or last is None:
-        return spark.createDataFrame([], schema)
-    origin = int(origin_rows[0]["origin"])
-    per_batch = ledger.groupBy("batch_no").agg(
-        F.sum("n_valid").alias("n_valid"), F.sum("n_bad").alias("n_bad"), F.sum("batch_sum").alias("batch_sum")
+    """The interval report from committed epochs: every batch from the first to the last seen, with running counts."""
+    counts = ["n_valid", "n_bad", "batch_sum"]
+    ledger = committed(spark, f"{root}/ledger", "interval BIGINT, n_valid BIGINT, n_bad BIGINT, batch_sum BIGINT")
+    seen = ledger.agg(F.min("interval").alias("first"), F.max("interval").alias("last")).first()
+    first, last = (0, -1) if seen["first"] is None else (seen["first"], seen["last"])
+    per_batch = ledger.groupBy((F.col("interval") - F.lit(first) + F.lit(1)).alias("batch_no")).agg(
+        *[F.sum(c).alias(c) for c in counts]
     )
-    filled = number_spine(spark, 1, int(last)).join(per_batch, "batch_no", "left").select(
+    filled = number_spine(spark, 1, last - first + 1).join(per_batch, "batch_no", "left").select(
         "batch_no",
-        F.timestamp_micros((F.col("batch_no") - 1 + F.lit(origin)) * F.lit(TEN_SECONDS).cast("bigint")).alias("batch_start"),
-        F.coalesce("n_valid", F.lit(0)).cast("bigint").alias("n_valid"),
-        F.coalesce("n_bad", F.lit(0)).cast("bigint").alias("n_bad"),
-        F.coalesce("batch_sum", F.lit(0)).cast("bigint").alias("batch_sum"),
+        batch_start_of("batch_no", TEN_SECONDS, first).alias("batch_start"),
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts],
+    )
+    return running_sum(filled, "batch_no", "n_valid", "element_count").select(
+        "batch_no", "batch_start", *counts, "element_count"
     )
-    return running_sum(filled, "batch_no", "n_valid", "element_count").select(*[c.split()[0] for c in schema.split(", ")])
 
 
-INDEX_LEDGER = "n_rows BIGINT, n_total BIGINT"
-STATE_SCHEMA = "slot BIGINT, idx BIGINT, line_id BIGINT, value BIGINT"
+INDEX_LEDGER = f"{BATCH_LEDGER}, n_total BIGINT"
+INDEX_ROWS = "line_id BIGINT, value BIGINT, idx BIGINT, interval BIGINT"
+SLOT_ROWS = "slot BIGINT, idx BIGINT, line_id BIGINT, value BIGINT"
 
 
 def _rows_before(spark: SparkSession, root: str, epoch: int) -> int:
     """Valid rows indexed by the epochs before ``epoch``.
 
     Epochs run one after another, so this is normally the running total in
-    the ledger row of ``epoch - 1`` (one small folder). When that row is
-    missing the earlier ledger rows are summed instead.
+    the ledger of ``epoch - 1`` (one small folder). When that is missing the
+    earlier ledger rows are summed instead.
     """
-    if epoch > 0:
-        prev = read_or_empty(spark, f"{root}/ledger/epoch={epoch - 1}", "n_total BIGINT").collect()
-        if prev and prev[0]["n_total"] is not None:
-            return int(prev[0]["n_total"])
+    previous = read_or_empty(spark, f"{root}/ledger/epoch={epoch - 1}", "n_total BIGINT").first()
+    if previous:
+        return int(previous["n_total"])
     before = committed(spark, f"{root}/ledger", INDEX_LEDGER, before=epoch)
     return int(before.agg(F.sum("n_rows").alias("n")).first()["n"] or 0)
 
 
-def _state_before(spark: SparkSession, root: str, epoch: int) -> DataFrame | None:
-    """The sample held after the latest epoch before ``epoch`` that wrote one, or None before the first."""
-    if epoch > 0:
-        prev = read_or_empty(spark, f"{root}/state/epoch={epoch - 1}", STATE_SCHEMA)
-        if prev.limit(1).count():
-            return prev
-    previous = read_or_empty(spark, f"{root}/state", f"{STATE_SCHEMA}, epoch BIGINT").where(F.col("epoch") < epoch)
-    last_epoch = previous.agg(F.max("epoch").alias("e")).first()["e"]
-    return previous.where(F.col("epoch") == last_epoch).drop("epoch") if last_epoch is not None else None
-
-
 def index_sample_stream(
     spark: SparkSession,
     source_dir: str,
@@ -435,95 +355,59 @@ def index_sample_stream(
     1. Bad lines go to the quarantine under ``e``.
     2. Valid rows are numbered in (arrival_ts, line_id) order, continuing
        from ``start`` plus the rows indexed before ``e`` (the running total
-       in the ledger row of ``e - 1``). The indexed rows are written under ``e``.
-    3. Admitted rows are merged with the sample held after epoch ``e - 1``
-       (at most k rows) into the state after ``e``; the sample after every
-       10-second batch touched in ``e`` is written to that batch's partition.
-    4. The ledger row of ``e`` (its row count and running total) is written last.
-
-    Each micro-batch reads only the previous epoch's ledger row and state, so
-    its cost does not grow with the age of the stream. A repeated epoch reads
-    the same earlier rows, so it would write the same rows; one already in the
-    ledger is skipped. The checkpoint refuses other settings.
+       in the ledger of ``e - 1``). The indexed rows are written under ``e``.
+       A line that arrives after later ones were indexed takes the next free
+       number.
+    3. The admitted row that each slot holds at the end of each 10-second
+       interval is written under ``e``: at most k rows per interval.
+    4. The ledger rows of ``e`` (rows per interval, running total) are written last.
+
+    Each micro-batch reads only the ledger of the one before, so its cost
+    does not grow with the age of the stream. A repeated epoch reads the same
+    earlier rows, so it would write the same rows; one already in the ledger
+    is skipped. The checkpoint refuses other settings.
     """
     check_settings(k, mode)
     guard_settings(spark, root, {"start": start, "k": k, "seed": seed, "mode": mode})
-    rows = first_deliveries(feed_stream(spark, source_dir, NUMBER_LINES, options.get("max_files_per_trigger", 1)))
 
-    def handle(batch: DataFrame, epoch: int) -> None:
-        origin = _origin(spark, root, batch, TEN_SECONDS)
+    def handle(lines: DataFrame, epoch: int) -> None:
         done = _rows_before(spark, root, epoch)
-        if origin is None:
-            commit_epoch(spark, f"{root}/ledger", epoch, n_rows=0, n_total=done)
-            return
-        valid, value = number_line("line")
-        checked = batch.select(
-            "line_id", "arrival_ts", "line", _batch_no(origin, TEN_SECONDS).alias("batch_no"),
-            valid.alias("valid"), value.alias("value"),
-        )
-        write_epoch(checked.where(~F.col("valid")).select("line_id", "batch_no", "arrival_ts", "line"),
-                    f"{root}/quarantine", epoch)
-        good = checked.where(F.col("valid")).select("line_id", "arrival_ts", "value", "batch_no")
+        checked = _checked_lines(lines, NUMBER_LINES).withColumn("interval", interval_index("arrival_ts", TEN_SECONDS))
+        _write_quarantine(checked, NUMBER_LINES, root, epoch)
+        good = checked.where(F.col("status") == STATUS_OK).select("line_id", "arrival_ts", "value", "interval")
         indexed = gap_free_index(good, ["arrival_ts", "line_id"], start=start + done)
-        write_epoch(indexed.select("line_id", "value", "idx", "batch_no"), f"{root}/index", epoch)
-        written = read_partitions(
-            spark, f"{root}/index", "line_id BIGINT, value BIGINT, idx BIGINT, batch_no BIGINT, epoch BIGINT"
-        ).where(F.col("epoch") == epoch)
-
-        admitted = admitted_rows(written, k, seed, mode).select("batch_no", "slot", "idx", "line_id", "value")
-        base = _state_before(spark, root, epoch)
-        state = hold_slots(
-            admitted.drop("batch_no").unionByName(base) if base is not None else admitted.drop("batch_no"),
-            ["slot"], payload=["value"],
-        )
-        write_epoch(state.select("slot", "idx", "line_id", "value"), f"{root}/state", epoch)
-
-        touched = checked.select("batch_no").distinct()
-        grid = touched.withColumn("slot", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(k - 1).cast("bigint"))))
-        per_batch = hold_slots(admitted, ["batch_no", "slot"], payload=["value"])
-        if base is not None:
-            seeded = grid.join(base, "slot").select("batch_no", "slot", "idx", "line_id", "value")
-            per_batch = hold_slots(per_batch.unionByName(seeded), ["batch_no", "slot"], payload=["value"])
-        upto = Window.partitionBy("slot").orderBy("batch_no").rowsBetween(Window.unboundedPreceding, 0)
-        cells = grid.join(per_batch, ["batch_no", "slot"], "left").select(
-            "batch_no", "slot",
-            F.max(F.when(F.col("idx").isNotNull(), F.struct("idx", "line_id", "value"))).over(upto).alias("h"),
-        )
-        snaps = cells.where(F.col("h").isNotNull()).select("batch_no", "slot", "h.idx", "h.value", "h.line_id")
-        write_epoch(snaps, f"{root}/snapshots", epoch)
-        n = written.count()
-        commit_epoch(spark, f"{root}/ledger", epoch, n_rows=n, n_total=done + n)
+        write_epoch(indexed.select("line_id", "value", "idx", "interval"), f"{root}/index", epoch)
+        written = read_or_empty(spark, f"{root}/index/epoch={epoch}", INDEX_ROWS)
+        admitted = admitted_rows(written, k, seed, mode)
+        write_epoch(hold_slots(admitted, ["interval", "slot"], payload=["value"]), f"{root}/admitted", epoch)
+        entries = checked.groupBy("interval").agg(F.count(F.when(F.col("status") == STATUS_OK, F.lit(1))).alias("n_rows"))
+        total = F.lit(done + written.count()).cast("bigint")
+        commit_epoch(spark, f"{root}/ledger", epoch, entries=entries.withColumn("n_total", total))
 
-    return _run(rows, root, handle)
+    return _run(feed_stream(spark, source_dir, NUMBER_LINES, **options), root, handle)
 
 
 def read_index(spark: SparkSession, root: str) -> DataFrame:
     """The committed running index: ``line_id, value, idx, batch_no``."""
-    schema = "line_id BIGINT, value BIGINT, idx BIGINT, batch_no BIGINT, epoch BIGINT"
-    rows = committed_only(spark, f"{root}/index", schema, f"{root}/ledger", INDEX_LEDGER)
+    rows = _read_batches(spark, root, "index", "line_id BIGINT, value BIGINT, idx BIGINT")
     return rows.select("line_id", "value", "idx", "batch_no")
 
 
 def read_sample(spark: SparkSession, root: str) -> DataFrame:
     """The sample after the last committed micro-batch: ``slot, idx, value, line_id``."""
-    ledger = committed(spark, f"{root}/ledger", INDEX_LEDGER)
-    last = ledger.agg(F.max("epoch").alias("e")).first()["e"]
-    state = read_or_empty(spark, f"{root}/state", f"{STATE_SCHEMA}, epoch BIGINT")
-    if last is None:
-        return state.select("slot", "idx", "value", "line_id").limit(0)
-    return state.where(F.col("epoch") == last).select("slot", "idx", "value", "line_id")
+    held = hold_slots(_read_batches(spark, root, "admitted", SLOT_ROWS), ["slot"], payload=["value"])
+    return held.select("slot", "idx", "value", "line_id")
 
 
 def read_snapshots(spark: SparkSession, root: str) -> DataFrame:
-    """The sample after every 10-second batch seen: ``batch_no, slot, idx, value, line_id``.
-
-    A batch spread over two micro-batches has snapshots from both; the later
-    epoch's, which saw the whole batch, is the one kept.
-    """
-    schema = "batch_no BIGINT, slot BIGINT, idx BIGINT, value BIGINT, line_id BIGINT, epoch BIGINT"
-    rows = committed_only(spark, f"{root}/snapshots", schema, f"{root}/ledger", INDEX_LEDGER)
-    latest = rows.groupBy("batch_no").agg(F.max("epoch").alias("epoch"))
-    return rows.join(latest, ["batch_no", "epoch"], "left_semi").select("batch_no", "slot", "idx", "value", "line_id")
+    """The sample after every 10-second batch seen: ``batch_no, slot, idx, value, line_id``."""
+    settings = stored_settings(spark, root)
+    ledger = committed(spark, f"{root}/ledger", BATCH_LEDGER)
+    first = F.lit(_first_interval(ledger)).cast("bigint")
+    batch_no = F.col("interval") - first + F.lit(1)
+    rows = committed_only(spark, f"{root}/admitted", f"{SLOT_ROWS}, interval BIGINT", ledger).withColumn("batch_no", batch_no)
+    held = snapshots(rows, ledger.select(batch_no.alias("batch_no")).distinct(), settings["k"], payload=["value"])
+    return held.select("batch_no", "slot", "idx", "value", "line_id")
 
 
 # ---------------------------------------------------------------- generator feed
@@ -532,85 +416,51 @@ def read_snapshots(spark: SparkSession, root: str) -> DataFrame:
 def connection_reservoir_stream(
     spark: SparkSession, source_dir: str, root: str, *, k: int = 10, seed: int = 42, mode: str = UNIFORM, **options
 ) -> StreamingQuery:
-    """Per-connection reservoirs over a generator-feed stream, held in Spark's state store.
+    """Per-connection reservoirs over a generator-feed stream, with bad and rejected lines quarantined.
 
-    The index is carried by each line, so admission needs no ordering: the
-    state is one row per (connection, slot), at most k per connection, and a
-    repeated line cannot change a maximum. The complete sample is written
-    after every micro-batch. Bad and rejected lines go through
-    :func:`quarantine_stream` (a separate query with its own checkpoint).
+    The index is carried by each line, so admission needs no ordering. Each
+    micro-batch writes only the slots it fills, at most k rows per connection
+    that it touches; a slot's holder is the highest index among them.
     """
     check_settings(k, mode)
     guard_settings(spark, root, {"k": k, "seed": seed, "mode": mode})
-    rows = feed_stream(spark, source_dir, INDEXED_LINES, options.get("max_files_per_trigger", 1))
-    status, value, idx = indexed_line("line")
-    ok = rows.select("line_id", "conn_id", status.alias("status"), value.alias("value"), idx.alias("idx")).where(
-        F.col("status") == STATUS_OK
-    )
-    admitted = admitted_rows(ok, k, seed, mode)
-    held = admitted.groupBy("conn_id", "slot").agg(F.max(F.struct("idx", "line_id", "value")).alias("best"))
 
-    def handle(batch: DataFrame, epoch: int) -> None:
-        out = batch.select("conn_id", "slot", "best.idx", "best.value", "best.line_id")
-        write_epoch(out, f"{root}/samples", epoch)
-        commit_epoch(spark, f"{root}/ledger", epoch, n_rows=0)
+    def handle(lines: DataFrame, epoch: int) -> None:
+        checked = _checked_lines(lines, INDEXED_LINES)
+        _write_quarantine(checked, INDEXED_LINES, root, epoch)
+        admitted = admitted_rows(checked.where(F.col("status") == STATUS_OK), k, seed, mode)
+        write_epoch(hold_slots(admitted, ["conn_id", "slot"], payload=["value"]), f"{root}/samples", epoch)
+        commit_epoch(spark, f"{root}/ledger", epoch, n_rows=lines.count())
 
-    return _run(held, root, handle, output_mode="complete")
+    return _run(feed_stream(spark, source_dir, INDEXED_LINES, **options), root, handle)
 
 
 def read_connection_samples(spark: SparkSession, root: str) -> DataFrame:
-    """The complete per-connection sample emitted after the last committed micro-batch."""
-    ledger = committed(spark, f"{root}/ledger", INDEX_LEDGER)
-    last = ledger.agg(F.max("epoch").alias("e")).first()["e"]
-    rows = read_or_empty(spark, f"{root}/samples", "conn_id BIGINT, slot BIGINT, idx BIGINT, value BIGINT, line_id BIGINT, epoch BIGINT")
-    return rows.where(F.col("epoch") == F.lit(last if last is not None else -1)).drop("epoch")
+    """The per-connection sample after the last committed micro-batch."""
+    rows = _read_all(spark, [root], "samples", f"conn_id BIGINT, {SLOT_ROWS}")
+    held = hold_slots(rows, ["conn_id", "slot"], payload=["value"])
+    return held.select("conn_id", "slot", "idx", "value", "line_id")
 
 
 def admission_log_stream(
     spark: SparkSession, source_dir: str, root: str, *, k: int = 10, seed: int = 42, **options
 ) -> StreamingQuery:
-    """Admitted generator lines per 10-second arrival batch and connection, in index order.
-
-    Each micro-batch writes its admitted rows under ``(batch_no, epoch)``,
-    then re-ranks only the batches it touched over all their admitted rows
-    and overwrites those batches' log partitions.
-    """
+    """Admitted generator lines with their 10-second arrival interval; each micro-batch writes its own."""
     guard_settings(spark, root, {"k": k, "seed": seed})
-    rows = first_deliveries(feed_stream(spark, source_dir, INDEXED_LINES, options.get("max_files_per_trigger", 1)))
 
-    def handle(batch: DataFrame, epoch: int) -> None:
-        origin = _origin(spark, root, batch, TEN_SECONDS)
-        if origin is None:
-            commit_epoch(spark, f"{root}/ledger", epoch, n_rows=0)
-            return
-        status, value, idx = indexed_line("line")
-        ok = batch.select(
-            "line_id", "conn_id", _batch_no(origin, TEN_SECONDS).alias("batch_no"),
-            status.alias("status"), value.alias("value"), idx.alias("idx"),
-        ).where(F.col("status") == STATUS_OK)
-        admitted = admitted_rows(ok, k, seed, "nofill").select("batch_no", "conn_id", "idx", "value", "line_id")
-        admitted = admitted.checkpoint(eager=True)
-        write_epoch(admitted, f"{root}/admitted", epoch, ("batch_no",))
-        touched = [r["batch_no"] for r in admitted.select("batch_no").distinct().collect()]
-        if not touched:
-            commit_epoch(spark, f"{root}/ledger", epoch, n_rows=0)
-            return
-        every = read_batch_folders(
-            spark, f"{root}/admitted",
-            "conn_id BIGINT, idx BIGINT, value BIGINT, line_id BIGINT, batch_no BIGINT, epoch BIGINT",
-            "batch_no", touched,
-        )
-        seq = Window.partitionBy("batch_no", "conn_id").orderBy("idx", "line_id")
-        log = every.select("conn_id", F.row_number().over(seq).cast("bigint").alias("seq"), "idx", "value", "line_id", "batch_no")
-        write_partitions(log.checkpoint(eager=True), f"{root}/log", ["batch_no"])
-        commit_epoch(spark, f"{root}/ledger", epoch, n_rows=admitted.count())
+    def handle(lines: DataFrame, epoch: int) -> None:
+        ok = _checked_lines(lines, INDEXED_LINES).where(F.col("status") == STATUS_OK)
+        admitted = admitted_rows(ok, k, seed, "nofill").withColumn("interval", interval_index("arrival_ts", TEN_SECONDS))
+        write_epoch(admitted.select("interval", "conn_id", "idx", "value", "line_id"), f"{root}/admitted", epoch)
+        _commit_batches(lines, root, epoch, TEN_SECONDS)
 
-    return _run(rows, root, handle)
+    return _run(feed_stream(spark, source_dir, INDEXED_LINES, **options), root, handle)
 
 
 def read_admission_log(spark: SparkSession, root: str) -> DataFrame:
-    """The admission log written by :func:`admission_log_stream`."""
-    rows = read_or_empty(
-        spark, f"{root}/log", "conn_id BIGINT, seq BIGINT, idx BIGINT, value BIGINT, line_id BIGINT, batch_no BIGINT"
+    """The committed admission log: per batch and connection, admitted lines numbered in index order."""
+    rows = _read_batches(spark, root, "admitted", "conn_id BIGINT, idx BIGINT, value BIGINT, line_id BIGINT")
+    seq = Window.partitionBy("batch_no", "conn_id").orderBy("idx", "line_id")
+    return rows.select(
+        "batch_no", "conn_id", F.row_number().over(seq).cast("bigint").alias("seq"), "idx", "value", "line_id"
     )
-    return rows.select("batch_no", "conn_id", "seq", "idx", "value", "line_id")

@@ -7,6 +7,10 @@ per epoch, is written last: an epoch counts as done only once its ledger row
 exists, and running totals (the next index, the previous sample) are read from
 ledger rows of *earlier* epochs only, so a repeated epoch sees the same inputs.
 
+Lines can be delivered more than once and arbitrarily late. :func:`new_lines`
+recognises a copy by the ids that earlier epochs recorded for its arrival
+hour, so no line is ever given up for being late.
+
 Parameters are part of a job's state: a checkpoint is valid for one set of
 settings (sample size, seed, mode, start offset). :func:`guard_settings`
 stores them next to the checkpoint and refuses to resume with others.
@@ -16,33 +20,75 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.sources.tables import read_or_empty, write_partitions
+from rivulet.functions.batches import MICROS_PER_HOUR, interval_index
+from rivulet.sources.tables import overwrite_partitions, read_or_empty, write_partitions
+
+# Folder of the lines without an arrival time.
+NO_ARRIVAL_HOUR = -1
 
 
 class SettingsMismatch(ValueError):
     """A job was resumed from a checkpoint made with other settings."""
 
 
+def stored_settings(spark: SparkSession, root: str) -> dict | None:
+    """The settings recorded for the job at ``root``, or None before its first run."""
+    stored = read_or_empty(spark, f"{root}/settings", "value STRING").collect()
+    return json.loads(stored[0]["value"]) if stored else None
+
+
 def guard_settings(spark: SparkSession, root: str, settings: dict) -> None:
     """Record ``settings`` for the job at ``root``, or check them against the recorded ones."""
-    path = f"{root}/settings"
-    wanted = json.dumps(settings, sort_keys=True, default=str)
-    stored = read_or_empty(spark, path, "value STRING").collect()
-    if stored:
-        if stored[0]["value"] != wanted:
-            raise SettingsMismatch(
-                f"checkpoint at {root} was made with settings {stored[0]['value']}, not {wanted}"
-            )
-        return
-    spark.createDataFrame([(wanted,)], "value STRING").coalesce(1).write.mode("overwrite").parquet(path)
+    stored = stored_settings(spark, root)
+    if stored is None:
+        value = json.dumps(settings, sort_keys=True)
+        spark.createDataFrame([(value,)], "value STRING").coalesce(1).write.mode("overwrite").parquet(f"{root}/settings")
+    elif stored != settings:
+        raise SettingsMismatch(f"checkpoint at {root} was made with settings {stored}, not {settings}")
 
 
 def write_epoch(df: DataFrame, path: str, epoch: int, partition_by: tuple[str, ...] = ()) -> None:
-    """Write one micro-batch's rows under ``path``, replacing only what this epoch wrote before."""
-    write_partitions(df.withColumn("epoch", F.lit(epoch).cast("bigint")), path, [*partition_by, "epoch"])
+    """Write one micro-batch's rows under ``path``, replacing only what this epoch wrote before.
+
+    Every task that holds rows writes its own file, unless ``partition_by``
+    names further folders; those are shared out by :func:`write_partitions`.
+    """
+    rows = df.withColumn("epoch", F.lit(epoch).cast("bigint"))
+    if partition_by:
+        write_partitions(rows, path, [*partition_by, "epoch"], spread_over=partition_by)
+    else:
+        overwrite_partitions(rows, path, ["epoch"])
+
+
+def _arrival_hour() -> Column:
+    return F.coalesce(interval_index("arrival_ts", MICROS_PER_HOUR), F.lit(NO_ARRIVAL_HOUR))
+
+
+def new_lines(batch: DataFrame, root: str, epoch: int) -> DataFrame:
+    """Each line of a micro-batch once, without those that earlier micro-batches delivered.
+
+    Copies of a line share its id and arrival time, so only the ids recorded
+    for the arrival hours in ``batch`` are read. The list of those hours, one
+    number per hour of arrivals, is all that passes through the driver.
+    """
+    spark = batch.sparkSession
+    hours = sorted(r["hour"] for r in batch.select(_arrival_hour().alias("hour")).distinct().collect())
+    if not hours:
+        return batch.limit(0)
+    folders = ",".join(f"hour={h}" for h in hours)
+    schema = "line_id BIGINT, arrival_ts TIMESTAMP, hour BIGINT, epoch BIGINT"
+    seen = read_or_empty(spark, f"{root}/seen/{{{folders}}}", schema, base=f"{root}/seen")
+    seen = seen.where(F.col("epoch") < epoch).select(F.col("line_id").alias("_id"), F.col("arrival_ts").alias("_ts"))
+    same = F.col("line_id").eqNullSafe(F.col("_id")) & F.col("arrival_ts").eqNullSafe(F.col("_ts"))
+    return batch.dropDuplicates(["line_id", "arrival_ts"]).join(seen, same, "left_anti")
+
+
+def record_lines(lines: DataFrame, root: str, epoch: int) -> None:
+    """Record the ids of ``lines``, which ``epoch`` delivers, for :func:`new_lines` of later epochs."""
+    write_epoch(lines.select("line_id", "arrival_ts", _arrival_hour().alias("hour")), f"{root}/seen", epoch, ("hour",))
 
 
 def commit_epoch(spark: SparkSession, ledger: str, epoch: int, entries: DataFrame | None = None, **stats: int) -> None:
@@ -70,14 +116,13 @@ def is_committed(spark: SparkSession, ledger: str, epoch: int) -> bool:
     return bool(read_or_empty(spark, f"{ledger}/epoch={epoch}", "n BIGINT").limit(1).collect())
 
 
-def committed_only(spark: SparkSession, path: str, schema: str, ledger: str, ledger_schema: str) -> DataFrame:
-    """Rows of the epoch-partitioned table at ``path`` whose epoch is committed in ``ledger``.
+def committed_only(spark: SparkSession, path: str, schema: str, ledger: DataFrame) -> DataFrame:
+    """Rows of the epoch-partitioned table at ``path`` whose epoch is in ``ledger`` (from :func:`committed`).
 
     Readers use this to never see a half-written micro-batch. The ledger is
     listed before the data: every epoch in that listing had all of its data
     folders in place before its ledger row was written, so the data listing
     that follows holds all of them. Rows of later epochs are dropped.
     """
-    epochs = committed(spark, ledger, ledger_schema).select("epoch").distinct()
-    data = read_or_empty(spark, path, schema)
-    return data.join(epochs, "epoch", "left_semi")
+    data = read_or_empty(spark, path, f"{schema}, epoch BIGINT")
+    return data.join(ledger.select("epoch").distinct(), "epoch", "left_semi")

@@ -72,7 +72,7 @@ def test_readers_never_see_part_of_a_micro_batch(spark, workdir):
         rows = [(n * 100 + i, f"meter-00{i % 3}", at(n * 3600 + 1800 + i * 200), str(i)) for i in range(18)]
         add_file(spark, source, "number_lines", rows, n)
         files.append({r[0] for r in rows})
-    query = jobs.batch_export_stream(spark, source, root)
+    query = jobs.batch_export_stream(spark, source, root, max_files_per_trigger=1)
     views = []
     try:
         while query.isActive:

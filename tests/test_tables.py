@@ -1,8 +1,8 @@
-"""Partitioned output tables: replacing only the batches written, reading back only the batches asked for."""
+"""Partitioned output tables: replacing only the batches written, sharing large ones out over writers."""
 
 from __future__ import annotations
 
-import pytest
+import glob
 
 from rivulet.sources import tables
 
@@ -21,11 +21,13 @@ def test_rewriting_a_batch_leaves_the_others(spark, workdir):
     assert got == [("a", 1, 1), ("c", 3, 3), ("z", 9, 2)]
 
 
-@pytest.mark.parametrize("limit", [1, 5_000])
-def test_read_batch_folders_by_name_or_by_range(spark, workdir, monkeypatch, limit):
-    monkeypatch.setattr(tables, "NAMED_FOLDER_LIMIT", limit)
-    path = f"{workdir}/t"
-    _write(spark, path, [("a", 1, 1), ("b", 2, 2), ("c", 3, 3), ("d", 4, 4), ("e", 5, 10)])
-    got = sorted(tuple(r) for r in tables.read_batch_folders(spark, path, SCHEMA, "batch_no", [4, 2, 2, 10]).collect())
-    assert got == [("b", 2, 2), ("d", 4, 4), ("e", 5, 10)]
-    assert tables.read_batch_folders(spark, path, SCHEMA, "batch_no", []).count() == 0
+def test_a_large_batch_is_written_by_several_tasks(spark, workdir):
+    rows = spark.range(0, 200_000, 1, 8).selectExpr("uuid() AS word", "id AS n", "if(id < 1000, 1L, 2L) AS batch_no")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1MB")
+    try:
+        tables.write_partitions(rows, f"{workdir}/t", ["batch_no"])
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    assert len(glob.glob(f"{workdir}/t/batch_no=1/*.parquet")) <= 2
+    assert len(glob.glob(f"{workdir}/t/batch_no=2/*.parquet")) > 3
+    assert tables.read_partitions(spark, f"{workdir}/t", SCHEMA).count() == 200_000
