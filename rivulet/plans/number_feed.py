@@ -275,8 +275,8 @@ def line_index_job(
         "batch_no", batch_number("arrival_ts", TEN_SECONDS, origin)
     )
     todo = feed.where((F.col("batch_no") > done_batch) & (F.col("batch_no") <= stop))
-    todo.where(~F.col("valid")).select("line_id", "batch_no", "arrival_ts", "line").write.mode("append").parquet(
-        f"{out}/quarantine"
+    write_partitions(
+        todo.where(~F.col("valid")).select("line_id", "arrival_ts", "line", "batch_no"), f"{out}/quarantine", ["batch_no"]
     )
     valid = todo.where(F.col("valid")).select("line_id", "arrival_ts", "value", "batch_no")
     indexed = gap_free_index(valid, ["arrival_ts", "line_id"], start=offset)
@@ -286,10 +286,11 @@ def line_index_job(
     written = read_partitions(spark, f"{out}/index", INDEX_SCHEMA).where(
         (F.col("batch_no") > done_batch) & (F.col("batch_no") <= stop)
     )
-    # The ledger is written last: a batch counts as done only once its rows are in place.
-    entries = written.groupBy("batch_no").agg(
+    # The ledger is written last: a batch counts as done only once its rows are in place. Batches of bad lines count too.
+    indexes = written.groupBy("batch_no").agg(
         F.count(F.lit(1)).alias("n_rows"), F.min("idx").alias("first_idx"), F.max("idx").alias("last_idx")
     )
+    entries = todo.select("batch_no").distinct().join(indexes, "batch_no", "left").fillna(0, ["n_rows"])
     write_partitions(entries, f"{out}/ledger", ["batch_no"])
     return read_partitions(spark, f"{out}/index", INDEX_SCHEMA)
 

@@ -16,6 +16,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 DRIVER_LISTING_PATHS = 200_000
 _LISTING_KEY = "spark.sql.sources.parallelPartitionDiscovery.threshold"
@@ -31,17 +32,17 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str])
     )
 
 
-def write_partitions(
-    df: DataFrame, path: str, partition_by: Sequence[str], spread_over: Sequence[str] = ()
-) -> None:
+def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Write ``df`` under ``path``, replacing only the partitions present in ``df``.
 
-    Rows are first brought together by ``spread_over`` (by default all
-    partition columns), so a folder gets few files. Adaptive execution joins
-    small write tasks and splits large ones by their bytes, so a folder that
-    holds a large share of the rows is written by several tasks.
+    Rows are first range-partitioned on the partition columns and a hash of
+    the rest: each writer task gets a run of neighbouring batches (few files
+    per folder), and a batch holding a large share of the rows is split
+    across several writers.
     """
-    overwrite_partitions(df.hint("rebalance", *(spread_over or partition_by)), path, partition_by)
+    writers = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rest = F.xxhash64(*[c for c in df.columns if c not in partition_by])
+    overwrite_partitions(df.repartitionByRange(writers, *partition_by, rest), path, partition_by)
 
 
 def read_partitions(spark: SparkSession, path: str, schema: str, base: str | None = None) -> DataFrame:

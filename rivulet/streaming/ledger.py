@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.functions.batches import MICROS_PER_HOUR, interval_index
-from rivulet.sources.tables import overwrite_partitions, read_or_empty, write_partitions
+from rivulet.sources.tables import overwrite_partitions, read_or_empty
 
 # Folder of the lines without an arrival time.
 NO_ARRIVAL_HOUR = -1
@@ -53,14 +53,14 @@ def guard_settings(spark: SparkSession, root: str, settings: dict) -> None:
 def write_epoch(df: DataFrame, path: str, epoch: int, partition_by: tuple[str, ...] = ()) -> None:
     """Write one micro-batch's rows under ``path``, replacing only what this epoch wrote before.
 
-    Every task that holds rows writes its own file, unless ``partition_by``
-    names further folders; those are shared out by :func:`write_partitions`.
+    Every task that holds rows writes its own file. With ``partition_by`` (a
+    few further folders) rows are brought together per folder first; adaptive
+    execution then joins small write tasks and splits large ones by their bytes.
     """
     rows = df.withColumn("epoch", F.lit(epoch).cast("bigint"))
     if partition_by:
-        write_partitions(rows, path, [*partition_by, "epoch"], spread_over=partition_by)
-    else:
-        overwrite_partitions(rows, path, ["epoch"])
+        rows = rows.hint("rebalance", *partition_by)
+    overwrite_partitions(rows, path, [*partition_by, "epoch"])
 
 
 def _arrival_hour() -> Column:

@@ -41,6 +41,15 @@ def test_line_index_resumes_from_its_ledger(spark, workdir):
     assert sorted((r["line_id"], r["idx"]) for r in again.collect()) == [(a, b) for a, b, _ in got]
 
 
+def test_line_index_quarantines_a_bad_last_batch_once(spark, workdir):
+    write_tables(spark, workdir, number_lines=number_rows([(0, "1"), (12, "x"), (25, "y")]))
+    for _ in range(3):
+        index = number_feed.line_index_job(spark, workdir, out_dir=f"{workdir}/index")
+    assert [(r["line_id"], r["idx"]) for r in index.collect()] == [(1, 1)]
+    bad = spark.read.parquet(f"{workdir}/index/quarantine").collect()
+    assert sorted((r["line_id"], r["batch_no"]) for r in bad) == [(2, 2), (3, 3)]
+
+
 def test_empty_intervals_are_runs(spark, workdir):
     lines = [(0, "1"), (35, "2"), (41, "x"), (95, "3")]
     write_tables(spark, workdir, number_lines=number_rows(lines))

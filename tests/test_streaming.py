@@ -10,7 +10,7 @@ import pytest
 from rivulet.plans import indexed_feed, number_feed, word_feed
 from rivulet.sources.feeds import SCHEMAS
 from rivulet.streaming import jobs
-from rivulet.streaming.ledger import SettingsMismatch
+from rivulet.streaming.ledger import SettingsMismatch, write_epoch
 from support import at, write_tables
 
 
@@ -192,3 +192,15 @@ def test_each_trigger_counts_what_it_received(spark, workdir):
     run(jobs.trigger_word_count_stream(spark, source, root, max_files_per_trigger=1))
     got = sorted(tuple(r) for r in jobs.read_trigger_word_counts(spark, root).collect())
     assert got == [(1, "", 1), (1, "a", 3), (1, "b", 2), (2, "", 2), (2, "a", 2), (2, "b", 1)]
+
+
+def test_a_large_hour_of_a_micro_batch_is_written_by_several_tasks(spark, workdir):
+    rows = spark.range(0, 200_000, 1, 8).selectExpr("id AS line_id", "uuid() AS line", "7L AS interval")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1MB")
+    try:
+        write_epoch(rows, f"{workdir}/hours", 0, ("interval",))
+        write_epoch(rows, f"{workdir}/whole", 0)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    assert len(glob.glob(f"{workdir}/hours/interval=7/epoch=0/*.parquet")) > 3
+    assert len(glob.glob(f"{workdir}/whole/epoch=0/*.parquet")) == 8
