@@ -43,21 +43,44 @@ def _lowest(values: np.ndarray, width: int) -> np.ndarray:
     return at
 
 
-def _windows(texts: Texts, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Text and start of each string of ``length`` bytes, whether it repeats in its text, and a mark on one of each."""
-    n = len(texts.data) - length + 1
-    starts = np.arange(max(0, n))
+def _windows(texts: Texts, hashes: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """The strings of ``length`` bytes: text, start, anchor, whether each repeats in its text, and a mark on one of each.
+
+    ``hashes`` are those of the windows of ``ANCHOR`` bytes. Only strings whose anchor repeats in the text can repeat.
+    """
+    starts = np.arange(max(0, len(texts.data) - length + 1))
     rows = np.repeat(np.arange(len(texts)), np.diff(texts.offsets))[: len(starts)]
     inside = starts + length <= texts.offsets[rows + 1]
     rows, starts = rows[inside], starts[inside]
-    prefix = texts.prefix_hash()
-    values = mix(span_hash(prefix, starts, starts + length) + rows.astype(np.uint64) * BASE)
+    again, one = np.zeros(len(starts), bool), np.ones(len(starts), bool)
+    if len(starts) == 0:
+        return rows, starts, starts, again, one
+    anchors = _lowest(hashes, length - ANCHOR + 1)[starts]
+    places = _marked(anchors, len(hashes))
+    at = np.searchsorted(texts.offsets, places, side="right") - 1
+    twice = np.zeros(len(hashes), bool)
+    twice[places[_equal_ones(mix(hashes[places] + at.astype(np.uint64) * BASE))[0]]] = True
+    tried = np.flatnonzero(twice[anchors])
+    values = span_hash(texts.prefix_hash(), starts[tried], starts[tried] + length)
+    again[tried], one[tried] = _equal_ones(mix(values + rows[tried].astype(np.uint64) * BASE))
+    return rows, starts, anchors, again, one
+
+
+def _marked(positions: np.ndarray, n: int) -> np.ndarray:
+    """The distinct ``positions`` below ``n`` in order."""
+    marks = np.zeros(n, bool)
+    marks[positions] = True
+    return np.flatnonzero(marks)
+
+
+def _equal_ones(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Marks on values that occur twice or more, and on one of each value."""
     order = np.argsort(values)
     same = values[order][1:] == values[order][:-1]
     again, one = np.zeros(len(order), bool), np.ones(len(order), bool)
     again[order[1:][same]] = again[order[:-1][same]] = True
     one[order[1:][same]] = False
-    return rows, starts, again, one
+    return again, one
 
 
 def _runs(rows: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -76,12 +99,12 @@ def _find_anchors(docs: DataFrame, text_col: str, length: int) -> DataFrame:
         for batch in batches:
             keys = batch.column("text_key").to_numpy()
             for texts in slices(batch.column(text_col)):
-                rows, starts, again, one = _windows(texts, length)
+                grams = np.arange(max(0, len(texts.data) - ANCHOR + 1))
+                hashes = span_hash(texts.prefix_hash(), grams, grams + ANCHOR)
+                rows, starts, anchors, again, one = _windows(texts, hashes, length)
                 if len(rows) == 0:
                     continue
-                grams = np.arange(len(texts.data) - ANCHOR + 1)
-                hashes = span_hash(texts.prefix_hash(), grams, grams + ANCHOR)
-                chosen = np.unique(_lowest(hashes, length - ANCHOR + 1)[starts[one]])
+                chosen = _marked(anchors[one], len(hashes))
                 at = np.searchsorted(texts.offsets, chosen, side="right") - 1
                 own, low, high = _runs(rows[again], starts[again])
                 yield pa.RecordBatch.from_pydict({
