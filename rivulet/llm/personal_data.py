@@ -63,6 +63,11 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", end)
 
 
+def _is_byte(number: str) -> bool:
+    digits = number.lstrip("0")  # int() refuses very long runs of digits, zeros included
+    return len(digits) <= 3 and int(digits or 0) <= 255
+
+
 def _is_card(number: str) -> bool:
     digits = [int(c) for c in number if c.isdigit()]
     doubled = sum(sum(divmod(2 * d, 10)) for d in digits[-2::-2])
@@ -72,7 +77,7 @@ def _is_card(number: str) -> bool:
 def find_identifiers(text: str) -> list[Span]:
     """Kind, start and end (in characters) of each direct identifier, by kind and start."""
     found = [("email", *span) for span in _emails(text)]
-    found += [("ip", *m.span()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split("."))]
+    found += [("ip", *m.span()) for m in _IP.finditer(text) if all(_is_byte(p) for p in m[0].split("."))]
     if _LONG_NUMBER.search(text):
         found += [("card", *m.span()) for m in _CARD.finditer(text) if len(m[0]) < 40 and _is_card(m[0])]
     if "+" in text:

@@ -123,6 +123,8 @@ def test_identifiers_match_the_plain_patterns():
         text = "".join(rng.choice("a@b.c_-+ é") for _ in range(30))
         assert [s[1:] for s in personal_data.find_identifiers(text) if s[0] == "email"] == [
             m.span() for m in email.finditer(text)]
+    address = "0" * 5000 + ".1.2.3"  # made up
+    assert personal_data.find_identifiers(f"{address} 256.1.1.1") == [("ip", 0, len(address))]
 
 
 def test_text_without_personal_data(spark):
