@@ -78,23 +78,49 @@ def first_of_copies(texts: Texts) -> np.ndarray:
     return fresh
 
 
-def train_pu(rows: np.ndarray, features: np.ndarray, positive: np.ndarray, prior: float, hidden: float, steps: int = 400,
-             rate: float = 0.05, penalty: float = 1e-5) -> ToxicityModel:
+#: Texts to learn from, a mark on those to use, and whether they are confirmed to be toxic.
+Part = tuple[Texts, np.ndarray, bool]
+
+
+def telling_features(parts: list[Part]) -> np.ndarray:
+    """The features (ascending) that take part in training.
+
+    Their shares among confirmed and other texts differ by ``MIN_DEVIATIONS`` standard errors, as hundreds of chance
+    words in a long text would drown the few that matter.
+    """
+    known, times, n_texts = np.zeros(0, np.uint64), np.zeros((2, 0), np.int64), [0, 0]
+    for texts, used, confirmed in parts:
+        rows, features = text_features(texts)
+        found, n = np.unique(features[used[rows]], return_counts=True)
+        merged = np.union1d(known, found)
+        total = np.zeros((2, len(merged)), np.int64)
+        total[:, np.searchsorted(merged, known)] = times
+        total[int(confirmed), np.searchsorted(merged, found)] += n
+        known, times = merged, total
+        n_texts[int(confirmed)] += int(used.sum())
+    n0, n1 = (max(1, n) for n in n_texts)
+    share = (times.sum(axis=0) + 1) / (sum(n_texts) + 2)
+    gap = times[1] / n1 - times[0] / n0
+    return known[np.abs(gap) > MIN_DEVIATIONS * np.sqrt(share * (1 - share) * (1 / n1 + 1 / n0))]
+
+
+def train_pu(parts: list[Part], prior: float, hidden: float, steps: int = 400, rate: float = 0.05,
+             penalty: float = 1e-5) -> ToxicityModel:
     """The linear model that minimises the non-negative positive-unlabelled logistic risk, by Adam on all rows.
 
-    ``prior`` is the toxic share of all documents, ``hidden`` that of the unlabelled ones.
-    ``positive`` marks the confirmed rows; ``rows`` and ``features`` list each row's features. Only features whose
-    shares among positive and unlabelled rows differ by ``MIN_DEVIATIONS`` standard errors take part, as hundreds of
-    chance words in a long text would drown the few that matter.
+    ``prior`` is the toxic share of all documents, ``hidden`` that of the unlabelled ones. The texts are read twice, so
+    that only their telling features are held at once.
     """
-    n, n1, n0 = len(positive), max(1, positive.sum()), max(1, (~positive).sum())
-    used, columns, in_all = np.unique(features, return_inverse=True, return_counts=True)
-    in_pos = np.bincount(columns[positive[rows]], minlength=len(used))
-    share = (in_all + 1) / (n + 2)
-    gap = in_pos / n1 - (in_all - in_pos) / n0
-    telling = np.abs(gap) > MIN_DEVIATIONS * np.sqrt(share * (1 - share) * (1 / n1 + 1 / n0))
-    known = telling[columns]
-    rows, columns, used = rows[known], (np.cumsum(telling) - 1)[columns[known]], used[telling]
+    used = telling_features(parts)
+    found, n = [(np.zeros(0, np.int64), np.zeros(0, np.int64))], 0
+    for texts, fresh, _ in parts:
+        at, features = text_features(texts)
+        known = fresh[at] & np.isin(features, used)
+        found.append(((np.cumsum(fresh) - 1 + n)[at[known]], np.searchsorted(used, features[known])))
+        n += int(fresh.sum())
+    rows, columns = (np.concatenate(x) for x in zip(*found))
+    positive = np.concatenate([np.full(int(fresh.sum()), confirmed) for _, fresh, confirmed in parts])
+    n1, n0 = max(1, positive.sum()), max(1, (~positive).sum())
     w = np.zeros(len(used) + 1)
     w[-1] = np.log(prior / (1 - prior))
     m, v = np.zeros_like(w), np.zeros_like(w)
@@ -156,19 +182,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", key:
 
     def train(frame: pa.Table) -> pa.Table:
         confirmed = frame.column("confirmed").to_numpy().astype(bool)
-        found, first = [], 0
-        positive = []
-        for group in (confirmed, ~confirmed):  # the words of a text copied often would look telling
-            for texts in slices(frame.column(text_col).filter(pa.array(group))):
-                rows, features = text_features(texts)
-                fresh = first_of_copies(texts)
-                number = np.cumsum(fresh) - 1 + first
-                found.append((number[rows[fresh[rows]]], features[fresh[rows]]))
-                first += int(fresh.sum())
-                positive.append(np.full(int(fresh.sum()), group is confirmed))
-        rows, features = (np.concatenate(x) for x in zip(*found))
-        positive = np.concatenate(positive)
-        model = train_pu(rows, features, positive, prior, hidden)
+        parts = [(texts, first_of_copies(texts), group is confirmed)  # words of a text copied often would look telling
+                 for group in (confirmed, ~confirmed) for texts in slices(frame.column(text_col).filter(pa.array(group)))]
+        model = train_pu(parts, prior, hidden)
         return pa.table({"features": [model.features.tobytes()], "weights": [model.weights.tobytes()],
                          "bias": [model.bias]})
 
