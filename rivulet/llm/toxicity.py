@@ -28,6 +28,8 @@ BEGINNINGS = (4, 5, 6)
 N_CLASSIFIERS = 4
 #: Expected number of positive and of unlabelled documents that each classifier learns from, at most.
 MAX_POSITIVE, MAX_UNLABELLED = 1500, 6000
+#: Bytes of text within which near copies are left out of the training.
+COPIES_WITHIN = 2 << 20
 #: Standard errors by which a feature's shares must differ to be learned from.
 MIN_DEVIATIONS = 5.0
 TOXIC_FROM = 0.5
@@ -182,8 +184,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", key:
 
     def train(frame: pa.Table) -> pa.Table:
         confirmed = frame.column("confirmed").to_numpy().astype(bool)
-        parts = [(texts, first_of_copies(texts), group is confirmed)  # words of a text copied often would look telling
-                 for group in (confirmed, ~confirmed) for texts in slices(frame.column(text_col).filter(pa.array(group)))]
+        parts = []
+        for group in (confirmed, ~confirmed):  # the words of a text copied often would look telling
+            for texts in slices(frame.column(text_col).filter(pa.array(group)), COPIES_WITHIN):
+                parts.append((texts, first_of_copies(texts), group is confirmed))
         model = train_pu(parts, prior, hidden)
         return pa.table({"features": [model.features.tobytes()], "weights": [model.weights.tobytes()],
                          "bias": [model.bias]})
