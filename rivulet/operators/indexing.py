@@ -28,9 +28,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest offsets table (rows) that is broadcast; beyond it the join shuffles.
-BROADCAST_ROW_LIMIT = 2_000_000
-
 _POS = "__rv_pos"
 _PART = "__rv_part"
 _LOCAL = "__rv_local"
@@ -86,8 +83,8 @@ def gap_free_index(
         F.col(_FIRST),
         F.coalesce(F.sum(_N).over(earlier), F.lit(0)).alias(_OFFSET),
     )
-    # Without groups the table has one row per partition; with groups, at most partitions + groups.
-    if (not groups and n <= BROADCAST_ROW_LIMIT) or offsets.count() <= BROADCAST_ROW_LIMIT:
+    # Without groups the table has one row per partition. With groups it grows with them, and Spark picks the join.
+    if not groups:
         offsets = F.broadcast(offsets)
 
     cond = [ranged[_PART] == offsets["__o_part"]] + [

@@ -20,8 +20,6 @@ from pyspark.sql import functions as F
 
 # Intervals per block of the two-level running total.
 RUNNING_BLOCK = 4096
-# Largest per-block offsets table that is broadcast.
-BROADCAST_ROW_LIMIT = 2_000_000
 
 
 def number_spine(spark: SparkSession, first: int, last: int, name: str = "batch_no") -> DataFrame:
@@ -64,8 +62,6 @@ def running_sum(
         F.col("__blk").alias("__o_blk"),
         F.coalesce(F.sum("__t").over(before), F.lit(0)).alias("__off"),
     )
-    if offsets.count() <= BROADCAST_ROW_LIMIT:
-        offsets = F.broadcast(offsets)
     cond = [staged["__blk"] == offsets["__o_blk"]] + [
         staged[g].eqNullSafe(offsets[f"__o_g{i}"]) for i, g in enumerate(groups)
     ]
@@ -94,8 +90,6 @@ def silent_runs(nonempty: DataFrame, batch_col: str, last_batch: int, *, block:
     firsts = staged.groupBy("__blk").agg(F.min("b").alias("__first"))
     following = Window.orderBy("__blk")
     nexts = firsts.select(F.col("__blk").alias("__o_blk"), F.lead("__first").over(following).alias("__next"))
-    if nexts.count() <= BROADCAST_ROW_LIMIT:
-        nexts = F.broadcast(nexts)
     joined = staged.join(nexts, staged["__blk"] == nexts["__o_blk"], "inner")
     with_next = joined.select("b", F.coalesce(F.col("__nb"), F.col("__next")).alias("nb"))
     return with_next.where(

@@ -21,8 +21,6 @@ from rivulet.plans.number_feed import indexed_numbers
 from rivulet.sources.feeds import INDEXED_LINES, NUMBER_LINES, SAMPLE_PLANS, read_table
 
 SAMPLED_TABLES = (NUMBER_LINES, INDEXED_LINES)
-# Most plans a single job accepts; plans are settings, so more means a bad table.
-MAX_PLANS = 10_000
 
 
 def _holds(condition: F.Column) -> F.Column:
@@ -75,12 +73,19 @@ def sample_plan_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def runnable_plans(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Valid plans, checked to be few enough to broadcast."""
-    plans = validate_plans(read_table(spark, tables_dir, SAMPLE_PLANS)).where(F.col("valid")).drop("valid", "reason")
-    count = plans.count()
-    if count > MAX_PLANS:
-        raise ValueError(f"{count} valid sampling plans exceed the limit of {MAX_PLANS} per job")
-    return F.broadcast(plans)
+    """The valid plans."""
+    return validate_plans(read_table(spark, tables_dir, SAMPLE_PLANS)).where(F.col("valid")).drop("valid", "reason")
+
+
+def with_plans(rows: DataFrame, plans: DataFrame) -> DataFrame:
+    """Each row with every plan of its ``source_table``.
+
+    The plans are copied over salt keys, so that plans too many to broadcast don't send a whole feed to one task.
+    """
+    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    copies = plans.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64("line_id"), F.lit(salts)).cast("int"))
+    return salted.join(copies, ["source_table", "_salt"]).drop("_salt")
 
 
 def plan_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -107,7 +112,7 @@ def plan_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _planned_admissions(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = plan_rows(spark, tables_dir)
     plans = runnable_plans(spark, tables_dir)
-    joined = rows.join(plans, "source_table", "inner")
+    joined = with_plans(rows, plans)
     d = decision_columns(F.col("idx"), F.col("k"), F.col("seed"), F.col("mode"))
     return joined.where(d["admitted"]).withColumn("slot", d["slot"])
 
@@ -139,15 +144,13 @@ def plan_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
             for t in SAMPLED_TABLES
         ],
     )
-    # Still at most MAX_PLANS rows after the origins are attached: keep it broadcast, or every row of a
-    # feed would be shuffled to the one task of its source_table.
-    plans = F.broadcast(runnable_plans(spark, tables_dir).join(F.broadcast(origins), "source_table"))
+    plans = runnable_plans(spark, tables_dir).join(F.broadcast(origins), "source_table")
     interval = F.col("batch_seconds") * F.lit(1_000_000)
 
     def batch_of(us: F.Column) -> F.Column:
         return (F.floor(us / interval) - F.floor(F.col("first_us") / interval) + 1).cast("bigint")
 
-    rows = plan_rows(spark, tables_dir).join(plans, "source_table", "inner")
+    rows = with_plans(plan_rows(spark, tables_dir), plans)
     rows = rows.withColumn("batch_no", batch_of(F.unix_micros("arrival_ts")))
     d = decision_columns(F.col("idx"), F.col("k"), F.col("seed"), F.col("mode"))
     admitted = rows.where(d["admitted"]).withColumn("slot", d["slot"])
