@@ -6,8 +6,8 @@ words are found from the whole corpus. A word's disclosure of an identifier is t
 two, relative to the identifier's own information content: 1 when the word always means the identifier, 0 when it says
 nothing. Words beyond a threshold are generalised like the identifiers themselves.
 
-Copies of one passage are one piece of evidence: words and identifiers are counted together once for each different
-surrounding text.
+Copies of one passage are one piece of evidence: words and identifiers, together or apart, are counted once for each
+different surrounding text.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from rivulet.llm.corpus import materialise, read_table
-from rivulet.llm.text_arrays import distinct, hash_strings, slices, span_hash
+from rivulet.llm.text_arrays import BASE, distinct, hash_strings, mix, slices, span_hash
 
 KINDS = ("email", "ip", "card", "phone")
 #: Kind of a span that the corpus statistics add.
@@ -47,6 +47,8 @@ MIN_TOGETHER = 3
 MAX_DISCLOSURE = 0.9
 #: Words handed to a task at once (8 bytes each); more are applied in several turns.
 WORDS_AT_ONCE = 500_000
+#: Texts copied at once to look for words away from identifiers.
+ROWS_AT_ONCE = 500
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -101,31 +103,66 @@ def _with_arrays(docs: DataFrame, body: Callable, schema: StructType | str) -> D
     return docs.mapInArrow(run, schema)
 
 
-def _count_words(docs: DataFrame, text_col: str, words: np.ndarray) -> DataFrame:
-    """Number of documents with each of ``words`` (ascending hashes), for those that occur."""
+def _without_contexts(text: str) -> str:
+    """``text`` without its identifiers and the words in their surroundings."""
+    parts, end = [], 0
+    for _, start, stop in sorted(find_identifiers(text), key=lambda s: s[1:]):
+        before = text[max(0, start - CONTEXT_CHARS): start].rsplit(None, CONTEXT_WORDS)
+        after = text[stop: stop + CONTEXT_CHARS].split(None, CONTEXT_WORDS)
+        first, last = max(0, start - CONTEXT_CHARS), min(len(text), stop + CONTEXT_CHARS)
+        parts.append(text[end: first + (len(before[0]) if len(before) > CONTEXT_WORDS else 0)])
+        end = max(end, last - (len(after[-1]) if len(after) > CONTEXT_WORDS else 0))
+    return " ".join([*parts, text[end:]]) if parts else text
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(words), np.int64)
-        for batch in batches:
-            for texts in slices(batch.column(text_col)):
-                rows, starts, ends = texts.words()
-                values = span_hash(texts.prefix_hash(), starts, ends)
-                at = np.minimum(np.searchsorted(words, values), len(words) - 1)
-                known = words[at] == values
-                total += np.bincount(distinct(rows[known], at[known])[1], minlength=len(words))
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_pydict({"word": words[seen].view(np.int64), "n": total[seen]})
 
-    return docs.select(text_col).mapInArrow(count, "word long, n long")
+def _other_places(docs: DataFrame, text_col: str, words: np.ndarray, room: np.ndarray) -> DataFrame:
+    """Different surroundings of ``words`` (ascending hashes) away from identifiers, as rows of word and context.
 
+    A task stops listing a word once it has found more than the word's ``room``.
+    """
 
-def _in_turns(words: DataFrame) -> Iterator[np.ndarray]:
-    """The distinct hashes in column ``word`` as ascending arrays of about ``WORDS_AT_ONCE``."""
+    steps = [*range(-CONTEXT_WORDS, 0), *range(1, CONTEXT_WORDS + 1)]
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted = np.ones(len(words), bool)
+        at, context = np.zeros(0, np.int64), np.zeros(0, np.uint64)
+
+        def listed() -> pa.RecordBatch:
+            return pa.RecordBatch.from_pydict({"word": words[at].view(np.int64), "context": context.view(np.int64)})
+
+        for batch in (b.slice(i, ROWS_AT_ONCE) for b in batches for i in range(0, len(b), ROWS_AT_ONCE)):
+            others = [_without_contexts(t.as_py() or "") for t in batch.column(text_col)]
+            for texts in slices(pa.array(others, pa.string())):
+                rows, starts, ends = texts.words()
+                values = span_hash(texts.prefix_hash(), starts, ends)
+                place = np.minimum(np.searchsorted(words, values), len(words) - 1)
+                hit = np.flatnonzero((words[place] == values) & wanted[place])
+                if len(hit) == 0:
+                    continue
+                around = np.zeros(len(hit), np.uint64)
+                for step, sign in zip(steps, np.arange(len(steps), dtype=np.uint64) * BASE):
+                    near = np.clip(hit + step, 0, len(rows) - 1)
+                    inside = (near == hit + step) & (rows[near] == rows[hit])
+                    around += np.where(inside, mix(values[near] + sign), np.uint64(0))
+                at, context = distinct(np.append(at, place[hit]), np.append(context, around))
+                wanted &= np.bincount(at, minlength=len(words)) <= room
+                if len(at) > WORDS_AT_ONCE:
+                    yield listed()
+                    at, context = at[:0], context[:0]
+        yield listed()
+
+    return docs.select(text_col).mapInArrow(find, "word long, context long")
+
+
+def _in_turns(words: DataFrame) -> Iterator[tuple[np.ndarray, ...]]:
+    """The distinct hashes in column ``word`` as ascending arrays of about ``WORDS_AT_ONCE``, then the other columns."""
     n = words.count()
     turns = -(-n // WORDS_AT_ONCE)
     for turn in range(turns):
-        part = words.where(F.pmod("word", F.lit(turns)) == turn)
-        yield np.sort(np.array([r[0] for r in part.collect()], np.int64).view(np.uint64))
+        part = words.where(F.pmod("word", F.lit(turns)) == turn).toPandas()
+        found = part.pop("word").to_numpy(np.int64).view(np.uint64)
+        order = np.argsort(found)
+        yield found[order], *(part[c].to_numpy()[order] for c in part)
 
 
 def disclosing_words(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -143,21 +180,25 @@ def disclosing_words(docs: DataFrame, text_col: str = "text") -> DataFrame:
         return pa.RecordBatch.from_arrays(columns, names=["identifier", "context", "word"])
 
     met = _with_arrays(docs.select(text_col), meetings, "identifier long, context long, word long").distinct()
-    pairs = met.groupBy("identifier", "word").agg(F.count(F.lit(1)).alias("together"))
-    pairs = materialise(pairs.where(F.col("together") >= MIN_TOGETHER), "disclosure")
-    counts = None
-    for words in _in_turns(pairs.select("word").distinct()):
-        part = _count_words(docs, text_col, words)
-        counts = part if counts is None else counts.unionByName(part)
-    if counts is None:
-        return pairs.select("word").limit(0)
-    n_docs = docs.count()
-    alone = counts.groupBy("word").agg(F.sum("n").alias("n_word"))
-    known = pairs.groupBy("identifier").agg(F.max("together").alias("n_identifier"))
-    given = F.least(F.lit(1.0), F.col("together") / F.col("n_word"))
-    content = -F.log(F.col("n_identifier") / F.lit(float(max(n_docs, 2))))
-    scored = pairs.join(alone, "word").join(known, "identifier")
-    return scored.where(1 + F.log(given) / content > MAX_DISCLOSURE).select("word").distinct()
+    pairs = materialise(met.groupBy("identifier", "word").agg(F.count(F.lit(1)).alias("together")), "disclosure")
+    n_texts = docs.select(F.xxhash64(text_col)).distinct().count()
+    # A word discloses when log(together / n_word) / -log(n_identifier / n_texts) > MAX_DISCLOSURE - 1: its surroundings
+    # must number fewer than this most.
+    often = pairs.where(F.col("together") >= MIN_TOGETHER)
+    known = often.groupBy("identifier").agg(F.max("together").alias("n_identifier"))
+    most = F.col("together") * F.pow(F.lit(float(n_texts)) / F.col("n_identifier"), F.lit(1 - MAX_DISCLOSURE))
+    most = often.join(known, "identifier").groupBy("word").agg(F.max(most).alias("most"))
+    near = pairs.groupBy("word").agg(F.sum("together").alias("n_near"))
+    rare = materialise(most.join(near, "word").where("n_near < most").select(
+        "word", (F.col("most") - F.col("n_near")).alias("room")), "rare-words")
+    elsewhere = None
+    for words, room in _in_turns(rare):
+        part = _other_places(docs, text_col, words, room)
+        elsewhere = part if elsewhere is None else elsewhere.unionByName(part)
+    if elsewhere is None:
+        return rare.select("word")
+    elsewhere = elsewhere.distinct().groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    return rare.join(elsewhere, "word", "left").where("coalesce(n, 0) < room").select("word")
 
 
 def find_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -177,7 +218,7 @@ def find_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
         return pa.RecordBatch.from_arrays([*batch.columns, pa.array(spans, arrow)], names=out.names)
 
     found = _with_arrays(docs, identifiers, out)
-    for words in _in_turns(materialise(disclosing_words(docs, text_col), "disclosing-words")):
+    for words, in _in_turns(materialise(disclosing_words(docs, text_col), "disclosing-words")):
 
         def add_words(batch: pa.RecordBatch, words: np.ndarray = words) -> pa.RecordBatch:
             spans = batch.column("spans").to_pylist()

@@ -134,6 +134,19 @@ def test_text_without_personal_data(spark):
         1: "write to [EMAIL] or [PHONE] é", 2: None, 3: "[CARD], 10.0.0.300"}
 
 
+def test_words_that_disclose_an_identifier_in_copied_texts(spark):
+    rng = random.Random(8)
+    write = lambda n: " ".join(f"w{rng.randrange(400)}" for _ in range(n))
+    rows = [f"{write(9)} Quillon q.b@mail.example {write(9)}" for _ in range(5)]  # an invented person
+    rows += rows[:1] * 60 + [f"{write(9)} {rows[1]} {write(9)}" for _ in range(60)]  # copied whole, and quoted
+    rows += [f"{write(9)} common {write(9)}" for _ in range(300)]
+    rows += [f"common r.c@mail.example {write(9)}" for _ in range(5)]
+    found = personal_data.find_personal_data(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string"))
+    for row in found.collect():
+        terms = {row["text"][s["start"]: s["end"]] for s in row["spans"] if s["kind"] == personal_data.TERM}
+        assert terms == ({"Quillon"} if "Quillon" in row["text"] else set())
+
+
 def test_packing_places_every_token_once(docs, texts, empty):
     folder = os.environ["TOKENIZER_DIR"]
     rows = packing.pack_documents(docs, folder, capacity=64).collect()
