@@ -45,7 +45,8 @@ def remove_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def mix_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeat documents until the languages have their target shares; every document stays at least once."""
-    mixed = mix_to_weights(docs, docs, LANGUAGE_WEIGHTS, "lang", least=1.0, keep_text=True)
+    mixed = mix_to_weights(docs, docs, LANGUAGE_WEIGHTS, "lang", least=1.0, keep_text=True,
+                           tokenizer_dir=os.environ["TOKENIZER_DIR"])
     return mixed.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*docs.columns)
 
 

@@ -8,6 +8,7 @@ and a rate depends only on its document's posterior and the steps so far, so not
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
 from rivulet.llm.corpus import materialise, read_table
+from rivulet.llm.packing import load_tokenizer
 from rivulet.llm.text_arrays import Texts, slices, span_hash
 
 FEATURE_BITS = 14
@@ -89,9 +91,11 @@ def fit_domains(labelled: DataFrame, domains: list[str], domain_col: str, text_c
     return DomainModel(domains, np.log(words / words.sum(axis=1, keepdims=True)).T, np.log(documents / documents.sum()))
 
 
-def domain_posteriors(docs: DataFrame, model: DomainModel, text_col: str = "text", keep_text: bool = False) -> DataFrame:
-    """``docs`` with ``n_tokens`` (its words) and ``posterior`` (in the order of the model's domains).
+def domain_posteriors(docs: DataFrame, model: DomainModel, text_col: str = "text", keep_text: bool = False,
+                      tokenizer_dir: str | None = None) -> DataFrame:
+    """``docs`` with ``n_tokens`` and ``posterior`` (in the order of the model's domains).
 
+    Tokens are those of the packing vocabulary in ``tokenizer_dir``, or words when there is none.
     The text itself is dropped unless ``keep_text`` is set.
     """
     kept = [c for c in docs.columns if c not in ("n_tokens", "posterior") and (keep_text or c != text_col)]
@@ -99,7 +103,11 @@ def domain_posteriors(docs: DataFrame, model: DomainModel, text_col: str = "text
     def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [model.posterior(texts) for texts in slices(batch.column(text_col))]
-            n = np.concatenate([x for x, _ in found]) if found else np.zeros(0, np.int64)
+            if tokenizer_dir:
+                encode = load_tokenizer(tokenizer_dir).encode
+                n = [len(encode(text.as_py() or "", allowed_special="all")) for text in batch.column(text_col)]
+            else:
+                n = np.concatenate([x for x, _ in found]) if found else np.zeros(0, np.int64)
             posterior = np.concatenate([p for _, p in found]).tolist() if found else []
             yield pa.RecordBatch.from_arrays(
                 [*batch.select(kept).columns, pa.array(n, pa.int64()), pa.array(posterior, pa.list_(pa.float64()))],
@@ -152,28 +160,32 @@ def fit_rates(classified: DataFrame, weights: list[float], least: float = 0.0) -
 
 def mix_to_weights(docs: DataFrame, labelled: DataFrame, weights: dict[str, float], domain_col: str,
                    text_col: str = "text", key: str = "doc_id", least: float = 0.0, seed: int = 0,
-                   keep_text: bool = False) -> DataFrame:
+                   keep_text: bool = False, tokenizer_dir: str | None = None) -> DataFrame:
     """Rates under which ``docs`` has the token shares ``weights`` by domain.
 
     Returns the other columns of ``docs``, ``n_tokens``, ``posterior`` (by domain, in the order of ``weights``),
     ``rate`` (at least ``least``) and ``copies``: the rate rounded up or down by a hash of the key, with the rate as
     its expected value. Weights must be positive. Null and empty texts have no tokens and the prior as posterior.
-    The text stays only with ``keep_text``.
+    The text stays only with ``keep_text``. Tokens are those of the packing vocabulary in ``tokenizer_dir``, or words
+    when there is none.
     """
     model = fit_domains(labelled, list(weights), domain_col, text_col, key, seed)
     docs = docs.drop("rate", "copies")
-    classified = materialise(domain_posteriors(docs, model, text_col), "posteriors")
+    classified = materialise(domain_posteriors(docs, model, text_col, keep_text, tokenizer_dir), "posteriors")
     steps = fit_rates(classified, list(weights.values()), least)
     rate = F.lit(1.0)
     for step in steps:
         change = sum((F.col("posterior")[i] * float(x) for i, x in enumerate(step)), F.lit(0.0))
         rate = F.greatest(F.lit(float(least)), rate - change)
     draw = F.pmod(F.xxhash64(F.lit(seed + 1), F.col(key)), F.lit(1 << 30)) / float(1 << 30)
-    result = domain_posteriors(docs, model, text_col, keep_text=True) if keep_text else classified
-    return result.withColumn("rate", rate).withColumn("copies", F.floor(F.col("rate") + draw).cast("int"))
+    return classified.withColumn("rate", rate).withColumn("copies", F.floor(F.col("rate") + draw).cast("int"))
 
 
 def language_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rates of all documents for the token shares of ``LANGUAGE_WEIGHTS``, languages judged from the text."""
+    """Rates of all documents for the token shares of ``LANGUAGE_WEIGHTS``, languages judged from the text.
+
+    Tokens are those of the vocabulary in ``TOKENIZER_DIR``.
+    """
     docs = read_table(spark, tables_dir, "documents")
-    return mix_to_weights(docs.select("doc_id", "text"), docs, LANGUAGE_WEIGHTS, "lang")
+    return mix_to_weights(docs.select("doc_id", "text"), docs, LANGUAGE_WEIGHTS, "lang",
+                          tokenizer_dir=os.environ["TOKENIZER_DIR"])

@@ -191,6 +191,16 @@ def test_mixing_meets_the_weights(spark):
     assert mixed.copies.min() >= 1
 
 
+def test_mixing_weighs_the_tokens_that_packing_counts(spark):
+    rows = [(i, "Zweckverband Straßenbahn " * 9, "de") if i % 4 == 0 else (i, "the of and " * 9, "en") for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    folder = os.environ["TOKENIZER_DIR"]
+    mixed = mixing.mix_to_weights(docs, docs, {"en": 0.5, "de": 0.5}, "lang", least=1.0, keep_text=True,
+                                  tokenizer_dir=folder).toPandas()
+    tokens = mixed.text.map(lambda t: len(packing.load_tokenizer(folder).encode(t))) * mixed.rate
+    assert tokens[mixed.lang == "de"].sum() == pytest.approx(tokens[mixed.lang == "en"].sum(), rel=0.02)
+
+
 def test_classifiers_tell_made_up_junk_and_insults_apart(spark):
     rng = random.Random(7)
     words = ["river", "stone", "cloud", "paper", "green", "quiet", "seven", "letter", "window", "garden"]
