@@ -244,6 +244,7 @@ def channel_line_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 LEDGER_SCHEMA = "batch_no BIGINT, n_rows BIGINT, first_idx BIGINT, last_idx BIGINT"
 INDEX_SCHEMA = "line_id BIGINT, value BIGINT, idx BIGINT, batch_no BIGINT"
+QUARANTINE_SCHEMA = "line_id BIGINT, arrival_ts TIMESTAMP, line STRING, batch_no BIGINT"
 
 
 def line_index_job(
@@ -257,40 +258,50 @@ def line_index_job(
 
     Bad lines are quarantined. Output is partitioned by 10-second batch, and a
     ledger records each batch's row count and index range. A rerun over the
-    same ``out_dir`` resumes after the last batch in the ledger, numbering
-    from the ledger's last index; ``until_batch`` stops after that batch (to
-    run the job in steps). Rewriting a batch replaces only its own partition.
+    same ``out_dir`` takes the lines not recorded yet, numbering from the
+    ledger's last index: a line that arrives in a batch indexed before takes
+    the next free index. ``until_batch`` stops after that batch (to run the job
+    in steps). Batches keep their numbers, so one from before the first has a
+    number below 1. Rewriting a batch replaces only its own partition.
     """
     out = _out(spark, out_dir, "line_index_job")
     origin, last = _batch_bounds(spark, tables_dir, TEN_SECONDS)
     if origin is None:
         return spark.createDataFrame([], INDEX_SCHEMA)
     ledger = read_or_empty(spark, f"{out}/ledger", LEDGER_SCHEMA)
-    done = ledger.agg(F.max("batch_no").alias("b"), F.max("last_idx").alias("i")).first()
-    done_batch = int(done["b"]) if done["b"] is not None else 0
+    done = ledger.agg(F.count(F.lit(1)).alias("n"), F.max("last_idx").alias("i")).first()
     offset = int(done["i"]) if done["i"] is not None else start
-    stop = last if until_batch is None else min(until_batch, last)
-
-    feed = number_deliveries(spark, tables_dir, "arrival_ts").withColumn(
-        "batch_no", batch_number("arrival_ts", TEN_SECONDS, origin)
-    )
-    todo = feed.where((F.col("batch_no") > done_batch) & (F.col("batch_no") <= stop))
-    write_partitions(
-        todo.where(~F.col("valid")).select("line_id", "arrival_ts", "line", "batch_no"), f"{out}/quarantine", ["batch_no"]
-    )
+    index = read_or_empty(spark, f"{out}/index", INDEX_SCHEMA)
+    quarantine = read_or_empty(spark, f"{out}/quarantine", QUARANTINE_SCHEMA).join(ledger, "batch_no", "left_semi")
+    kept = index.where(F.col("idx") <= offset)
+    feed = number_deliveries(spark, tables_dir, "arrival_ts")
+    if done["n"]:
+        recorded = kept.select("line_id", "batch_no").unionByName(quarantine.select("line_id", "batch_no"))
+        known = feed.join(recorded, "line_id").select("arrival_ts", "batch_no").first()
+        if known:
+            number = batch_number("arrival_ts", TEN_SECONDS, origin) - F.col("batch_no")
+            shift = int(spark.createDataFrame([known], "arrival_ts TIMESTAMP, batch_no BIGINT").select(number).first()[0])
+            origin, last = origin + shift, last - shift
+        feed = feed.join(recorded, "line_id", "left_anti")
+    # A run that ended before its ledger was written left rows beyond the last index; they are all written anew.
+    unfinished = index.where(F.col("idx") > offset).agg(F.max("batch_no")).first()[0]
+    stop = last if until_batch is None else min(max(until_batch, unfinished or until_batch), last)
+    todo = feed.withColumn("batch_no", batch_number("arrival_ts", TEN_SECONDS, origin)).where(F.col("batch_no") <= stop)
     valid = todo.where(F.col("valid")).select("line_id", "arrival_ts", "value", "batch_no")
-    indexed = gap_free_index(valid, ["arrival_ts", "line_id"], start=offset)
-    write_partitions(
-        indexed.select("line_id", "value", "idx", "batch_no"), f"{out}/index", ["batch_no"]
-    )
-    written = read_partitions(spark, f"{out}/index", INDEX_SCHEMA).where(
-        (F.col("batch_no") > done_batch) & (F.col("batch_no") <= stop)
-    )
+    bad = todo.where(~F.col("valid")).select("line_id", "arrival_ts", "line", "batch_no")
+    batches = todo.select("batch_no").distinct()
+    indexed = gap_free_index(valid, ["arrival_ts", "line_id"], start=offset).select("line_id", "value", "idx", "batch_no")
+    if done["n"]:  # partitions are replaced whole, so they get their earlier rows again
+        batches = batches.checkpoint()
+        indexed = indexed.unionByName(kept.join(batches, "batch_no", "left_semi").select(indexed.columns))
+        bad = bad.unionByName(quarantine.join(batches, "batch_no", "left_semi").select(bad.columns)).checkpoint()
+    write_partitions(bad, f"{out}/quarantine", ["batch_no"])
+    write_partitions(indexed, f"{out}/index", ["batch_no"])
     # The ledger is written last: a batch counts as done only once its rows are in place. Batches of bad lines count too.
-    indexes = written.groupBy("batch_no").agg(
+    indexes = read_partitions(spark, f"{out}/index", INDEX_SCHEMA).groupBy("batch_no").agg(
         F.count(F.lit(1)).alias("n_rows"), F.min("idx").alias("first_idx"), F.max("idx").alias("last_idx")
     )
-    entries = todo.select("batch_no").distinct().join(indexes, "batch_no", "left").fillna(0, ["n_rows"])
+    entries = batches.join(indexes, "batch_no", "left").fillna(0, ["n_rows"])
     write_partitions(entries, f"{out}/ledger", ["batch_no"])
     return read_partitions(spark, f"{out}/index", INDEX_SCHEMA)
 

@@ -41,6 +41,19 @@ def test_line_index_resumes_from_its_ledger(spark, workdir):
     assert sorted((r["line_id"], r["idx"]) for r in again.collect()) == [(a, b) for a, b, _ in got]
 
 
+def test_line_index_takes_lines_that_arrive_in_finished_batches(spark, workdir):
+    feed = number_rows([(10, "1"), (12, "x"), (21, "2"), (23, "3"), (24, "y"), (35, "4"), (3, "5")])
+    for rows in (feed[:3], feed[:6], feed, feed):
+        write_tables(spark, workdir, number_lines=rows)
+        index = number_feed.line_index_job(spark, workdir, out_dir=f"{workdir}/index")
+    assert sorted((r["line_id"], r["idx"], r["batch_no"]) for r in index.collect()) == [
+        (1, 1, 1), (3, 2, 2), (4, 3, 2), (6, 4, 3), (7, 5, 0)]
+    bad = spark.read.parquet(f"{workdir}/index/quarantine").collect()
+    assert sorted((r["line_id"], r["batch_no"]) for r in bad) == [(2, 1), (5, 2)]
+    ledger = spark.read.parquet(f"{workdir}/index/ledger").collect()
+    assert sorted((r["batch_no"], r["n_rows"], r["last_idx"]) for r in ledger) == [(0, 1, 5), (1, 1, 1), (2, 2, 3), (3, 1, 4)]
+
+
 def test_line_index_quarantines_a_bad_last_batch_once(spark, workdir):
     write_tables(spark, workdir, number_lines=number_rows([(0, "1"), (12, "x"), (25, "y")]))
     for _ in range(3):
