@@ -18,6 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -138,13 +139,14 @@ def count_phrases(docs: DataFrame, lang_col: str = "lang", text_col: str = "text
     since, found = np.full(BUCKETS, NEVER, np.uint8), None
     step = last_began = 0
     while step < last_began + shards:
-        known = spark.sparkContext.broadcast(since)
+        packed = zstandard.compress(since.tobytes(), 1)
 
-        def count(batches: Iterator[pa.RecordBatch], step: int = step, known=known) -> Iterator[pa.RecordBatch]:
+        def count(batches: Iterator[pa.RecordBatch], step: int = step, packed: bytes = packed) -> Iterator[pa.RecordBatch]:
+            known = np.frombuffer(zstandard.decompress(packed), np.uint8)
             for batch in batches:
                 for texts in slices(batch.column("text"), SLICE_BYTES):
                     languages = batch.column("lang").slice(texts.first_row, len(texts))
-                    yield from _count_slice(texts, languages, step, shards, known.value)
+                    yield from _count_slice(texts, languages, step, shards, known)
 
         counted = dealt.where(F.col("shard") == step % shards).select("lang", "text").mapInArrow(
             count, "lang string, phrase string, since int, n long")
