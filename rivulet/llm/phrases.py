@@ -36,7 +36,7 @@ NO_LANGUAGE = "und"
 #: A phrase inside a longer one with at least this share of its occurrences is dropped.
 CONTAINED_PERCENT = 80
 PHRASES_PER_LANGUAGE = 2000
-SLICE_BYTES = 1 << 22
+SLICE_BYTES = 1 << 21
 
 #: Small letters; a line feed for all that ends a piece of text; a space for what else parts words.
 PLAIN_BYTES = np.arange(256, dtype=np.uint8)
