@@ -28,11 +28,11 @@ from rivulet.functions.batches import (
 from rivulet.functions.parsing import number_line
 from rivulet.operators.indexing import gap_free_index
 from rivulet.operators.intervals import number_spine, running_sum, silent_runs
+from rivulet.operators.positions import admitted_positions, held_positions, locate, rows_at
 from rivulet.operators.reservoir import (
     NOFILL,
     RECENCY,
     UNIFORM,
-    admitted_rows,
     check_settings,
     merge_reservoirs,
     printed_samples,
@@ -45,6 +45,8 @@ from rivulet.sources.tables import read_or_empty, read_partitions, write_partiti
 from rivulet.workspace import scratch_dir
 
 TEN_SECONDS = 10 * MICROS_PER_SECOND
+# Rows are counted in intervals this short to find the ones at given positions.
+POSITION_INTERVAL = MICROS_PER_SECOND // 10
 
 
 def utc_micros(text: str) -> int:
@@ -102,23 +104,47 @@ def number_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- reservoirs
 
 
+def numbers_at(rows: DataFrame, counts: DataFrame, k: int, seed: int, mode: str, *, final: bool = True) -> DataFrame:
+    """The numbers that a k-slot reservoir holds at the end, or (``final=False``) all that it ever admits.
+
+    ``rows`` are valid numbers, copies included, with ``line_id``, ``arrival_ts`` and a payload; ``counts`` has their
+    distinct lines by :data:`POSITION_INTERVAL` (``interval``, ``n_rows``). Adds ``idx`` and ``slot``.
+    """
+    check_settings(k, mode)
+    spark = rows.sparkSession
+    total = counts.agg(F.sum("n_rows").alias("n")).first()["n"] or 0
+    positions = (held_positions if final else admitted_positions)(spark, total, k, seed, mode)
+    found = rows_at(rows, interval_index("arrival_ts", POSITION_INTERVAL), ["arrival_ts", "line_id"],
+                    locate(positions, counts, total))
+    return found.drop("interval")
+
+
+def _sampled_numbers(
+    spark: SparkSession, tables_dir: str, k: int, seed: int, mode: str, *columns: str, final: bool = True
+) -> DataFrame:
+    """:func:`numbers_at` over the number feed. The feed is counted by its ids; lines are read where a sampled one lies."""
+    valid, value = number_line("line")
+    feed = read_table(spark, tables_dir, NUMBER_LINES)
+    ids = feed.where(valid).select("line_id", interval_index("arrival_ts", POSITION_INTERVAL).alias("interval")).distinct()
+    counts = ids.groupBy("interval").agg(F.count(F.lit(1)).alias("n_rows")).checkpoint()
+    rows = feed.where(valid).select("line_id", "arrival_ts", *columns, value.alias("value"))
+    return numbers_at(rows, counts, k, seed, mode, final=final)
+
+
 def reservoir_uniform(spark: SparkSession, tables_dir: str, k: int = 10, seed: int = 42) -> DataFrame:
     """Uniform fixed-size sample of the valid numbers, carrying each line's channel and arrival time."""
-    rows = indexed_numbers(spark, tables_dir, "channel")
-    sample = reservoir_sample(rows, k, seed, UNIFORM, payload=["value", "channel", "arrival_ts"])
+    sample = _sampled_numbers(spark, tables_dir, k, seed, UNIFORM, "channel")
     return sample.select("slot", "idx", "value", "line_id", "channel", "arrival_ts")
 
 
 def reservoir_nofill(spark: SparkSession, tables_dir: str, k: int = 5000, seed: int = 42) -> DataFrame:
     """The sampler without a fill phase: every admitted row goes to a drawn slot."""
-    rows = indexed_numbers(spark, tables_dir)
-    return reservoir_sample(rows, k, seed, NOFILL, payload=["value"]).select("slot", "idx", "value", "line_id")
+    return _sampled_numbers(spark, tables_dir, k, seed, NOFILL).select("slot", "idx", "value", "line_id")
 
 
 def reservoir_recency(spark: SparkSession, tables_dir: str, k: int = 10, seed: int = 42) -> DataFrame:
     """The sampler with the reversed admission test, which favours recent rows."""
-    rows = indexed_numbers(spark, tables_dir)
-    return reservoir_sample(rows, k, seed, RECENCY, payload=["value"]).select("slot", "idx", "value", "line_id")
+    return _sampled_numbers(spark, tables_dir, k, seed, RECENCY).select("slot", "idx", "value", "line_id")
 
 
 def reservoir_trace(
@@ -144,11 +170,10 @@ def _admitted_with_batches(
     spark: SparkSession, tables_dir: str, k: int, seed: int, mode: str, interval_us: int
 ) -> tuple[DataFrame, DataFrame, int | None]:
     origin, last = _batch_bounds(spark, tables_dir, interval_us)
-    rows = indexed_numbers(spark, tables_dir)
     if origin is None:
         origin, last = 0, 0
-    rows = rows.withColumn("batch_no", batch_number("arrival_ts", interval_us, origin))
-    admitted = admitted_rows(rows, k, seed, mode)
+    admitted = _sampled_numbers(spark, tables_dir, k, seed, mode, final=False)
+    admitted = admitted.withColumn("batch_no", batch_number("arrival_ts", interval_us, origin))
     spine = number_spine(spark, 1, last)
     return admitted, spine, origin
 
