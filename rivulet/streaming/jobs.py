@@ -27,16 +27,18 @@ from rivulet.functions.batches import (
 from rivulet.functions.parsing import STATUS_OK, indexed_line, number_line
 from rivulet.operators.indexing import gap_free_index
 from rivulet.operators.intervals import number_spine, running_sum
+from rivulet.operators.positions import held_positions, locate, rows_at
 from rivulet.operators.reservoir import UNIFORM, admitted_rows, check_settings, hold_slots, snapshots
 from rivulet.operators.words import top_words, word_counts
 from rivulet.sources.feeds import INDEXED_LINES, NUMBER_LINES, SCHEMAS, WORD_LINES
 from rivulet.sources.tables import read_or_empty
 from rivulet.streaming.ledger import (
-    commit_epoch, committed, committed_only, guard_settings, is_committed, new_lines, record_lines, stored_settings,
-    write_epoch,
+    commit_epoch, committed, committed_only, guard_settings, is_committed, last_epoch, new_lines, read_state,
+    record_lines, stored_settings, write_epoch, write_state,
 )
 
 TEN_SECONDS = 10 * MICROS_PER_SECOND
+POSITION_INTERVAL = MICROS_PER_SECOND // 10
 EPOCH_LEDGER = "n_rows BIGINT"
 BATCH_LEDGER = "interval BIGINT, n_rows BIGINT"
 
@@ -52,6 +54,17 @@ def feed_stream(spark: SparkSession, source_dir: str, table: str, max_files_per_
     return reader.parquet(source_dir)
 
 
+def text_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A folder of plain text files read as a stream with one column, ``line``.
+
+    A line ends at a line feed, a carriage return, or both. Nothing else is changed or left out.
+    """
+    reader = spark.readStream
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.text(source_dir).withColumnRenamed("value", "line")
+
+
 def _run(
     stream: DataFrame,
     root: str,
@@ -127,6 +140,21 @@ def read_landed(spark: SparkSession, roots: list[str]) -> DataFrame:
     return _read_all(spark, roots, "landed", "source STRING, line_id BIGINT, arrival_ts TIMESTAMP, line STRING")
 
 
+def text_landing_stream(spark: SparkSession, source_dir: str, root: str, **options) -> StreamingQuery:
+    """Land every line of a folder of text files. Lines have no ids here, so equal ones all count."""
+
+    def handle(lines: DataFrame, epoch: int) -> None:
+        write_epoch(lines, f"{root}/landed", epoch)
+        commit_epoch(spark, f"{root}/ledger", epoch, n_rows=lines.count())
+
+    return _run(text_stream(spark, source_dir, **options), root, handle, every_delivery=True)
+
+
+def read_text_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The distinct lines that :func:`text_landing_stream` landed, and how often each came (``n``)."""
+    return _read_all(spark, [root], "landed", "line STRING").groupBy("line").agg(F.count(F.lit(1)).alias("n"))
+
+
 def batch_export_stream(spark: SparkSession, source_dir: str, root: str, **options) -> StreamingQuery:
     """Land the number feed into one folder per hourly arrival interval, safely across retries.
 
@@ -299,10 +327,14 @@ def interval_report_stream(spark: SparkSession, source_dir: str, root: str, **op
     return _run(feed_stream(spark, source_dir, NUMBER_LINES, **options), root, handle)
 
 
-def read_interval_report(spark: SparkSession, root: str) -> DataFrame:
-    """The interval report from committed epochs: every batch from the first to the last seen, with running counts."""
+def read_interval_report(spark: SparkSession, root: str, as_of: int | None = None) -> DataFrame:
+    """The interval report from committed epochs: every batch from the first to the last seen, with running counts.
+
+    With ``as_of``, the report as it stood after that epoch.
+    """
     counts = ["n_valid", "n_bad", "batch_sum"]
-    ledger = committed(spark, f"{root}/ledger", "interval BIGINT, n_valid BIGINT, n_bad BIGINT, batch_sum BIGINT")
+    before = None if as_of is None else as_of + 1
+    ledger = committed(spark, f"{root}/ledger", "interval BIGINT, n_valid BIGINT, n_bad BIGINT, batch_sum BIGINT", before)
     seen = ledger.agg(F.min("interval").alias("first"), F.max("interval").alias("last")).first()
     first, last = (0, -1) if seen["first"] is None else (seen["first"], seen["last"])
     per_batch = ledger.groupBy((F.col("interval") - F.lit(first) + F.lit(1)).alias("batch_no")).agg(
@@ -318,9 +350,25 @@ def read_interval_report(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def read_report_correction(spark: SparkSession, root: str, published: int) -> DataFrame:
+    """The current interval report beside the one published after epoch ``published``, batch by batch.
+
+    A batch that the published report didn't reach has a sum of 0 there, and the count of all batches before it.
+    """
+    then = read_interval_report(spark, root, as_of=published).select(
+        "batch_start", F.col("batch_sum").alias("published_sum"), F.col("n_valid").alias("published_n"))
+    both = read_interval_report(spark, root).join(then, "batch_start", "left").fillna(0, ["published_sum", "published_n"])
+    counted = running_sum(both, "batch_no", "published_n", "published_count")
+    changed = (F.col("batch_sum") != F.col("published_sum")) | (F.col("element_count") != F.col("published_count"))
+    return counted.select("batch_no", "batch_start", "published_sum", "published_count", "batch_sum", "element_count",
+                          changed.alias("changed"))
+
+
 INDEX_LEDGER = f"{BATCH_LEDGER}, n_total BIGINT"
 INDEX_ROWS = "line_id BIGINT, value BIGINT, idx BIGINT, interval BIGINT"
 SLOT_ROWS = "slot BIGINT, idx BIGINT, line_id BIGINT, value BIGINT"
+CONNECTION_SLOTS = f"conn_id BIGINT, {SLOT_ROWS}"
+NUMBERS = "line_id BIGINT, arrival_ts TIMESTAMP, value BIGINT"
 
 
 def _rows_before(spark: SparkSession, root: str, epoch: int) -> int:
@@ -410,6 +458,86 @@ def read_snapshots(spark: SparkSession, root: str) -> DataFrame:
     return held.select("batch_no", "slot", "idx", "value", "line_id")
 
 
+CHANNEL_COUNTS = "channel STRING, n BIGINT"
+
+
+def channel_index_stream(spark: SparkSession, source_dir: str, root: str, **options) -> StreamingQuery:
+    """A gap-free running index of the valid numbers of each channel, in arrival order.
+
+    Each micro-batch numbers its own lines, from the last index that its channels had before (one row a channel is all
+    that is carried on). A written index never changes: a line that comes after later ones of its channel takes the
+    channel's next free index. A channel that holds most lines is numbered by many tasks.
+    """
+
+    def handle(lines: DataFrame, epoch: int) -> None:
+        checked = _checked_lines(lines, NUMBER_LINES)
+        _write_quarantine(checked, NUMBER_LINES, root, epoch)
+        good = checked.where(F.col("status") == STATUS_OK).select("line_id", "channel", "arrival_ts", "value")
+        before = read_state(spark, f"{root}/counts", CHANNEL_COUNTS, epoch - 1)
+        known = before.select(F.col("channel").alias("_channel"), F.col("n").alias("_before"))
+        indexed = gap_free_index(good, ["arrival_ts", "line_id"], within=["channel"]).join(
+            known, F.col("channel").eqNullSafe(F.col("_channel")), "left")
+        idx = F.col("idx") + F.coalesce("_before", F.lit(0))
+        write_epoch(indexed.select("channel", "line_id", "value", idx.alias("idx")), f"{root}/index", epoch)
+        added = good.groupBy("channel").agg(F.count(F.lit(1)).alias("n"))
+        write_state(before.unionByName(added).groupBy("channel").agg(F.sum("n").alias("n")), f"{root}/counts", epoch)
+        commit_epoch(spark, f"{root}/ledger", epoch, n_rows=lines.count())
+
+    return _run(feed_stream(spark, source_dir, NUMBER_LINES, **options), root, handle)
+
+
+def read_channel_index(spark: SparkSession, root: str) -> DataFrame:
+    """The committed index of :func:`channel_index_stream`: ``channel, line_id, value, idx``."""
+    return _read_all(spark, [root], "index", "channel STRING, line_id BIGINT, value BIGINT, idx BIGINT")
+
+
+INTERVAL_COUNTS = "interval BIGINT, n_rows BIGINT"
+
+
+def sample_stream(
+    spark: SparkSession, source_dir: str, root: str, *, k: int = 10, seed: int = 42, mode: str = UNIFORM, **options
+) -> StreamingQuery:
+    """The k-slot reservoir of the whole number feed in arrival order, whatever order its lines come in.
+
+    A late line moves all later ones by one position, so the rows that were sampled before can't just be kept. Each
+    micro-batch lands its valid numbers by arrival hour and adds them to the counts of short arrival intervals. The
+    positions of the sample follow from the total, and the counts say where to read them: in at most k hours. The whole
+    sample is written after every micro-batch. The checkpoint refuses other settings.
+    """
+    check_settings(k, mode)
+    guard_settings(spark, root, {"k": k, "seed": seed, "mode": mode})
+    interval = interval_index("arrival_ts", POSITION_INTERVAL)
+    hour = interval_index("arrival_ts", MICROS_PER_HOUR)
+    hour_of = F.floor(F.col("interval") * POSITION_INTERVAL / MICROS_PER_HOUR)
+
+    def handle(lines: DataFrame, epoch: int) -> None:
+        checked = _checked_lines(lines, NUMBER_LINES)
+        _write_quarantine(checked, NUMBER_LINES, root, epoch)
+        good = checked.where(F.col("status") == STATUS_OK).select("line_id", "arrival_ts", "value", hour.alias("hour"))
+        write_epoch(good, f"{root}/numbers", epoch, ("hour",))
+        added = good.groupBy(interval.alias("interval")).agg(F.count(F.lit(1)).alias("n_rows"))
+        counts = read_state(spark, f"{root}/counts", INTERVAL_COUNTS, epoch - 1).unionByName(added)
+        write_state(counts.groupBy("interval").agg(F.sum("n_rows").alias("n_rows")), f"{root}/counts", epoch)
+
+        counts = read_state(spark, f"{root}/counts", INTERVAL_COUNTS, epoch)
+        total = counts.agg(F.sum("n_rows").alias("n")).first()["n"] or 0
+        located = locate(held_positions(spark, total, k, seed, mode), counts, total).checkpoint()
+        hours = [r["hour"] for r in located.select(hour_of.alias("hour")).distinct().collect()]  # at most k
+        landed = read_or_empty(spark, f"{root}/numbers", f"{NUMBERS}, hour BIGINT, epoch BIGINT")
+        landed = landed.where(F.col("hour").isin(hours) & (F.col("epoch") <= epoch)).drop("hour", "epoch")
+        sample = rows_at(landed, interval, ["arrival_ts", "line_id"], located)
+        write_state(sample.select("slot", "idx", "value", "line_id"), f"{root}/sample", epoch)
+        commit_epoch(spark, f"{root}/ledger", epoch, n_rows=lines.count())
+
+    return _run(feed_stream(spark, source_dir, NUMBER_LINES, **options), root, handle)
+
+
+def read_feed_sample(spark: SparkSession, root: str) -> DataFrame:
+    """The sample that the last committed micro-batch of :func:`sample_stream` wrote: ``slot, idx, value, line_id``."""
+    sample = read_state(spark, f"{root}/sample", SLOT_ROWS, last_epoch(spark, f"{root}/ledger"))
+    return sample.select("slot", "idx", "value", "line_id")
+
+
 # ---------------------------------------------------------------- generator feed
 
 
@@ -419,8 +547,8 @@ def connection_reservoir_stream(
     """Per-connection reservoirs over a generator-feed stream, with bad and rejected lines quarantined.
 
     The index is carried by each line, so admission needs no ordering. Each
-    micro-batch writes only the slots it fills, at most k rows per connection
-    that it touches; a slot's holder is the highest index among them.
+    micro-batch merges its admitted lines into the samples that the one before
+    left, and writes all samples: at most k rows per connection are carried on.
     """
     check_settings(k, mode)
     guard_settings(spark, root, {"k": k, "seed": seed, "mode": mode})
@@ -429,7 +557,9 @@ def connection_reservoir_stream(
         checked = _checked_lines(lines, INDEXED_LINES)
         _write_quarantine(checked, INDEXED_LINES, root, epoch)
         admitted = admitted_rows(checked.where(F.col("status") == STATUS_OK), k, seed, mode)
-        write_epoch(hold_slots(admitted, ["conn_id", "slot"], payload=["value"]), f"{root}/samples", epoch)
+        before = read_state(spark, f"{root}/samples", CONNECTION_SLOTS, epoch - 1)
+        held = before.unionByName(admitted.select(before.columns))
+        write_state(hold_slots(held, ["conn_id", "slot"], payload=["value"]), f"{root}/samples", epoch)
         commit_epoch(spark, f"{root}/ledger", epoch, n_rows=lines.count())
 
     return _run(feed_stream(spark, source_dir, INDEXED_LINES, **options), root, handle)
@@ -437,8 +567,7 @@ def connection_reservoir_stream(
 
 def read_connection_samples(spark: SparkSession, root: str) -> DataFrame:
     """The per-connection sample after the last committed micro-batch."""
-    rows = _read_all(spark, [root], "samples", f"conn_id BIGINT, {SLOT_ROWS}")
-    held = hold_slots(rows, ["conn_id", "slot"], payload=["value"])
+    held = read_state(spark, f"{root}/samples", CONNECTION_SLOTS, last_epoch(spark, f"{root}/ledger"))
     return held.select("conn_id", "slot", "idx", "value", "line_id")
 
 

@@ -28,6 +28,8 @@ from rivulet.sources.tables import overwrite_partitions, read_or_empty
 
 # Folder of the lines without an arrival time.
 NO_ARRIVAL_HOUR = -1
+# The states after so many last micro-batches are kept, so that a reader can finish while the job goes on.
+KEPT_STATES = 4
 
 
 class SettingsMismatch(ValueError):
@@ -126,3 +128,21 @@ def committed_only(spark: SparkSession, path: str, schema: str, ledger: DataFram
     """
     data = read_or_empty(spark, path, f"{schema}, epoch BIGINT")
     return data.join(ledger.select("epoch").distinct(), "epoch", "left_semi")
+
+
+def write_state(state: DataFrame, path: str, epoch: int) -> None:
+    """Write what a job knows after ``epoch``, whole. It takes the place of the state of ``KEPT_STATES`` epochs ago."""
+    turn = F.lit(epoch % KEPT_STATES)
+    overwrite_partitions(state.withColumn("epoch", F.lit(epoch).cast("bigint")).withColumn("turn", turn), path, ["turn"])
+
+
+def read_state(spark: SparkSession, path: str, schema: str, epoch: int | None) -> DataFrame:
+    """The state that :func:`write_state` left after ``epoch``; an empty one for None or before the first epoch."""
+    turn = 0 if epoch is None else epoch % KEPT_STATES
+    rows = read_or_empty(spark, f"{path}/turn={turn}", f"{schema}, epoch BIGINT")
+    return rows.where(F.col("epoch") == F.lit(epoch).cast("bigint")).drop("epoch")
+
+
+def last_epoch(spark: SparkSession, ledger: str) -> int | None:
+    """The latest committed epoch."""
+    return committed(spark, ledger, "n_rows BIGINT").agg(F.max("epoch").alias("e")).first()["e"]
