@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rivulet.functions.batches import MICROS_PER_MINUTE, MICROS_PER_SECOND, batch_number, interval_index, interval_start
-from rivulet.functions.parsing import STATUS_OK, indexed_line
+from rivulet.functions.parsing import STATUS_BAD, STATUS_OK, STATUS_REJECTED, indexed_line
 from rivulet.operators.indexing import gap_free_index
 from rivulet.operators.intervals import group_spine
 from rivulet.operators.reservoir import (
@@ -31,6 +31,8 @@ from rivulet.sources.tables import read_or_empty, read_partitions, write_partiti
 from rivulet.workspace import scratch_dir
 
 TEN_SECONDS = 10 * MICROS_PER_SECOND
+# Indexes of a connection that are searched for gaps together.
+INDEX_BLOCK = 1 << 16
 SAMPLE_SCHEMA = "conn_id BIGINT, slot BIGINT, idx BIGINT, value BIGINT, line_id BIGINT"
 
 
@@ -172,41 +174,74 @@ def connection_sample_printout(
 
 
 def connection_index_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per connection: bad lines, index range, distinct, missing and repeated indexes, and a gap-free flag."""
+    """Per connection: bad, rejected and well-formed lines; over the well-formed ones, index range, gaps and repeats.
+
+    ``zero_start`` says whether a rejected line carries index 0; ``gap_free`` whether the index runs from 1 without
+    gaps, repeats or rejected lines.
+    """
     rows = parsed_lines(spark, tables_dir, "source_host")
-    parsed = F.col("idx").isNotNull()
-    # Distinct indexes per connection are counted from a (conn_id, idx) pre-aggregate, so a
+    # Distinct indexes per connection are counted from a (conn_id, status, idx) pre-aggregate, so a
     # long connection is spread over many tasks instead of one.
-    per_idx = rows.groupBy("conn_id", "idx").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count(F.when(~parsed, F.lit(1))).alias("n_bad"),
-        F.max("source_host").alias("source_host"),
+    per_idx = rows.groupBy("conn_id", "status", "idx").agg(
+        F.count(F.lit(1)).alias("n"), F.max("source_host").alias("source_host")
     )
+    ok = F.col("status") == STATUS_OK
+    lines = lambda status: F.coalesce(F.sum(F.when(F.col("status") == status, F.col("n"))), F.lit(0)).cast("bigint")
     audit = per_idx.groupBy("conn_id").agg(
         F.max("source_host").alias("source_host"),
-        F.sum("n_bad").cast("bigint").alias("n_bad"),
-        F.sum(F.when(F.col("idx").isNotNull(), F.col("n")).otherwise(F.lit(0))).cast("bigint").alias("n_parsed"),
-        F.min("idx").alias("min_idx"),
-        F.max("idx").alias("max_idx"),
-        F.count("idx").cast("bigint").alias("n_distinct_idx"),
+        lines(STATUS_BAD).alias("n_bad"),
+        lines(STATUS_REJECTED).alias("n_rejected"),
+        lines(STATUS_OK).alias("n_parsed"),
+        F.min(F.when(ok, F.col("idx"))).alias("min_idx"),
+        F.max(F.when(ok, F.col("idx"))).alias("max_idx"),
+        F.count(F.when(ok, F.col("idx"))).alias("n_distinct_idx"),
+        F.coalesce(F.max(~ok & (F.col("idx") == 0)), F.lit(False)).alias("zero_start"),
     )
-    wide = [F.col(c).cast("decimal(20,0)") for c in ("max_idx", "min_idx", "n_distinct_idx")]  # the range may pass 64 bits
-    missing = (wide[0] - wide[1] + 1 - wide[2]).cast("bigint")
+    missing = F.col("max_idx") - F.col("min_idx") + 1 - F.col("n_distinct_idx")
     repeated = F.col("n_parsed") - F.col("n_distinct_idx")
+    gap_free = (F.col("min_idx") == 1) & (missing == 0) & (repeated == 0) & (F.col("n_rejected") == 0)
     return audit.select(
         "conn_id",
         "source_host",
         "n_bad",
+        "n_rejected",
         "n_parsed",
         "min_idx",
         "max_idx",
         "n_distinct_idx",
         missing.alias("n_missing"),
         repeated.alias("n_repeated_idx"),
-        F.coalesce((F.col("min_idx") == 1) & (missing == 0) & (repeated == 0), F.lit(False)).alias("gap_free"),
+        "zero_start",
+        F.coalesce(gap_free, F.lit(False)).alias("gap_free"),
     )
 
 
+def missing_runs(received: DataFrame, block: int = INDEX_BLOCK) -> DataFrame:
+    """Runs of indexes from 1 to each connection's highest one that no row of ``received`` (``conn_id, idx``) carries.
+
+    Each index looks back to the one before it. That is found among ``block`` neighbouring indexes, or, for the first
+    of them, from a table with one row for each such block; so one huge connection is the work of many tasks.
+    """
+    rows = received.select("conn_id", "idx").distinct().withColumn("block", F.floor(F.col("idx") / F.lit(block)))
+    inside = Window.partitionBy("conn_id", "block").orderBy("idx")
+    before = Window.partitionBy("conn_id").orderBy("block")
+    blocks = rows.groupBy("conn_id", "block").agg(F.max("idx").alias("last"))
+    blocks = blocks.select("conn_id", "block", F.coalesce(F.lag("last").over(before), F.lit(0)).alias("earlier"))
+    looked = rows.withColumn("previous", F.lag("idx").over(inside)).join(blocks, ["conn_id", "block"])
+    previous = F.coalesce("previous", "earlier")
+    return looked.where(F.col("idx") > previous + 1).select(
+        "conn_id", (previous + 1).alias("first_idx"), (F.col("idx") - 1).alias("last_idx"),
+        (F.col("idx") - 1 - previous).alias("n_missing"))
+
+
+def resend_request_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The index ranges that each generator connection must send again: lines that were lost or arrived damaged."""
+    rows = parsed_lines(spark, tables_dir, "source_host")
+    runs = missing_runs(rows.where(F.col("status") == STATUS_OK))
+    hosts = rows.groupBy("conn_id").agg(F.min("source_host").alias("source_host"))
+    return runs.join(hosts, "conn_id").select("conn_id", "source_host", "first_idx", "last_idx", "n_missing")
+
+
 def out_of_order_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per connection: well-formed lines, lines that arrived after a higher index, and the largest lag.
 

@@ -1,26 +1,27 @@
--- connection_index_audit: reference result in DuckDB SQL over the raw tables.
-WITH d AS (SELECT DISTINCT line_id, conn_id, source_host, arrival_ts, line FROM indexed_lines),
-f AS (SELECT *, string_split(line, ' ') AS parts FROM d),
+WITH l AS (SELECT DISTINCT line_id, conn_id, source_host, string_split(line, ' ') AS parts FROM indexed_lines),
 p AS (
-  SELECT *,
-    CASE WHEN len(parts) >= 2 AND regexp_full_match(parts[1], '[+-]?[0-9]+') THEN TRY_CAST(parts[1] AS BIGINT) END AS pv,
-    CASE WHEN len(parts) >= 2 AND regexp_full_match(parts[2], '[+-]?[0-9]+') THEN TRY_CAST(parts[2] AS BIGINT) END AS pi
-  FROM f
+  SELECT line_id, conn_id, source_host,
+    CASE WHEN len(parts) >= 2 AND regexp_full_match(parts[1], '[+-]?[0-9]+') THEN TRY_CAST(parts[1] AS BIGINT) END AS value,
+    CASE WHEN len(parts) >= 2 AND regexp_full_match(parts[2], '[+-]?[0-9]+') THEN TRY_CAST(parts[2] AS BIGINT) END AS idx
+  FROM l
 ),
 s AS (
-  SELECT line_id, conn_id, source_host, arrival_ts, line,
-    CASE WHEN pv IS NULL OR pi IS NULL THEN 'bad' WHEN pi < 1 THEN 'rejected' ELSE 'ok' END AS status,
-    CASE WHEN pv IS NOT NULL AND pi IS NOT NULL THEN pv END AS value,
-    CASE WHEN pv IS NOT NULL AND pi IS NOT NULL THEN pi END AS idx
-  FROM p
+  SELECT *, CASE WHEN value IS NULL OR idx IS NULL THEN 'bad' WHEN idx < 1 THEN 'rejected' ELSE 'ok' END AS status FROM p
 ),
-ok AS (SELECT * FROM s WHERE status = 'ok'),
 a AS (
-  SELECT conn_id, max(source_host) AS source_host, count(*) FILTER (WHERE idx IS NULL) AS n_bad,
-    count(idx) AS n_parsed, min(idx) AS min_idx, max(idx) AS max_idx, count(DISTINCT idx) AS n_distinct_idx
-  FROM s GROUP BY 1
+  SELECT conn_id, max(source_host) AS source_host,
+    count(*) FILTER (status = 'bad') AS n_bad,
+    count(*) FILTER (status = 'rejected') AS n_rejected,
+    count(*) FILTER (status = 'ok') AS n_parsed,
+    min(idx) FILTER (status = 'ok') AS min_idx,
+    max(idx) FILTER (status = 'ok') AS max_idx,
+    count(DISTINCT idx) FILTER (status = 'ok') AS n_distinct_idx,
+    count(*) FILTER (status = 'rejected' AND idx = 0) > 0 AS zero_start
+  FROM s GROUP BY conn_id
 )
-SELECT conn_id, source_host, n_bad, n_parsed, min_idx, max_idx, n_distinct_idx,
-  max_idx - min_idx + 1 - n_distinct_idx AS n_missing, n_parsed - n_distinct_idx AS n_repeated_idx,
-  coalesce(min_idx = 1 AND max_idx - min_idx + 1 - n_distinct_idx = 0 AND n_parsed - n_distinct_idx = 0, false) AS gap_free
+SELECT conn_id, source_host, n_bad, n_rejected, n_parsed, min_idx, max_idx, n_distinct_idx,
+  max_idx - min_idx + 1 - n_distinct_idx AS n_missing,
+  n_parsed - n_distinct_idx AS n_repeated_idx,
+  zero_start,
+  coalesce(min_idx = 1 AND max_idx = n_distinct_idx AND n_parsed = n_distinct_idx AND n_rejected = 0, false) AS gap_free
 FROM a
