@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
 from rivulet.llm.components import connected_components
-from rivulet.llm.corpus import materialise, read_table
+from rivulet.llm.corpus import materialise, read_table, released
 from rivulet.llm.text_arrays import BASE, Texts, distinct, mix, shingles, slices
 
 #: Highest probability that a link just at the required similarity is overlooked.
@@ -52,28 +52,25 @@ def set_signatures(docs: DataFrame, k: int, n_orders: int, text_col: str = "text
     factors = mix(np.arange(101, 101 + n_orders, dtype=np.uint64) * BASE) | np.uint64(1)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            n = np.zeros(len(batch), np.int64)
-            keys = np.zeros(len(batch), np.uint64)
-            lowest = np.zeros((len(batch), n_orders), np.uint64)
-            sketch = np.zeros((len(batch), SKETCH_BITS // 8), np.uint8)
+        for batch in released(batches):
             for texts in slices(batch.column(text_col)):
+                size, keys = np.zeros(len(texts), np.int64), np.zeros(len(texts), np.uint64)
+                lowest = np.zeros((len(texts), n_orders), np.uint64)
+                sketch = np.zeros((len(texts), SKETCH_BITS // 8), np.uint8)
                 grams, has, first, key = _sets(texts, k)
-                if len(has) == 0:
-                    continue
-                at = has + texts.first_row
-                size = np.diff(np.append(first, len(grams)))
-                n[at], keys[at] = size, key
-                for i, factor in enumerate(factors):
-                    lowest[at, i] = np.minimum.reduceat(grams * factor, first)
-                bit = np.repeat(np.arange(len(has)), size) * SKETCH_BITS + (grams >> np.uint64(55)).astype(np.int64)
-                odd = np.bincount(bit, minlength=len(has) * SKETCH_BITS) & 1
-                sketch[at] = np.packbits(odd.astype(bool).reshape(-1, SKETCH_BITS), axis=1)
-            columns = [pa.array(n), pa.array(keys.view(np.int64)), pa.array(list(lowest.view(np.int64))),
-                       pa.array([s.tobytes() for s in sketch], pa.binary())]
-            if len(batch):
-                yield pa.RecordBatch.from_arrays([*batch.select(kept).columns, *columns],
-                                                 names=[*kept, "n", "set_key", "lowest", "sketch"])
+                if len(has):
+                    size[has], keys[has] = np.diff(np.append(first, len(grams))), key
+                    for i, factor in enumerate(factors):
+                        lowest[has, i] = np.minimum.reduceat(grams * factor, first)
+                    bit = np.repeat(np.arange(len(has)), size[has]) * SKETCH_BITS + (grams >> np.uint64(55)).astype(np.int64)
+                    odd = np.bincount(bit, minlength=len(has) * SKETCH_BITS) & 1
+                    sketch[has] = np.packbits(odd.astype(bool).reshape(-1, SKETCH_BITS), axis=1)
+                borders = pa.array(np.arange(len(texts) + 1) * n_orders, pa.int32())
+                columns = [pa.array(size), pa.array(keys.view(np.int64)),
+                           pa.ListArray.from_arrays(borders, pa.array(lowest.ravel().view(np.int64))),
+                           pa.array([s.tobytes() for s in sketch], pa.binary())]
+                own = batch.select(kept).slice(texts.first_row, len(texts))
+                yield pa.RecordBatch.from_arrays([*own.columns, *columns], names=[*kept, "n", "set_key", "lowest", "sketch"])
 
     schema = StructType([docs.schema[c] for c in kept] + [
         StructField("n", LongType()), StructField("set_key", LongType()), StructField("lowest", ArrayType(LongType())),
@@ -241,18 +238,18 @@ def _picked_sets(docs: DataFrame, k: int, text_col: str) -> DataFrame:
     """``set_key``, ``component`` and ``grams`` of the picked documents; a row whose set isn't the wanted one is left out."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in released(batches):
             wanted = batch.column("set_key").to_numpy().view(np.uint64)
-            rows, found = [], []
             for texts in slices(batch.column(text_col)):
+                rows, found = [], []
                 grams, has, first, key = _sets(texts, k)
                 for row, s, e, own in zip(has + texts.first_row, first, np.append(first[1:], len(grams)), key):
                     if own == wanted[row]:
                         rows.append(row)
                         found.append(grams[s:e].tobytes())
-            picked = batch.select(["set_key", "component"]).take(pa.array(rows, pa.int64()))
-            yield pa.RecordBatch.from_arrays([*picked.columns, pa.array(found, pa.binary())],
-                                             names=["set_key", "component", "grams"])
+                picked = batch.select(["set_key", "component"]).take(pa.array(rows, pa.int64()))
+                yield pa.RecordBatch.from_arrays([*picked.columns, pa.array(found, pa.binary())],
+                                                 names=["set_key", "component", "grams"])
 
     return docs.select("set_key", "component", text_col).mapInArrow(read, "set_key long, component long, grams binary")
 

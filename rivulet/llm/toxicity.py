@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from rivulet.llm.corpus import read_table
+from rivulet.llm.corpus import read_table, released
 from rivulet.llm.text_arrays import BASE, Texts, distinct, shingles, slices, span_hash
 
 #: Bytes of a word's beginning that are features of their own, so that inflected and compound forms count too.
@@ -179,9 +179,13 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", key:
     chosen = docs.select(key, text_col).join(F.broadcast(positive), key, "left")
     unlabelled = drawn(MAX_UNLABELLED, n_docs)
     chosen = chosen.select(
-        text_col, F.coalesce("confirmed", F.lit(False)).alias("confirmed"),
+        key, text_col, F.coalesce("confirmed", F.lit(False)).alias("confirmed"),
         F.explode(F.when(F.col("confirmed"), F.col("samples")).otherwise(unlabelled)).alias("sample"))
 
+    # Confirmed documents that weren't drawn are not unlabelled: they would be learned as clean.
+    toxic = known.where("is_toxic = 1").select(key, F.lit(True).alias("toxic"))
+    chosen = chosen.join(toxic, key, "left").where(F.col("confirmed") | F.col("toxic").isNull()).drop(key, "toxic")
+
     def train(frame: pa.Table) -> pa.Table:
         confirmed = frame.column("confirmed").to_numpy().astype(bool)
         parts = []
@@ -205,7 +209,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
     kept = [c for c in docs.columns if c != "toxicity" and (keep_text or c != text_col)]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in released(batches):
             scores = [model.score(texts) for texts in slices(batch.column(text_col))]
             values = pa.array(np.concatenate(scores) if scores else [], pa.float64())
             yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in kept], values], names=[*kept, "toxicity"])
