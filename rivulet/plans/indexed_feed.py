@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rivulet.functions.batches import MICROS_PER_MINUTE, MICROS_PER_SECOND, batch_number, interval_index, interval_start
+from rivulet.functions.batches import MICROS_PER_SECOND, batch_number, interval_index, interval_start
 from rivulet.functions.parsing import STATUS_BAD, STATUS_OK, STATUS_REJECTED, indexed_line
 from rivulet.operators.indexing import gap_free_index
 from rivulet.operators.intervals import group_spine
@@ -25,6 +25,7 @@ from rivulet.operators.reservoir import (
     snapshots,
     with_decisions,
 )
+from rivulet.operators.running import running
 from rivulet.plans.number_feed import utc_micros
 from rivulet.sources.feeds import INDEXED_LINES, read_deliveries, read_table
 from rivulet.sources.tables import read_or_empty, read_partitions, write_partitions
@@ -245,35 +246,13 @@ def resend_request_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def out_of_order_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per connection: well-formed lines, lines that arrived after a higher index, and the largest lag.
 
-    The highest earlier index is a prefix max in (arrival_ts, line_id) order.
-    It is computed in two levels so a long connection is not one task: a
-    window inside each (connection, arrival minute), plus the max of all
-    earlier minutes from a small per-minute table. Each inner window holds one
-    minute of one connection's lines; Spark's window operator spills to disk
-    when a minute does not fit in memory.
+    Each line looks at the highest index that arrived before it. A connection's lines are spread over many tasks, also
+    when they all arrive at once.
     """
-    rows = ok_lines(spark, tables_dir, "arrival_ts").withColumn(
-        "minute", interval_index("arrival_ts", MICROS_PER_MINUTE)
-    )
-    inside = (
-        Window.partitionBy("conn_id", "minute")
-        .orderBy("arrival_ts", "line_id")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    rows = rows.withColumn("prev_in_minute", F.max("idx").over(inside))
-    per_minute = rows.groupBy("conn_id", "minute").agg(F.max("idx").alias("minute_max"))
-    earlier = Window.partitionBy("conn_id").orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
-    before = per_minute.select(
-        F.col("conn_id").alias("b_conn"),
-        F.col("minute").alias("b_minute"),
-        F.max("minute_max").over(earlier).alias("prev_minutes"),
-    )
-    joined = rows.join(
-        before, (rows["conn_id"] == before["b_conn"]) & (rows["minute"] == before["b_minute"]), "inner"
-    )
-    prev = F.greatest(F.col("prev_in_minute"), F.col("prev_minutes"))
-    lag = F.when(prev > F.col("idx"), prev - F.col("idx"))
-    return joined.groupBy("conn_id").agg(
+    rows = ok_lines(spark, tables_dir, "arrival_ts")
+    rows = running(rows, ["arrival_ts", "line_id"], {"highest": ("max", "idx")}, within=["conn_id"], current=False)
+    lag = F.when(F.col("highest") > F.col("idx"), F.col("highest") - F.col("idx"))
+    return rows.groupBy("conn_id").agg(
         F.count(F.lit(1)).alias("n_ok"),
         F.count(lag).alias("n_out_of_order"),
         F.coalesce(F.max(lag), F.lit(0)).cast("bigint").alias("max_idx_lag"),

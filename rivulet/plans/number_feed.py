@@ -260,11 +260,15 @@ def hourly_sum_estimate(spark: SparkSession, tables_dir: str, m: int = 1000, see
 # ---------------------------------------------------------------- indexing
 
 
+def channel_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid deliveries with ``idx``: their gap-free position within their channel, in arrival order."""
+    rows = valid_numbers(spark, tables_dir, "channel")
+    return gap_free_index(rows, ["arrival_ts", "line_id"], within=["channel"])
+
+
 def channel_line_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gap-free position of each valid value within its channel, in arrival order."""
-    rows = valid_numbers(spark, tables_dir, "channel")
-    indexed = gap_free_index(rows, ["arrival_ts", "line_id"], within=["channel"])
-    return indexed.select("channel", "line_id", "value", "idx")
+    return channel_numbers(spark, tables_dir).select("channel", "line_id", "value", "idx")
 
 
 LEDGER_SCHEMA = "batch_no BIGINT, n_rows BIGINT, first_idx BIGINT, last_idx BIGINT"

@@ -9,6 +9,7 @@ mode, and one aggregate keeps every plan's reservoirs.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -109,18 +110,17 @@ def plan_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, [numbers, generated])
 
 
-def _planned_admissions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = plan_rows(spark, tables_dir)
-    plans = runnable_plans(spark, tables_dir)
+def held_samples(rows: DataFrame, plans: DataFrame, payload: Sequence[str] = ("value",)) -> DataFrame:
+    """The final reservoirs of all ``plans`` over :func:`plan_rows`: one row per (plan, connection, slot) held."""
     joined = with_plans(rows, plans)
     d = decision_columns(F.col("idx"), F.col("k"), F.col("seed"), F.col("mode"))
-    return joined.where(d["admitted"]).withColumn("slot", d["slot"])
+    admitted = joined.where(d["admitted"]).withColumn("slot", d["slot"])
+    return hold_slots(admitted, ["plan_id", "conn_id", "slot"], payload=payload)
 
 
 def plan_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The final reservoir of every valid plan: one row per (plan, connection, slot) held."""
-    admitted = _planned_admissions(spark, tables_dir)
-    held = hold_slots(admitted, ["plan_id", "conn_id", "slot"], payload=["value"])
+    held = held_samples(plan_rows(spark, tables_dir), runnable_plans(spark, tables_dir))
     return held.select("plan_id", "conn_id", "slot", "idx", "value", "line_id")
 
 

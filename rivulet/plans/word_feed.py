@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rivulet.functions.batches import MICROS_PER_HOUR, MICROS_PER_SECOND, batch_number, interval_index, interval_start
+from rivulet.functions.batches import (
+    MICROS_PER_HOUR, MICROS_PER_MINUTE, MICROS_PER_SECOND, batch_number, interval_index, interval_start,
+)
 from rivulet.operators.intervals import number_spine
 from rivulet.operators.words import tokens, top_words, word_counts
 from rivulet.sources.feeds import WORD_LINES, read_deliveries, read_table
@@ -123,3 +125,25 @@ def channel_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
         "channel", interval_start("arrival_ts", MICROS_PER_HOUR).alias("hour_start"), "line"
     )
     return word_counts(feed, ["channel", "hour_start"])
+
+
+def trending_words_job(spark: SparkSession, tables_dir: str, minutes: int = 10, top: int = 10) -> DataFrame:
+    """For every full minute, the words whose use rose most from the ``minutes`` before last to the last ones.
+
+    Words are counted by minute first. Each count then enters the windows it belongs to, so the work after the first
+    count grows with the distinct words of a minute, not with the lines.
+    """
+    minute = interval_index("arrival_ts", MICROS_PER_MINUTE)
+    feed = word_deliveries(spark, tables_dir, "arrival_ts")
+    last = read_table(spark, tables_dir, WORD_LINES).agg(F.max(minute).alias("last"))  # one row
+    counts = word_counts(feed.select(minute.alias("minute"), "line"), ["minute"])
+    entered = counts.withColumn("age", F.explode(F.sequence(F.lit(1), F.lit(2 * minutes))))
+    entered = entered.withColumn("end", F.col("minute") + F.col("age"))
+    recent = F.when(F.col("age") <= minutes, F.col("n")).otherwise(0)
+    used = entered.groupBy("end", "word").agg(F.sum(recent).alias("n"), F.sum(F.col("n") - recent).alias("n_before"))
+    rising = used.withColumn("gain", F.col("n") - F.col("n_before")).where("gain > 0")
+    rising = rising.join(F.broadcast(last), F.col("end") <= F.col("last") + 1)
+    order = Window.partitionBy("end").orderBy(F.desc("gain"), F.desc("n"), "word")
+    ranked = rising.withColumn("word_rank", F.row_number().over(order).cast("bigint")).where(F.col("word_rank") <= top)
+    return ranked.select(F.timestamp_micros(F.col("end") * MICROS_PER_MINUTE).alias("minute_end"), "word_rank", "word", "n",
+                         "n_before", "gain")
