@@ -2,12 +2,13 @@
 
 A classifier trained on labelled rows gives every document a posterior over the domains. Documents then get rates (how
 often each is used in expectation) such that the expected tokens of each domain match the targets. The rates solve a
-least-squares problem under a lower bound by projected gradient steps. A step needs one small vector of domain totals,
-and a rate depends only on its document's posterior and the steps so far, so nothing but those vectors moves.
+least-squares problem under a lower bound by projected gradient steps. A step needs a few sums over all documents, and
+a rate depends only on its document's posterior and one small vector, so nothing else moves.
 """
 
 from __future__ import annotations
 
+import logging
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -28,8 +29,10 @@ FEATURE_BITS = 14
 MAX_LABELLED = 40_000
 #: A text counts as this many independent words at most, which keeps the posteriors of long texts soft.
 EVIDENCE_WORDS = 8
-MAX_STEPS = 30
+#: Largest difference between a domain's share of the tokens and its target.
 TOLERANCE = 1e-3
+#: Weight of the rates' distance from one against the missed tokens: small, so that targets within reach are met.
+SOFTNESS = 1e-5
 
 #: Target share of the tokens by language.
 LANGUAGE_WEIGHTS = {"en": 0.5, "de": 0.18, "fr": 0.18, "es": 0.14}
@@ -117,45 +120,65 @@ def domain_posteriors(docs: DataFrame, model: DomainModel, text_col: str = "text
     return docs.mapInArrow(classify, StructType([docs.schema[c] for c in kept] + added))
 
 
-def _rates(posterior: np.ndarray, steps: list[np.ndarray], least: float) -> np.ndarray:
-    """The rates after ``steps``, each the gradient by domain; all start at one."""
-    rate = np.ones(len(posterior))
-    for step in steps:
-        rate = np.maximum(least, rate - posterior @ step)
-    return rate
+def fit_rates(classified: DataFrame, weights: list[float], least: float = 0.0) -> np.ndarray:
+    """The vector ``pull`` for which the rates ``max(least, 1 - posterior . pull)`` match ``weights``.
 
-
-def fit_rates(classified: DataFrame, weights: list[float], least: float = 0.0) -> list[np.ndarray]:
-    """Gradient steps after which the expected tokens of the domains match ``weights``.
-
-    The total is the smallest for which no domain has to lose tokens. The squared error is measured in the inverse
-    second moment of the posteriors, which makes a full step exact as long as no rate meets its bound.
+    These are the rates closest to one, in squares weighted by tokens, that give the domains their shares of the expected
+    tokens. The total is the smallest for which no domain has to lose tokens, or a larger one where documents of mixed
+    domain need it. Each step follows the gradient, scaled by the second moment of the documents above their bound, and
+    projects all rates on the bound again; a step that overshoots is halved. Shares that no rates can give are met as
+    far as ``SOFTNESS`` allows, and logged.
     """
-    d, steps = len(weights), []
-
-    def moments(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros((d, d + 1))
-        for frame in frames:
-            if len(frame):
-                p, t = np.array(frame["posterior"].to_list()), frame["n_tokens"].to_numpy()
-                total += np.column_stack([(p * t[:, None]).T @ p, p.T @ (t * _rates(p, steps, least))])
-        yield pd.DataFrame({f"m{i}": [x] for i, x in enumerate(total.ravel())})
-
-    names = [f"m{i}" for i in range(d * (d + 1))]
+    share = np.array(weights) / sum(weights)
+    d = len(share)
+    names = [f"m{i}" for i in range(d * (d + 1) + 1)]
     schema = ", ".join(f"{name} double" for name in names)
-    target = inverse = None
-    for _ in range(MAX_STEPS):
-        sums = classified.select("n_tokens", "posterior").mapInPandas(moments, schema).agg(
-            *[F.sum(name).alias(name) for name in names]).first()
-        total = np.array([x or 0.0 for x in sums]).reshape(d, d + 1)
-        now = total[:, d]
-        if target is None:
-            target = np.array(weights) / sum(weights) * np.max(now / np.array(weights) * sum(weights))
-            inverse = np.linalg.pinv(total[:, :d])
-        if np.abs(now - target).max() <= TOLERANCE * max(target.sum(), 1):
+
+    def measure(pull: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+        """Expected tokens by domain, second moment of the documents that can move, and height of the dual problem."""
+
+        def add(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            total = np.zeros(len(names))
+            for frame in frames:
+                if len(frame):
+                    p, t = np.array(frame["posterior"].to_list()), frame["n_tokens"].to_numpy()
+                    change = p @ pull
+                    rate = np.maximum(least, 1 - change)
+                    moment = (p * (t * (1 - change >= least))[:, None]).T @ p
+                    height = t @ ((rate - 1) ** 2 / 2 + change * rate)
+                    total += np.concatenate([p.T @ (t * rate), moment.ravel(), [height]])
+            yield pd.DataFrame([total], columns=names)
+
+        row = classified.select("n_tokens", "posterior").mapInPandas(add, schema).agg(*[F.sum(n).alias(n) for n in names])
+        total = np.array([x or 0.0 for x in row.first()])
+        return total[:d], total[d:-1].reshape(d, d), total[-1]
+
+    pull = np.zeros(d)
+    now, moment, height = measure(pull)
+    smallest, soft = np.max(now / share), SOFTNESS * now.sum()
+    if soft == 0:
+        return pull
+    # First with any total: the pull is then at right angles to the shares. Then with the smallest one, if that is larger.
+    for ways, wanted in ((np.linalg.svd(share[None])[2][1:].T, 0.0), (np.eye(d), smallest)):
+        if wanted and now.sum() >= wanted:
             break
-        steps.append(inverse @ (now - target))
-    return steps
+        height_at = lambda h, x: h - wanted * (x @ share) - soft * (x @ x) / 2
+        while True:
+            slope = ways.T @ (now - wanted * share - soft * pull)
+            if np.abs(slope).max(initial=0) <= TOLERANCE / 4 * now.sum():
+                break
+            step = ways @ np.linalg.solve(ways.T @ moment @ ways + soft * np.eye(ways.shape[1]), slope)
+            found = measure(pull + step)
+            while height_at(found[2], pull + step) <= height_at(height, pull) and np.abs(step).max() > 1e-9:
+                step /= 2
+                found = measure(pull + step)
+            if np.abs(step).max() <= 1e-9:  # as high as the arithmetic can tell
+                break
+            pull, (now, moment, height) = pull + step, found
+    missed = np.abs(now / now.sum() - share).max()
+    if missed > TOLERANCE:
+        logging.getLogger(__name__).warning("token shares miss their targets by up to %.4f", missed)
+    return pull
 
 
 def mix_to_weights(docs: DataFrame, labelled: DataFrame, weights: dict[str, float], domain_col: str,
@@ -172,11 +195,9 @@ def mix_to_weights(docs: DataFrame, labelled: DataFrame, weights: dict[str, floa
     model = fit_domains(labelled, list(weights), domain_col, text_col, key, seed)
     docs = docs.drop("rate", "copies")
     classified = materialise(domain_posteriors(docs, model, text_col, keep_text, tokenizer_dir), "posteriors")
-    steps = fit_rates(classified, list(weights.values()), least)
-    rate = F.lit(1.0)
-    for step in steps:
-        change = sum((F.col("posterior")[i] * float(x) for i, x in enumerate(step)), F.lit(0.0))
-        rate = F.greatest(F.lit(float(least)), rate - change)
+    pull = fit_rates(classified, list(weights.values()), least)
+    change = sum((F.col("posterior")[i] * float(x) for i, x in enumerate(pull)), F.lit(0.0))
+    rate = F.greatest(F.lit(float(least)), F.lit(1.0) - change)
     draw = F.pmod(F.xxhash64(F.lit(seed + 1), F.col(key)), F.lit(1 << 30)) / float(1 << 30)
     return classified.withColumn("rate", rate).withColumn("copies", F.floor(F.col("rate") + draw).cast("int"))
 

@@ -37,6 +37,7 @@ _EMAIL = re.compile(f"(?<![{_LOCAL}])[{_LOCAL}]++{_DOMAIN}")
 _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]+\.[0-9]+\.[0-9]+")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _LONG_NUMBER = re.compile(r"[0-9](?:[\x20-]?[0-9]){15}")
+_WORD = re.compile(r"[^\x20\x09-\x0D]+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
 #: Words looked at on each side of an identifier, and the characters within which they must stand.
@@ -90,8 +91,8 @@ def find_identifiers(text: str) -> list[Span]:
 def _contexts(text: str, spans: list[Span]) -> Iterator[tuple[str, str, list[str]]]:
     """Identifier, surroundings and the words in them, for each span."""
     for kind, start, end in spans:
-        before = text[max(0, start - CONTEXT_CHARS): start].split()[-CONTEXT_WORDS:]
-        after = text[end: end + CONTEXT_CHARS].split()[:CONTEXT_WORDS]
+        before = _WORD.findall(text, max(0, start - CONTEXT_CHARS), start)[-CONTEXT_WORDS:]
+        after = _WORD.findall(text, end, end + CONTEXT_CHARS)[:CONTEXT_WORDS]
         yield f"{kind}:{text[start:end]}", " ".join([*before, "_", *after]), sorted({*before, *after})
 
 
@@ -114,11 +115,11 @@ def _without_contexts(text: str) -> str:
     """``text`` without its identifiers and the words in their surroundings."""
     parts, end = [], 0
     for _, start, stop in sorted(find_identifiers(text), key=lambda s: s[1:]):
-        before = text[max(0, start - CONTEXT_CHARS): start].rsplit(None, CONTEXT_WORDS)
-        after = text[stop: stop + CONTEXT_CHARS].split(None, CONTEXT_WORDS)
         first, last = max(0, start - CONTEXT_CHARS), min(len(text), stop + CONTEXT_CHARS)
-        parts.append(text[end: first + (len(before[0]) if len(before) > CONTEXT_WORDS else 0)])
-        end = max(end, last - (len(after[-1]) if len(after) > CONTEXT_WORDS else 0))
+        before = [m.start() for m in _WORD.finditer(text, first, start)]
+        after = [m.start() for m in _WORD.finditer(text, stop, last)]
+        parts.append(text[end: before[-CONTEXT_WORDS] if len(before) > CONTEXT_WORDS else first])
+        end = max(end, after[CONTEXT_WORDS] if len(after) > CONTEXT_WORDS else last)
     return " ".join([*parts, text[end:]]) if parts else text
 
 
@@ -169,7 +170,8 @@ def _in_turns(words: DataFrame) -> Iterator[tuple[np.ndarray, ...]]:
         part = words.where(F.pmod("word", F.lit(turns)) == turn).toPandas()
         found = part.pop("word").to_numpy(np.int64).view(np.uint64)
         order = np.argsort(found)
-        yield found[order], *(part[c].to_numpy()[order] for c in part)
+        if len(found):
+            yield found[order], *(part[c].to_numpy()[order] for c in part)
 
 
 def disclosing_words(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -216,6 +218,7 @@ def find_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
     schema = ArrayType(StructType([StructField("kind", StringType()), StructField("start", IntegerType()),
                                    StructField("end", IntegerType())]))
     arrow = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
+    order = (*KINDS, TERM)
     docs = docs.drop("spans")
     out = StructType([*docs.schema.fields, StructField("spans", schema)])
 
@@ -239,6 +242,8 @@ def find_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
                         first = characters[texts.offsets[row]]
                         spans[texts.first_row + row].append(
                             {"kind": TERM, "start": int(characters[start] - first), "end": int(characters[end] - first)})
+                    for row in np.unique(rows[hit]):  # other words may have been found before
+                        spans[texts.first_row + row].sort(key=lambda s: (order.index(s["kind"]), s["start"]))
             return pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(spans, arrow)], names=out.names)
 
         found = _with_arrays(found, add_words, out)

@@ -156,15 +156,13 @@ def fit_quality(labelled: DataFrame, label: str = "label", key: str = "doc_id",
         for frame in frames:
             z, y = model.features(frame[list(STATISTICS)].to_numpy()), frame[label].to_numpy(float)
             total += np.column_stack([z.T @ z, z.T @ y, z.sum(axis=0)])
-        yield pd.DataFrame({"part": [int(rng.integers(16))], "total": [total.ravel()]})
+        yield pd.DataFrame({"cell": np.arange(total.size, dtype=np.int32), "value": total.ravel()})
 
-    def add(frame: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({"total": [np.sum(frame["total"].to_list(), axis=0)]})
-
-    parts = labelled.where(~calibrates).select(*STATISTICS, label).mapInPandas(sums, "part int, total array<double>")
-    rows = parts.groupBy("part").applyInPandas(add, "total array<double>").collect()  # 16 rows at most
-    total = np.sum([np.array(r["total"]) for r in rows], axis=0).reshape(size, size + 2) if rows else None
-    if total is None or total[0, 0] == 0:
+    parts = labelled.where(~calibrates).select(*STATISTICS, label).mapInPandas(sums, "cell int, value double")
+    cells = parts.groupBy("cell").agg(F.sum("value").alias("value")).toPandas()  # one row for each cell of the equations
+    total = np.zeros((size, size + 2))
+    total.ravel()[cells["cell"]] = cells["value"]
+    if total[0, 0] == 0:
         return model
     penalty = ridge * total[0, 0] * np.eye(size)
     penalty[0, 0] = 0
