@@ -13,6 +13,8 @@ from rivulet.workspace import scratch_dir
 #: Character class of a word: everything but the space and the five ASCII control spaces.
 WORD = r"[^\x20\x09-\x0D]"
 SPACE = r"[\x20\x09-\x0D]"
+#: Texts that a task handles at once where it has to copy them.
+ROWS_AT_ONCE = 500
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -42,3 +44,10 @@ def released(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch
         del batch
         pa.default_memory_pool().release_unused()
+
+
+def few_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``ROWS_AT_ONCE``."""
+    for batch in released(batches):
+        for first in range(0, len(batch), ROWS_AT_ONCE):
+            yield batch.slice(first, ROWS_AT_ONCE)

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
-from rivulet.llm.corpus import materialise, read_table
+from rivulet.llm.corpus import few_rows, materialise, read_table
 from rivulet.llm.packing import load_tokenizer
 from rivulet.llm.text_arrays import Texts, slices, span_hash
 
@@ -104,7 +104,7 @@ def domain_posteriors(docs: DataFrame, model: DomainModel, text_col: str = "text
     kept = [c for c in docs.columns if c not in ("n_tokens", "posterior") and (keep_text or c != text_col)]
 
     def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in few_rows(batches):
             found = [model.posterior(texts) for texts in slices(batch.column(text_col))]
             if tokenizer_dir:
                 encode = load_tokenizer(tokenizer_dir).encode

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
-from rivulet.llm.corpus import materialise, read_table, released
+from rivulet.llm.corpus import few_rows, materialise, read_table
 from rivulet.llm.text_arrays import BASE, distinct, hash_strings, mix, slices, span_hash
 
 KINDS = ("email", "ip", "card", "phone")
@@ -48,8 +48,6 @@ MIN_TOGETHER = 3
 MAX_DISCLOSURE = 0.9
 #: Words handed to a task at once (8 bytes each); more are applied in several turns.
 WORDS_AT_ONCE = 500_000
-#: Texts copied at once to look for words away from identifiers.
-ROWS_AT_ONCE = 500
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -96,16 +94,9 @@ def _contexts(text: str, spans: list[Span]) -> Iterator[tuple[str, str, list[str
         yield f"{kind}:{text[start:end]}", " ".join([*before, "_", *after]), sorted({*before, *after})
 
 
-def _few_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of at most ``ROWS_AT_ONCE``."""
-    for batch in released(batches):
-        for first in range(0, len(batch), ROWS_AT_ONCE):
-            yield batch.slice(first, ROWS_AT_ONCE)
-
-
 def _with_arrays(docs: DataFrame, body: Callable, schema: StructType | str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _few_rows(batches):
+        for batch in few_rows(batches):
             yield body(batch)
 
     return docs.mapInArrow(run, schema)
@@ -138,7 +129,7 @@ def _other_places(docs: DataFrame, text_col: str, words: np.ndarray, room: np.nd
         def listed() -> pa.RecordBatch:
             return pa.RecordBatch.from_pydict({"word": words[at].view(np.int64), "context": context.view(np.int64)})
 
-        for batch in _few_rows(batches):
+        for batch in few_rows(batches):
             others = [_without_contexts(t.as_py() or "") for t in batch.column(text_col)]
             for texts in slices(pa.array(others, pa.string())):
                 rows, starts, ends = texts.words()
