@@ -5,8 +5,9 @@ A byte goes when a string of ``length`` bytes that covers it also starts somewhe
 1. Within each text, repeated strings are found directly.
 2. Across texts, every string of ``length`` bytes names one of its own positions as its anchor: the 64-byte window with
    the lowest hash. Equal strings name equal anchors, so only texts around anchors that occur in several places matter.
-3. The surroundings of equal anchors meet in one shard. A suffix array of the shard brings equal strings together, and
-   common prefixes of neighbours tell which are ``length`` bytes long.
+3. All strings with one anchor in a text overlap, so they are sent as one piece. The pieces of equal anchors meet in one
+   shard. A suffix array of the shard brings equal strings together, and their common prefixes, permuted into text
+   order, tell which are ``length`` bytes long.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.llm.corpus import materialise, read_table
-from rivulet.llm.suffix_array import common_prefixes, suffix_array
+from rivulet.llm.suffix_array import permuted_common_prefixes, suffix_array
 from rivulet.llm.text_arrays import BASE, Texts, mix, slices, span_hash
 
 LENGTH = 200
@@ -93,7 +94,10 @@ def _runs(rows: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray,
 
 
 def _find_anchors(docs: DataFrame, text_col: str, length: int) -> DataFrame:
-    """Anchors of each text, and as rows without an anchor its strings repeated in the text itself (first, last)."""
+    """Anchors of each text with the first and last start of their strings.
+
+    Rows without an anchor are runs of strings that repeat in the text itself.
+    """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -106,19 +110,22 @@ def _find_anchors(docs: DataFrame, text_col: str, length: int) -> DataFrame:
                     continue
                 chosen = _marked(anchors[one], len(hashes))
                 at = np.searchsorted(texts.offsets, chosen, side="right") - 1
+                begin = texts.offsets[at]
+                low_start = starts[np.searchsorted(anchors, chosen)] - begin  # anchors rise with the starts
+                high_start = starts[np.searchsorted(anchors, chosen, side="right") - 1] - begin
                 own, low, high = _runs(rows[again], starts[again])
                 yield pa.RecordBatch.from_pydict({
                     "text_key": np.concatenate([keys[at + texts.first_row], keys[own + texts.first_row]]),
                     "anchor": pa.array(np.append(hashes[chosen].view(np.int64), np.zeros(len(own), np.int64)),
                                        mask=np.arange(len(at) + len(own)) >= len(at)),
-                    "first": np.concatenate([chosen - texts.offsets[at], low - texts.offsets[own]]).astype(np.int32),
-                    "last": np.concatenate([chosen - texts.offsets[at], high - texts.offsets[own]]).astype(np.int32)})
+                    "first": np.concatenate([low_start, low - texts.offsets[own]]).astype(np.int32),
+                    "last": np.concatenate([high_start, high - texts.offsets[own]]).astype(np.int32)})
 
     return docs.select("text_key", text_col).mapInArrow(find, "text_key long, anchor long, first int, last int")
 
 
 def _surroundings(docs: DataFrame, text_col: str, length: int) -> DataFrame:
-    """The bytes around each of a text's ``places`` that strings with this anchor can cover."""
+    """The bytes that the strings of each anchor in a text's ``places`` cover."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -126,8 +133,8 @@ def _surroundings(docs: DataFrame, text_col: str, length: int) -> DataFrame:
             for key, text, places in zip(*(batch.column(c) for c in ("text_key", text_col, "places"))):
                 data = text.as_py().encode()
                 for place in places.as_py():
-                    start = max(0, place["first"] - (length - ANCHOR))
-                    for name, value in zip(out, (place["anchor"], key.as_py(), start, data[start: place["first"] + length])):
+                    piece = data[place["first"]: place["last"] + length]
+                    for name, value in zip(out, (place["anchor"], key.as_py(), place["first"], piece)):
                         out[name].append(value)
             kinds = (pa.int64(), pa.int64(), pa.int32(), pa.binary())
             yield pa.RecordBatch.from_arrays([pa.array(v, k) for v, k in zip(out.values(), kinds)], names=list(out))
@@ -146,7 +153,7 @@ def _repeated_in_shard(shard: pa.Table, length: int) -> pa.RecordBatch:
     alike: dict[tuple[int, bytes], list[int]] = {}
     for i, kind in enumerate(zip(anchors.tolist(), pieces)):
         alike.setdefault(kind, []).append(i)
-    whole = np.array([i for rows in alike.values() if len(rows) > 1 for i in rows if len(pieces[i]) >= length], np.int64)
+    whole = np.array([i for rows in alike.values() if len(rows) > 1 for i in rows], np.int64)
     sizes = np.array([len(piece) for piece in pieces])
     found = [(keys[whole], starts[whole].astype(np.int64), starts[whole] + sizes[whole] - length)]
 
@@ -156,21 +163,14 @@ def _repeated_in_shard(shard: pa.Table, length: int) -> pa.RecordBatch:
     if len(compared):
         data = np.frombuffer(b"\xff".join([*(pieces[i] for i in compared), b""]), np.uint8)  # no byte of UTF-8
         ends = np.cumsum(sizes[compared] + 1) - 1
-        order = suffix_array(data)
-        piece = np.searchsorted(ends, order)
-        fits = ends[piece] - order >= length
-        order, piece = order[fits], piece[fits]
-        string = np.cumsum(np.append(0, common_prefixes(data, order, length) < length))[: len(order)]
-        key = keys[compared][piece]
-        start = starts[compared][piece] + order - (ends - sizes[compared])[piece]
-        by_place = np.lexsort((start, key, string))  # one place can be in the surroundings of several anchors
-        string, key, start = string[by_place], key[by_place], start[by_place]
-        fresh = np.ones(len(string), bool)
-        fresh[1:] = (np.diff(string) != 0) | (np.diff(key) != 0) | (np.diff(start) != 0)
-        repeated = fresh & (np.bincount(string[fresh], minlength=len(string) + 1)[string] > 1)
-        key, start = key[repeated], start[repeated]
-        order = np.lexsort((start, key))
-        found.append(_runs(key[order], start[order]))
+        before, common = permuted_common_prefixes(data, suffix_array(data))
+        later = np.flatnonzero(common >= length)
+        repeated = _marked(np.append(later, before[later]), len(data))
+        piece = np.searchsorted(ends, repeated)
+        fits = ends[piece] - repeated >= length
+        piece, first, last = _runs(piece[fits], repeated[fits])
+        shift = starts[compared][piece] - (ends - sizes[compared])[piece]
+        found.append((keys[compared][piece], first + shift, last + shift))
     own, low, high = (np.concatenate(x) for x in zip(*found))
     return pa.RecordBatch.from_pydict({"text_key": own, "first": low.astype(np.int32), "last": high.astype(np.int32)})
 
@@ -214,13 +214,13 @@ def find_repeated(docs: DataFrame, length: int = LENGTH, text_col: str = "text")
     docs = docs.drop("repeated").withColumn(text_col, F.coalesce(F.col(text_col), F.lit("")))
     docs = docs.withColumn("text_key", F.xxhash64(text_col))
     found = materialise(_find_anchors(docs, text_col, length), "anchors")
-    anchors = found.where("anchor is not null").select("anchor", "text_key", "first").distinct()
-    shared = anchors.groupBy("anchor").agg(F.collect_list(F.struct("text_key", "first")).alias("places")).where(
+    anchors = found.where("anchor is not null").select("anchor", "text_key", "first", "last").distinct()
+    shared = anchors.groupBy("anchor").agg(F.collect_list(F.struct("text_key", "first", "last")).alias("places")).where(
         F.size("places") > 1)
     shared = shared.select("anchor", F.explode("places").alias("p")).groupBy("p.text_key").agg(
-        F.collect_list(F.struct("anchor", "p.first")).alias("places"))
+        F.collect_list(F.struct("anchor", "p.first", "p.last")).alias("places"))
     shared = materialise(shared, "shared-anchors")
-    one_each = docs.join(_if_small(shared, "places", 16), "text_key")
+    one_each = docs.join(_if_small(shared, "places", 24), "text_key")
     surroundings = _surroundings(one_each, text_col, length).dropDuplicates(["anchor", "text_key", "start"])
     copies = docs.select("text_key", F.octet_length(text_col).alias("n")).groupBy("text_key").agg(
         F.count(F.lit(1)).alias("times"), F.first("n").alias("n")).where(f"times > 1 and n >= {length}")

@@ -30,8 +30,8 @@ def _split(text: np.ndarray, suffixes: np.ndarray) -> Iterable[tuple[int, np.nda
     first = text[suffixes]
     order = np.argsort(first, kind="stable")
     suffixes, first = suffixes[order], first[order]
-    cuts = np.append(0, np.flatnonzero(first[1:] != first[:-1]) + 1)
-    return zip(first[cuts].tolist(), np.split(suffixes, cuts[1:]))
+    cuts = [0, *(np.flatnonzero(first[1:] != first[:-1]) + 1).tolist(), len(first)]
+    return [(int(first[a]), suffixes[a:b]) for a, b in zip(cuts, cuts[1:])]
 
 
 def _place(text: np.ndarray, wanted: np.ndarray, seeds: list[np.ndarray], characters: Iterable[int],
@@ -91,16 +91,15 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
         number[leftmost] = np.arange(len(leftmost))
         size = np.append(np.diff(leftmost) + 1, 1 << 40)[number[order]]  # to the next leftmost one, included
         limit = int(np.append(np.diff(leftmost) + 1, 0).max())
-        alike = (size[1:] == size[:-1]) & (common_prefixes(text, order, limit) >= size[1:])
+        alike = (size[1:] == size[:-1]) & (common_prefixes(text, order[:-1], order[1:], limit) >= size[1:])
         names = np.zeros(len(leftmost), np.int64)
         names[number[order]] = np.cumsum(np.append(0, ~alike))
         leftmost = leftmost[_order_names(names)] if alike.any() else order
     return _induce(text, small, leftmost)
 
 
-def common_prefixes(text: np.ndarray, suffixes: np.ndarray, limit: int) -> np.ndarray:
-    """Length of the common prefix of each suffix and the next in ``suffixes``, up to ``limit``."""
-    a, b = suffixes[:-1], suffixes[1:]
+def common_prefixes(text: np.ndarray, a: np.ndarray, b: np.ndarray, limit: int) -> np.ndarray:
+    """Length of the common prefix of each suffix in ``a`` and the one beside it in ``b``, up to ``limit``."""
     padded = np.append(text, np.zeros(limit + 8, np.uint8))
     words = np.lib.stride_tricks.sliding_window_view(padded, 8)
     room = np.minimum(len(text) - np.maximum(a, b), limit)
@@ -112,3 +111,21 @@ def common_prefixes(text: np.ndarray, suffixes: np.ndarray, limit: int) -> np.nd
         if len(left) == 0:
             break
     return np.minimum(common, room)
+
+
+def permuted_common_prefixes(text: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each suffix in text order, the one before it in ``order`` (-1: none) and the length of their common prefix.
+
+    One character further on in the text, the common prefix is shorter by one, unless the characters before the two
+    suffixes differ. Only there are they compared.
+    """
+    before = np.full(len(text), -1, np.int64)
+    before[order[1:]] = order[:-1]
+    compared = before <= 0
+    compared[:1] = True
+    compared[1:] |= text[:-1] != text[before[1:] - 1]
+    compared = np.flatnonzero(compared)
+    length = common_prefixes(text, compared, np.maximum(before[compared], 0), len(text))
+    length[before[compared] < 0] = 0
+    steps = np.diff(np.append(compared, len(text)))
+    return before, np.repeat(length + compared, steps) - np.arange(len(text))

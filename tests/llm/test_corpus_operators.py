@@ -15,7 +15,7 @@ from rivulet.llm import (
     fingerprints, mixing, ngram_join, packing, personal_data, quality_classifier, quality_rules, repeated_text, sharding,
     toxicity,
 )
-from rivulet.llm.suffix_array import common_prefixes, suffix_array
+from rivulet.llm.suffix_array import common_prefixes, permuted_common_prefixes, suffix_array
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -81,9 +81,12 @@ def test_suffix_array_is_sorted():
         text = bytes(rng.choice(alphabet) for _ in range(300)) * 2
         order = suffix_array(np.frombuffer(text, np.uint8))
         assert order.tolist() == sorted(range(len(text)), key=lambda i: text[i:])
-        common = common_prefixes(np.frombuffer(text, np.uint8), order, 20)
+        common = common_prefixes(np.frombuffer(text, np.uint8), order[:-1], order[1:], 20)
         assert common.tolist() == [len(os.path.commonprefix([text[i: i + 20], text[j: j + 20]]))
                                    for i, j in zip(order, order[1:])]
+        before, common = permuted_common_prefixes(np.frombuffer(text, np.uint8), order)
+        assert before[order].tolist() == [-1, *order[:-1].tolist()]
+        assert common[order].tolist() == [0, *(len(os.path.commonprefix([text[i:], text[j:]])) for i, j in zip(order, order[1:]))]
 
 
 def test_repeated_passages(docs, texts, empty):
