@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.llm.corpus import materialise, read_table
+from rivulet.llm.corpus import few_rows, materialise, read_table, released
 from rivulet.llm.suffix_array import permuted_common_prefixes, suffix_array
 from rivulet.llm.text_arrays import BASE, Texts, mix, slices, span_hash
 
@@ -100,7 +100,7 @@ def _find_anchors(docs: DataFrame, text_col: str, length: int) -> DataFrame:
     """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in released(batches):
             keys = batch.column("text_key").to_numpy()
             for texts in slices(batch.column(text_col)):
                 grams = np.arange(max(0, len(texts.data) - ANCHOR + 1))
@@ -128,7 +128,7 @@ def _surroundings(docs: DataFrame, text_col: str, length: int) -> DataFrame:
     """The bytes that the strings of each anchor in a text's ``places`` cover."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in few_rows(batches):
             out: dict[str, list] = {"anchor": [], "text_key": [], "start": [], "bytes": []}
             for key, text, places in zip(*(batch.column(c) for c in ("text_key", text_col, "places"))):
                 data = text.as_py().encode()
@@ -246,7 +246,7 @@ def removal_report(found: DataFrame, length: int = LENGTH, text_col: str = "text
     """Size, removed bytes, gaps and a digest of the rest, for rows of :func:`find_repeated`."""
 
     def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in few_rows(batches):
             rows = []
             for text, runs in zip(batch.column(text_col), batch.column("repeated")):
                 data = text.as_py().encode()
