@@ -30,6 +30,8 @@ from rivulet.llm.text_arrays import BASE, Texts, distinct, mix, shingles, slices
 #: Highest probability that a link just at the required similarity is overlooked.
 MISS = 1e-9
 SKETCH_BITS = 512
+#: Bits as a power of two of the longer sketches that guide the walks through a prefix tree.
+TREE_SKETCH_POWER = 12
 #: Sets in one prefix tree; larger candidate groups are joined block by block.
 GROUP_SETS = 20_000
 #: Up to so many classes (16 bytes each) are broadcast to pick texts; beyond that, Spark joins by shuffling.
@@ -106,6 +108,13 @@ def _links_by_group(df: DataFrame, key: str, find: Callable[[pa.Table], list[tup
     return df.repartition(key).sortWithinPartitions(key).mapInArrow(run, "a long, b long")
 
 
+def _plausible(sketch: np.ndarray, n: np.ndarray, at: int, others: np.ndarray, percent: int) -> np.ndarray:
+    """Marks ``others`` whose sizes and sketches allow the similarity to ``at``. It leaves out no similar set."""
+    differ = np.bitwise_count(sketch[others] ^ sketch[at]).sum(axis=1, dtype=np.int64)
+    return (differ * (100 + percent) <= (n[others] + n[at]) * (100 - percent)) & (
+        100 * np.minimum(n[others], n[at]) >= percent * np.maximum(n[others], n[at]))
+
+
 def _may_be_similar(percent: int) -> Callable[[pa.Table], list[tuple[int, int]]]:
     """Finds links that connect all classes of a group whose sketches allow the similarity."""
 
@@ -118,10 +127,7 @@ def _may_be_similar(percent: int) -> Callable[[pa.Table], list[tuple[int, int]]]
             if not queue:
                 queue, left = [int(left[0])], left[1:]
             at = queue.pop()
-            differ = np.bitwise_count(sketch[left] ^ sketch[at]).sum(axis=1, dtype=np.int64)
-            both = n[left] + n[at]
-            near = (differ * (100 + percent) <= both * (100 - percent)) & (
-                100 * np.minimum(n[left], n[at]) >= percent * np.maximum(n[left], n[at]))
+            near = _plausible(sketch, n, at, left, percent)
             found += [(int(keys[at]), int(keys[i])) for i in left[near]]
             queue += left[near].tolist()
             left = left[~near]
@@ -186,9 +192,15 @@ class PrefixTree:
             self.live[node] -= 1
             node = self.parents[node]
 
-    def similar(self, grams: np.ndarray, percent: int) -> list[int]:
-        """The sets left whose Jaccard similarity to ``grams`` is at least ``percent`` / 100."""
+    def similar(self, grams: np.ndarray, percent: int, among: list[int]) -> list[int]:
+        """The sets left whose Jaccard similarity to ``grams`` is at least ``percent`` / 100; all are in ``among``."""
         found, n = [], len(grams)
+        leads = set()  # nodes on the way to sets in ``among``
+        for i in among:
+            node = self.node_of[i]
+            while node >= 0 and node not in leads:
+                leads.add(node)
+                node = self.parents[node]
         pending = [(0, 0)]
         while pending:
             node, shared = pending.pop()
@@ -206,7 +218,7 @@ class PrefixTree:
             for i in self.members[node]:
                 if 100 * shared >= percent * (n + self.sizes[i] - shared):
                     found.append(i)
-            pending += [(child, shared) for child in self.children[node] if self.live[child]]
+            pending += [(child, shared) for child in self.children[node] if child in leads and self.live[child]]
         return found
 
 
@@ -217,18 +229,25 @@ def _similar(percent: int) -> Callable[[pa.Table], list[tuple[int, int]]]:
         keys = table.column("set_key").to_numpy()
         sets = [np.frombuffer(s, np.uint64) for s in table.column("grams").to_pylist()]
         tree, found = PrefixTree(sets), []
-        waiting = set(range(len(sets)))
+        n = np.array(tree.sizes)
+        shift, bits = np.uint64(64 - TREE_SKETCH_POWER), 1 << TREE_SKETCH_POWER
+        sketch = np.stack([np.packbits(np.bincount((s >> shift).astype(np.int64), minlength=bits).astype(np.uint8) & 1)
+                           for s in sets]).view(np.uint64)
+        left = np.arange(len(sets))
         queue: list[int] = []
-        while waiting:
+        while len(left):
             if not queue:
-                queue = [waiting.pop()]
+                queue, left = [int(left[0])], left[1:]
                 tree.take(queue[0])
             at = queue.pop()
-            for i in tree.similar(sets[at], percent):
+            among = left[_plausible(sketch, n, at, left, percent)].tolist()
+            near = tree.similar(sets[at], percent, among) if among else []
+            for i in near:
                 found.append((int(keys[at]), int(keys[i])))
                 tree.take(i)
-                waiting.remove(i)
-                queue.append(i)
+            queue += near
+            if near:
+                left = left[~np.isin(left, near)]
         return found
 
     return find
