@@ -46,9 +46,9 @@ PLAIN_BYTES[9] = 32
 FACTORS = mix(np.arange(31, 31 + LONGEST, dtype=np.uint64) * BASE) | np.uint64(1)
 
 
-def _bucket(words: np.ndarray, language: np.ndarray) -> np.ndarray:
+def _bucket(words: np.ndarray, language: np.ndarray, buckets: int) -> np.ndarray:
     """Place of phrases in the table, from the sum of their words' hashes times ``FACTORS`` and their language's hash."""
-    return (mix(words + language) & np.uint64(BUCKETS - 1)).astype(np.int64)
+    return (mix(words + language) & np.uint64(buckets - 1)).astype(np.int64)
 
 
 def _numbered(columns: list[np.ndarray], size: int) -> np.ndarray:
@@ -101,10 +101,11 @@ def _count_slice(texts: Texts, languages: pa.Array, step: int, shards: int, sinc
             _, first, counts = np.unique(numbers, return_index=True, return_counts=True)
             yield batch(at[first], size, began[at[first]], counts)
         total = total[:n] + word_hash[size - 1:] * FACTORS[size - 1]
-        frequent = np.where(whole & (began < NEVER), since[_bucket(total, language_hash[:n])], NEVER)
+        # A shared place may count since before this phrase began; a longer one can't begin earlier than its parts.
+        frequent = np.where(whole, np.maximum(began, since[_bucket(total, language_hash[:n], len(since))]), NEVER)
 
 
-def _places(phrases: DataFrame) -> DataFrame:
+def _places(phrases: DataFrame, buckets: int) -> DataFrame:
     """``place``: where each phrase stands in the table of what occurs often enough, counted from 1."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,19 +116,19 @@ def _places(phrases: DataFrame) -> DataFrame:
                 first = np.flatnonzero(np.diff(rows, prepend=-1))
                 nth = np.arange(len(rows)) - np.repeat(first, np.diff(np.append(first, len(rows))))
                 total = np.add.reduceat(span_hash(texts.prefix_hash(), starts, ends) * FACTORS[nth], first)
-                places = _bucket(total, language[texts.first_row + rows[first]]) + 1
+                places = _bucket(total, language[texts.first_row + rows[first]], buckets) + 1
                 yield pa.RecordBatch.from_arrays([pa.array(places)], names=["place"])
 
     return phrases.select("lang", "phrase").mapInArrow(find, "place long")
 
 
 def count_phrases(docs: DataFrame, lang_col: str = "lang", text_col: str = "text", least: int = LEAST,
-                  shards: int = SHARDS) -> DataFrame:
+                  shards: int = SHARDS, buckets: int = BUCKETS) -> DataFrame:
     """``lang``, ``phrase`` (words joined by spaces) and ``n`` of all phrases that occur ``least`` times in a language.
 
     A phrase has up to ``LONGEST`` words of one piece of text, and overlapping occurrences count. The empty phrase
     counts all words. Rows without a language share the language ``und``; a null text has no words; repeated rows count
-    as often as they occur.
+    as often as they occur. ``buckets`` is the size of the table of what occurs often enough, a power of two.
     """
     spark = docs.sparkSession
     path = scratch_dir(spark, "phrase-shards")
@@ -136,7 +137,7 @@ def count_phrases(docs: DataFrame, lang_col: str = "lang", text_col: str = "text
     dealt.write.partitionBy("shard").parquet(path)
     dealt = spark.read.schema("lang string, text string, shard int").parquet(path)
 
-    since, found = np.full(BUCKETS, NEVER, np.uint8), None
+    since, found = np.full(buckets, NEVER, np.uint8), None
     step = last_began = 0
     while step < last_began + shards:
         packed = zstandard.compress(since.tobytes(), 1)
@@ -155,9 +156,9 @@ def count_phrases(docs: DataFrame, lang_col: str = "lang", text_col: str = "text
         complete = F.col("since") + shards - 1 <= step
         found = materialise(total.where((F.col("n") >= least) | ~complete | (F.col("phrase") == "")), "phrases")
 
-        # The table has one bit for each place here: at most BUCKETS / 8 bytes.
+        # The table has one bit for each place here: at most buckets / 8 bytes.
         words = F.length("phrase") - F.length(F.replace("phrase", F.lit(" "))) + 1
-        places = _places(found.where((F.col("n") >= least) & (F.col("phrase") != "") & (words < LONGEST)))
+        places = _places(found.where((F.col("n") >= least) & (F.col("phrase") != "") & (words < LONGEST)), buckets)
         bits = places.groupBy(F.bitmap_bucket_number("place").alias("block")).agg(
             F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits"))
         step += 1
@@ -165,7 +166,7 @@ def count_phrases(docs: DataFrame, lang_col: str = "lang", text_col: str = "text
         for row in bits.collect():
             block = np.unpackbits(np.frombuffer(row["bits"], np.uint8), bitorder="little").astype(bool)
             own = since[(row["block"] - 1) * len(block): row["block"] * len(block)]
-            own[block & (own == NEVER)] = step
+            own[block[: len(own)] & (own == NEVER)] = step
         if (since != before).any():
             last_began = step
     return found.select("lang", "phrase", "n")

@@ -59,6 +59,15 @@ def test_phrases_of_two_occurrences(spark, rows):
     assert {tuple(r) for r in phrases.find_collocations(often).collect()} == plain_collocations(rows[:60], 2, 2000)
 
 
+def test_phrases_that_share_places_are_counted_whole(spark):
+    rng = random.Random(5)
+    words = [f"w{i}" for i in range(60)]
+    texts = [("en", " ".join(rng.choices(words, range(1, 61), k=3)) + " tail end") for _ in range(3000)]  # made up
+    docs = spark.createDataFrame(texts, "lang string, text string").repartition(4)
+    counts = phrases.count_phrases(docs, least=5, buckets=1 << 9)
+    assert {tuple(r) for r in phrases.find_collocations(counts).collect()} == plain_collocations(texts, 5, 2000)
+
+
 def test_no_documents_have_no_phrases(spark):
     empty = spark.createDataFrame([], "lang string, text string")
     assert phrases.find_collocations(phrases.count_phrases(empty)).count() == 0
