@@ -10,6 +10,10 @@ The work is done in three steps, each on less data than the one before:
 3. Each candidate group stores its sets, sorted in the global order, in a prefix tree. A set looks for its partners
    by walking the tree: sets with a common beginning share the overlap counted so far, and a subtree is left as soon
    as its remaining lengths can't reach the similarity. Only these exact matches become links.
+
+Groups too large for one tree are first parted by longer sketches. What is still too large is joined in blocks: each
+block on its own, then the sets that don't belong to the largest part of their group with all others. So a large group
+of near copies is read once or twice, not once for each pair of blocks.
 """
 
 from __future__ import annotations
@@ -32,8 +36,8 @@ MISS = 1e-9
 SKETCH_BITS = 512
 #: Bits as a power of two of the longer sketches that guide the walks through a prefix tree.
 TREE_SKETCH_POWER = 12
-#: Sets in one prefix tree; larger candidate groups are joined block by block.
-GROUP_SETS = 20_000
+#: N-grams (8 bytes each) of the sets in one block of a candidate group; a prefix tree holds up to two blocks.
+BLOCK_GRAMS = 2_000_000
 #: Up to so many classes (16 bytes each) are broadcast to pick texts; beyond that, Spark joins by shuffling.
 MAX_BROADCAST_CLASSES = 2_000_000
 
@@ -51,7 +55,7 @@ def _sets(texts: Texts, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
 def set_signatures(docs: DataFrame, k: int, n_orders: int, text_col: str = "text") -> DataFrame:
     """``docs`` without its text, plus ``n`` (set size), ``set_key``, ``lowest`` (first n-gram by order) and ``sketch``."""
     kept = [c for c in docs.columns if c not in (text_col, "n", "set_key", "lowest", "sketch")]
-    factors = mix(np.arange(101, 101 + n_orders, dtype=np.uint64) * BASE) | np.uint64(1)
+    factors = _order_factors(n_orders)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in released(batches):
@@ -222,6 +226,12 @@ class PrefixTree:
         return found
 
 
+def _long_sketch(grams: np.ndarray) -> np.ndarray:
+    """Sketch of one set with 2 ** ``TREE_SKETCH_POWER`` bits."""
+    at = (grams >> np.uint64(64 - TREE_SKETCH_POWER)).astype(np.int64)
+    return np.packbits(np.bincount(at, minlength=1 << TREE_SKETCH_POWER).astype(np.uint8) & 1)
+
+
 def _similar(percent: int) -> Callable[[pa.Table], list[tuple[int, int]]]:
     """Finds links that connect all truly similar sets of a group."""
 
@@ -230,9 +240,7 @@ def _similar(percent: int) -> Callable[[pa.Table], list[tuple[int, int]]]:
         sets = [np.frombuffer(s, np.uint64) for s in table.column("grams").to_pylist()]
         tree, found = PrefixTree(sets), []
         n = np.array(tree.sizes)
-        shift, bits = np.uint64(64 - TREE_SKETCH_POWER), 1 << TREE_SKETCH_POWER
-        sketch = np.stack([np.packbits(np.bincount((s >> shift).astype(np.int64), minlength=bits).astype(np.uint8) & 1)
-                           for s in sets]).view(np.uint64)
+        sketch = np.stack([_long_sketch(s) for s in sets]).view(np.uint64)
         left = np.arange(len(sets))
         queue: list[int] = []
         while len(left):
@@ -254,7 +262,10 @@ def _similar(percent: int) -> Callable[[pa.Table], list[tuple[int, int]]]:
 
 
 def _picked_sets(docs: DataFrame, k: int, text_col: str) -> DataFrame:
-    """``set_key``, ``component`` and ``grams`` of the picked documents; a row whose set isn't the wanted one is left out."""
+    """``set_key``, ``component``, ``grams`` and their number ``n`` of the picked documents.
+
+    A row whose set isn't the wanted one is left out.
+    """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in released(batches):
@@ -267,10 +278,86 @@ def _picked_sets(docs: DataFrame, k: int, text_col: str) -> DataFrame:
                         rows.append(row)
                         found.append(grams[s:e].tobytes())
                 picked = batch.select(["set_key", "component"]).take(pa.array(rows, pa.int64()))
-                yield pa.RecordBatch.from_arrays([*picked.columns, pa.array(found, pa.binary())],
-                                                 names=["set_key", "component", "grams"])
+                sizes = pa.array([len(s) // 8 for s in found], pa.int64())
+                yield pa.RecordBatch.from_arrays([*picked.columns, sizes, pa.array(found, pa.binary())],
+                                                 names=["set_key", "component", "n", "grams"])
+
+    return docs.select("set_key", "component", text_col).mapInArrow(
+        read, "set_key long, component long, n long, grams binary")
+
 
-    return docs.select("set_key", "component", text_col).mapInArrow(read, "set_key long, component long, grams binary")
+def _long_meetings(sets: DataFrame, n_orders: int) -> DataFrame:
+    """``set_key``, ``n``, a long ``sketch`` and the ``bucket`` of each set under each order."""
+    factors = _order_factors(n_orders)
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in released(batches):
+            lowest, sketches = [], []
+            for value in batch.column("grams"):
+                grams = np.frombuffer(value.as_buffer(), np.uint64)
+                lowest.append([int((grams * factor).min().view(np.int64)) for factor in factors])
+                sketches.append(_long_sketch(grams).tobytes())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("set_key"), batch.column("n"), pa.array(lowest, pa.list_(pa.int64())), pa.array(sketches, pa.binary())],
+                names=["set_key", "n", "lowest", "sketch"])
+
+    signed = sets.select("set_key", "n", "grams").mapInArrow(sign, "set_key long, n long, lowest array<long>, sketch binary")
+    return _meetings(signed)
+
+
+def _meetings(signed: DataFrame) -> DataFrame:
+    """Each set once for every order, with the ``bucket`` where it meets the sets with the same first n-gram."""
+    return signed.select("set_key", "n", "sketch", F.posexplode("lowest").alias("order", "gram")).select(
+        "set_key", "n", "sketch", F.xxhash64("order", "gram").alias("bucket"))
+
+
+def _order_factors(n_orders: int) -> np.ndarray:
+    """One factor for each global order: n-grams are ordered by their products with it."""
+    return mix(np.arange(101, 101 + n_orders, dtype=np.uint64) * BASE) | np.uint64(1)
+
+
+def _in_blocks(sets: DataFrame) -> DataFrame:
+    """``sets`` with the number of ``blocks`` of their group (``component``), and the ``own`` one."""
+    blocks = sets.groupBy("component").agg(F.ceil(F.sum("n") / BLOCK_GRAMS).cast("int").alias("blocks"))
+    return sets.join(blocks, "component").withColumn("own", F.pmod(F.xxhash64("set_key"), F.col("blocks")).cast("int"))
+
+
+def _similar_sets(sets: DataFrame, percent: int, n_orders: int) -> DataFrame:
+    """Components of the truly similar ones among ``sets``, which only link within their ``component``."""
+    dealt = _in_blocks(sets)
+    large = dealt.where("blocks > 1").drop("blocks", "own")
+    bucket = F.xxhash64("component", "own").alias("bucket")
+    if large.isEmpty():
+        return connected_components(_links_by_group(dealt.select("set_key", "grams", bucket), "bucket", _similar(percent)))
+
+    closer = connected_components(_links_by_group(_long_meetings(large, n_orders), "bucket", _may_be_similar(percent)))
+    large = materialise(_in_blocks(large.drop("component").join(closer.withColumnRenamed("node", "set_key"), "set_key")), "large-groups")
+    dealt = dealt.where("blocks = 1").unionByName(large)
+    links = materialise(_links_by_group(dealt.select("set_key", "grams", bucket), "bucket", _similar(percent)), "links")
+    parts = connected_components(links).select(F.col("node").alias("set_key"), F.col("component").alias("part"))
+
+    # Within the largest part of a group, no link is missing. All other pairs of blocks meet.
+    parted = large.where("blocks > 1").select("set_key", "component", "n", "own", "blocks").join(parts, "set_key", "left")
+    parted = parted.withColumn("part", F.coalesce("part", "set_key"))
+    main = parted.groupBy("component", "part").agg(F.count(F.lit(1)).alias("size")).groupBy("component").agg(
+        F.max(F.struct("size", "part"))["part"].alias("main"))
+    parted = materialise(parted.join(main, "component"), "parts")
+    others = _in_blocks(parted.where("part <> main").select("set_key", "component", "n"))
+    others = materialise(others.select("set_key", "component", F.col("own").alias("other"), F.col("blocks").alias("others")), "others")
+    if others.isEmpty():
+        return connected_components(links)
+    to = lambda n: F.sequence(F.lit(0), F.col(n) - 1)
+    n_others = others.select("component", "others").distinct()
+    inner = parted.where("part = main").join(n_others, "component").select(
+        "set_key", F.explode(to("others")).alias("other"), "component", "own").select(
+        "set_key", F.xxhash64("component", F.lit(0), "own", "other").alias("bucket"))
+    outer = others.join(parted.select("set_key", "blocks"), "set_key")
+    crossing = outer.select("set_key", "component", "other", F.explode(to("blocks")).alias("own")).select(
+        "set_key", F.xxhash64("component", F.lit(0), "own", "other").alias("bucket"))
+    among = outer.where("others > 1").select("set_key", "component", "other", F.explode(to("others")).alias("second")).select(
+        "set_key", F.xxhash64("component", F.lit(1), F.least("other", "second"), F.greatest("other", "second")).alias("bucket"))
+    meet = inner.unionByName(crossing).unionByName(among).join(large.select("set_key", "grams"), "set_key")
+    return connected_components(links.unionByName(_links_by_group(meet, "bucket", _similar(percent))))
 
 
 def similar_groups(docs: DataFrame, k: int = 5, percent: int = 80, key: str = "doc_id",
@@ -285,22 +372,14 @@ def similar_groups(docs: DataFrame, k: int = 5, percent: int = 80, key: str = "d
     signed = materialise(set_signatures(docs, k, n_orders, text_col), "signatures")
     full = signed.where("n > 0")
     classes = full.dropDuplicates(["set_key"]).select("set_key", "n", "lowest", "sketch")
-    meetings = classes.select("set_key", "n", "sketch", F.posexplode("lowest").alias("order", "gram")).select(
-        "set_key", "n", "sketch", F.xxhash64("order", "gram").alias("bucket"))
-    candidates = connected_components(_links_by_group(meetings, "bucket", _may_be_similar(percent)))
+    candidates = connected_components(_links_by_group(_meetings(classes), "bucket", _may_be_similar(percent)))
 
     chosen = full.join(candidates, F.col("set_key") == F.col("node")).groupBy("set_key", "component").agg(
         F.min(key).alias(key))
     chosen = materialise(chosen, "candidates")
     picked = F.broadcast(chosen) if chosen.count() <= MAX_BROADCAST_CLASSES else chosen
     sets = _picked_sets(docs.select(key, text_col).join(picked, key), k, text_col).dropDuplicates(["set_key"])
-    blocks = chosen.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / GROUP_SETS).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("set_key"), F.col("blocks"))
-    spread = sets.join(blocks, "component").select("set_key", "grams", "component", own.alias("own"), F.explode(
-        F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-    spread = spread.select("set_key", "grams", F.xxhash64(
-        "component", F.least("own", "other"), F.greatest("own", "other")).alias("bucket"))
-    groups = connected_components(_links_by_group(spread, "bucket", _similar(percent)))
+    groups = _similar_sets(materialise(sets, "sets"), percent, n_orders)
 
     named = full.groupBy("set_key").agg(F.min(key).alias("lowest_key")).join(
         groups.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn(
