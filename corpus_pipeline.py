@@ -30,12 +30,16 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -
     """Keep one document of each group of near copies (5-word shingles, similarity 0.8); textless ones stay."""
     keyed = docs.withColumn("_row", F.xxhash64("doc_id", "text"))  # equal only for repeated rows
     groups = materialise(similar_groups(keyed.select("_row", "text"), key="_row"), "groups")
-    first = groups.where("_row = component").groupBy("_row").agg(F.count(F.lit(1)).alias("_times"))
-    if groups.count() <= MAX_BROADCAST_CLASSES:
-        first = F.broadcast(first)
-    kept = keyed.join(first, "_row")
-    repeated = kept.where("_times > 1").dropDuplicates(["_row"])
-    return kept.where("_times = 1").unionByName(repeated).select(*docs.columns)
+    kept = F.col("_row") == F.col("component")
+    # Of most rows nothing needs to be known: they occur once and stay.
+    others = materialise(groups.groupBy("_row").agg(F.first(kept).alias("_kept"), F.count(F.lit(1)).alias("_times")).where(
+        "not _kept or _times > 1").select("_row", "_kept"), "dropped-or-repeated")
+    if others.count() > MAX_BROADCAST_CLASSES:  # moves the texts once
+        firsts = groups.where(kept).select("_row").distinct()
+        return keyed.join(firsts, "_row").dropDuplicates(["_row"]).select(*docs.columns)
+    marked = keyed.join(F.broadcast(others), "_row", "left")
+    repeated = marked.where("_kept").dropDuplicates(["_row"])
+    return marked.where("_kept is null").unionByName(repeated).select(*docs.columns)
 
 
 def remove_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
