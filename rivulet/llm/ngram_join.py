@@ -297,9 +297,9 @@ def _long_meetings(sets: DataFrame, n_orders: int) -> DataFrame:
                 grams = np.frombuffer(value.as_buffer(), np.uint64)
                 lowest.append([int((grams * factor).min().view(np.int64)) for factor in factors])
                 sketches.append(_long_sketch(grams).tobytes())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("set_key"), batch.column("n"), pa.array(lowest, pa.list_(pa.int64())), pa.array(sketches, pa.binary())],
-                names=["set_key", "n", "lowest", "sketch"])
+            columns = [pa.array(lowest, pa.list_(pa.int64())), pa.array(sketches, pa.binary())]
+            yield pa.RecordBatch.from_arrays([batch.column("set_key"), batch.column("n"), *columns],
+                                             names=["set_key", "n", "lowest", "sketch"])
 
     signed = sets.select("set_key", "n", "grams").mapInArrow(sign, "set_key long, n long, lowest array<long>, sketch binary")
     return _meetings(signed)
@@ -319,7 +319,8 @@ def _order_factors(n_orders: int) -> np.ndarray:
 def _in_blocks(sets: DataFrame) -> DataFrame:
     """``sets`` with the number of ``blocks`` of their group (``component``), and the ``own`` one."""
     blocks = sets.groupBy("component").agg(F.ceil(F.sum("n") / BLOCK_GRAMS).cast("int").alias("blocks"))
-    return sets.join(blocks, "component").withColumn("own", F.pmod(F.xxhash64("set_key"), F.col("blocks")).cast("int"))
+    dealt = sets.join(F.broadcast(blocks.where("blocks > 1")), "component", "left").fillna(1, ["blocks"])  # few groups are large
+    return dealt.withColumn("own", F.pmod(F.xxhash64("set_key"), F.col("blocks")).cast("int"))
 
 
 def _similar_sets(sets: DataFrame, percent: int, n_orders: int) -> DataFrame:
@@ -331,7 +332,8 @@ def _similar_sets(sets: DataFrame, percent: int, n_orders: int) -> DataFrame:
         return connected_components(_links_by_group(dealt.select("set_key", "grams", bucket), "bucket", _similar(percent)))
 
     closer = connected_components(_links_by_group(_long_meetings(large, n_orders), "bucket", _may_be_similar(percent)))
-    large = materialise(_in_blocks(large.drop("component").join(closer.withColumnRenamed("node", "set_key"), "set_key")), "large-groups")
+    closer = closer.withColumnRenamed("node", "set_key")
+    large = materialise(_in_blocks(large.drop("component").join(closer, "set_key")), "large-groups")
     dealt = dealt.where("blocks = 1").unionByName(large)
     links = materialise(_links_by_group(dealt.select("set_key", "grams", bucket), "bucket", _similar(percent)), "links")
     parts = connected_components(links).select(F.col("node").alias("set_key"), F.col("component").alias("part"))
@@ -343,7 +345,8 @@ def _similar_sets(sets: DataFrame, percent: int, n_orders: int) -> DataFrame:
         F.max(F.struct("size", "part"))["part"].alias("main"))
     parted = materialise(parted.join(main, "component"), "parts")
     others = _in_blocks(parted.where("part <> main").select("set_key", "component", "n"))
-    others = materialise(others.select("set_key", "component", F.col("own").alias("other"), F.col("blocks").alias("others")), "others")
+    others = others.withColumnsRenamed({"own": "other", "blocks": "others"}).drop("n")
+    others = materialise(others, "others")
     if others.isEmpty():
         return connected_components(links)
     to = lambda n: F.sequence(F.lit(0), F.col(n) - 1)
