@@ -15,6 +15,7 @@ WORD = r"[^\x20\x09-\x0D]"
 SPACE = r"[\x20\x09-\x0D]"
 #: Texts that a task handles at once where it has to copy them.
 ROWS_AT_ONCE = 500
+_BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -22,14 +23,21 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
-def materialise(df: DataFrame, name: str) -> DataFrame:
+def materialise(df: DataFrame, name: str, rows_at_once: int | None = None) -> DataFrame:
     """Write ``df`` once to the shared checkpoint folder and return the written table.
 
     Later reads see the same rows even when executors are lost, and every consumer reads only the columns it needs.
+    Python functions in ``df`` are handed ``rows_at_once`` rows, or as many as the session says: fewer long texts take
+    less memory outside the executor's heap.
     """
     spark = df.sparkSession
     path = scratch_dir(spark, name)
-    df.write.parquet(path)
+    before = spark.conf.get(_BATCH_ROWS)
+    try:
+        spark.conf.set(_BATCH_ROWS, str(rows_at_once or before))
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_BATCH_ROWS, before)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
-from rivulet.llm.corpus import few_rows, materialise, read_table
+from rivulet.llm.corpus import ROWS_AT_ONCE, few_rows, materialise, read_table
 from rivulet.llm.text_arrays import BASE, distinct, hash_strings, mix, slices, span_hash
 
 KINDS = ("email", "ip", "card", "phone")
@@ -180,7 +180,7 @@ def disclosing_words(docs: DataFrame, text_col: str = "text") -> DataFrame:
         return pa.RecordBatch.from_arrays(columns, names=["identifier", "context", "word"])
 
     met = _with_arrays(docs.select(text_col), meetings, "identifier long, context long, word long").distinct()
-    pairs = materialise(met.groupBy("identifier", "word").agg(F.count(F.lit(1)).alias("together")), "disclosure")
+    pairs = materialise(met.groupBy("identifier", "word").agg(F.count(F.lit(1)).alias("together")), "disclosure", ROWS_AT_ONCE)
     n_texts = docs.select(F.xxhash64(text_col)).distinct().count()
     # A word discloses when log(together / n_word) / -log(n_identifier / n_texts) > MAX_DISCLOSURE - 1: its surroundings
     # must number fewer than this most.
@@ -201,6 +201,40 @@ def disclosing_words(docs: DataFrame, text_col: str = "text") -> DataFrame:
     return rare.join(elsewhere, "word", "left").where("coalesce(n, 0) < room").select("word")
 
 
+def _add_words(spans: list[list[dict]], column: pa.Array, words: np.ndarray) -> None:
+    """Add the places of ``words`` (ascending hashes) in the texts of ``column`` to the texts' ``spans``."""
+    order = (*KINDS, TERM)
+    for texts in slices(column):
+        rows, starts, ends = texts.words()
+        values = span_hash(texts.prefix_hash(), starts, ends)
+        hit = np.flatnonzero(words[np.minimum(np.searchsorted(words, values), len(words) - 1)] == values)
+        if len(hit):
+            characters = np.append(0, np.cumsum((texts.data & 0xC0) != 0x80))  # continuation bytes don't count
+            for row, start, end in zip(rows[hit], starts[hit], ends[hit]):
+                first = characters[texts.offsets[row]]
+                spans[texts.first_row + row].append(
+                    {"kind": TERM, "start": int(characters[start] - first), "end": int(characters[end] - first)})
+            for row in np.unique(rows[hit]):  # other words may have been found before
+                spans[texts.first_row + row].sort(key=lambda s: (order.index(s["kind"]), s["start"]))
+
+
+def _with_spans(docs: DataFrame, text_col: str, body: Callable, schema: StructType) -> DataFrame:
+    """What ``body`` makes of some rows and the spans in their texts.
+
+    All steps share one pass: each further one would move the texts again and keep another Python process per task.
+    """
+    turns = [words for words, in _in_turns(materialise(disclosing_words(docs, text_col), "disclosing-words", ROWS_AT_ONCE))]
+
+    def run(batch: pa.RecordBatch) -> pa.RecordBatch:
+        column = batch.column(text_col)
+        spans = [[dict(zip(("kind", "start", "end"), s)) for s in find_identifiers(t.as_py() or "")] for t in column]
+        for words in turns:
+            _add_words(spans, column, words)
+        return body(batch, spans)
+
+    return _with_arrays(docs, run, schema)
+
+
 def find_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``docs`` with ``spans``: kind, start and end (in characters, end exclusive) of everything to be removed.
 
@@ -209,36 +243,13 @@ def find_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
     schema = ArrayType(StructType([StructField("kind", StringType()), StructField("start", IntegerType()),
                                    StructField("end", IntegerType())]))
     arrow = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
-    order = (*KINDS, TERM)
     docs = docs.drop("spans")
     out = StructType([*docs.schema.fields, StructField("spans", schema)])
 
-    def identifiers(batch: pa.RecordBatch) -> pa.RecordBatch:
-        spans = [[dict(zip(("kind", "start", "end"), s)) for s in find_identifiers(t.as_py() or "")]
-                 for t in batch.column(text_col)]
+    def add(batch: pa.RecordBatch, spans: list[list[dict]]) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([*batch.columns, pa.array(spans, arrow)], names=out.names)
 
-    found = _with_arrays(docs, identifiers, out)
-    for words, in _in_turns(materialise(disclosing_words(docs, text_col), "disclosing-words")):
-
-        def add_words(batch: pa.RecordBatch, words: np.ndarray = words) -> pa.RecordBatch:
-            spans = batch.column("spans").to_pylist()
-            for texts in slices(batch.column(text_col)):
-                rows, starts, ends = texts.words()
-                values = span_hash(texts.prefix_hash(), starts, ends)
-                hit = np.flatnonzero(words[np.minimum(np.searchsorted(words, values), len(words) - 1)] == values)
-                if len(hit):
-                    characters = np.append(0, np.cumsum((texts.data & 0xC0) != 0x80))  # continuation bytes don't count
-                    for row, start, end in zip(rows[hit], starts[hit], ends[hit]):
-                        first = characters[texts.offsets[row]]
-                        spans[texts.first_row + row].append(
-                            {"kind": TERM, "start": int(characters[start] - first), "end": int(characters[end] - first)})
-                    for row in np.unique(rows[hit]):  # other words may have been found before
-                        spans[texts.first_row + row].sort(key=lambda s: (order.index(s["kind"]), s["start"]))
-            return pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(spans, arrow)], names=out.names)
-
-        found = _with_arrays(found, add_words, out)
-    return found
+    return _with_spans(docs, text_col, add, out)
 
 
 def generalise(text: str | None, spans: list[dict]) -> str | None:
@@ -258,13 +269,13 @@ def sanitise(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
     columns = docs.columns
 
-    def clean(batch: pa.RecordBatch) -> pa.RecordBatch:
-        texts, spans = batch.column(text_col).to_pylist(), batch.column("spans").to_pylist()
+    def clean(batch: pa.RecordBatch, spans: list[list[dict]]) -> pa.RecordBatch:
+        texts = batch.column(text_col).to_pylist()
         cleaned = pa.array([generalise(t, s) for t, s in zip(texts, spans)], pa.string())
         return pa.RecordBatch.from_arrays(
             [cleaned if c == text_col else batch.column(c) for c in columns], names=columns)
 
-    return _with_arrays(find_personal_data(docs, text_col), clean, docs.schema)
+    return _with_spans(docs, text_col, clean, docs.schema)
 
 
 def _as_text(spans: list[dict]) -> str:

@@ -54,3 +54,10 @@ def test_disclosing_words_beside_any_space(spark, space, monkeypatch):
         assert [t for t in terms if t[0] in "ZQ"] == ([f"Zuzanna{i % 2}", f"Quillfeather{i % 2}"] if i < 10 else [])
         assert [s["start"] for s in row["spans"] if s["kind"] == personal_data.TERM] == sorted(
             s["start"] for s in row["spans"] if s["kind"] == personal_data.TERM)
+
+
+def test_texts_are_cleaned_in_one_pass(spark):
+    # Invented words and addresses.
+    rows = [(i, f"near {i} told nobody a{i}@example.org of it") for i in range(5)]
+    plan = personal_data.sanitise(spark.createDataFrame(rows, "doc_id long, text string"))._jdf.queryExecution()
+    assert plan.executedPlan().toString().count("MapInArrow") == 1
