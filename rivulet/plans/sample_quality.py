@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from rivulet.functions.batches import MICROS_PER_HOUR, interval_index
 from rivulet.operators.distributions import largest_gaps
 from rivulet.operators.reservoir import admitted_rows, snapshots
+from rivulet.operators.shuffles import tasks_for
 from rivulet.plans.number_feed import channel_numbers
-from rivulet.plans.sample_plans import held_samples, plan_rows, runnable_plans
+from rivulet.plans.sample_plans import SAMPLED_TABLES, held_samples, plan_rows, runnable_plans
+from rivulet.sources.feeds import read_table
 
 
 def sample_fit_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -18,7 +20,15 @@ def sample_fit_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     A gap is the largest difference between the two cumulative distributions: near 0 for a fair sample, near 1 for one
     that holds only recent lines, say. It is null for an empty sample.
     """
-    rows, plans = plan_rows(spark, tables_dir), runnable_plans(spark, tables_dir)
+    plans = runnable_plans(spark, tables_dir)
+    met = {t: plans.where(F.col("source_table") == t).count() for t in SAMPLED_TABLES}
+    # Every row has two measures, and meets the plans of its feed.
+    n_rows = sum(read_table(spark, tables_dir, t).count() * max(2, n) for t, n in met.items())
+    with tasks_for(spark, n_rows):
+        return _fit(plan_rows(spark, tables_dir), plans).checkpoint()
+
+
+def _fit(rows: DataFrame, plans: DataFrame) -> DataFrame:
     held = held_samples(rows, plans, ["value", "arrival_ts"]).join(plans.select("plan_id", "source_table"), "plan_id")
     held = held.select("source_table", "plan_id", "value", "arrival_ts").checkpoint()
     measures = F.explode(F.create_map(
