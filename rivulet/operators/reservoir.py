@@ -258,3 +258,56 @@ def printed_samples(
         F.col("sample").cast("array<bigint>").alias("sample"),
         F.array_join(F.transform("sample", lambda v: v.cast("string")), " ").alias("sample_text"),
     )
+
+
+def _match(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on equal values of ``on``, where null equals null."""
+    renamed = right.select(*[F.col(c).alias(f"__{c}") if c in on else F.col(c) for c in right.columns])
+    joined = left.join(renamed, [F.col(c).eqNullSafe(F.col(f"__{c}")) for c in on], how)
+    return joined.drop(*[f"__{c}" for c in on])
+
+
+def printed_histories(
+    admitted: DataFrame,
+    spans: DataFrame,
+    *,
+    group_by: Sequence[str],
+    batch_col: str = "batch_no",
+    idx_col: str = "idx",
+    tiebreak: Sequence[str] = ("line_id",),
+    value_col: str = "value",
+) -> DataFrame:
+    """What :func:`printed_samples` prints of :func:`snapshots`, for reservoirs of any size and groups of any number.
+
+    ``spans`` has one row per group: its first and last batch ``lo`` and ``hi``, its ``k`` and its ``pad``. A sample is
+    put together only after batches that changed it, from the slots that are held, and then repeated up to the next
+    change. So silent batches and empty slots cost no more than their place in the output.
+    """
+    keys = list(group_by)
+    per_batch = hold_slots(admitted, [*keys, batch_col, "slot"], idx_col, tiebreak, [value_col])
+    in_slot = Window.partitionBy(*keys, "slot").orderBy(batch_col)
+    entry = F.struct(idx_col, *tiebreak, value_col)
+    earlier = F.max(entry).over(in_slot.rowsBetween(Window.unboundedPreceding, -1))
+    entered = per_batch.withColumn("__stays", F.coalesce(entry > earlier, F.lit(True))).where("__stays")
+    entered = entered.select(*keys, batch_col, "slot", F.col(value_col).alias("__v")).checkpoint()
+
+    changes = entered.select(*keys, batch_col).unionByName(spans.select(*keys, F.col("lo").alias(batch_col))).distinct()
+    in_group = Window.partitionBy(*keys)
+    changes = changes.select(
+        *keys, batch_col, F.row_number().over(in_group.orderBy(batch_col)).alias("__nth"),
+        F.lead(batch_col).over(in_group.orderBy(batch_col)).alias("__next"), F.count(F.lit(1)).over(in_group).alias("__n"))
+    held = _match(entered, changes.drop("__next"), [*keys, batch_col])
+    last = F.coalesce(F.lead("__nth").over(in_slot) - 1, F.col("__n"))
+    held = held.withColumn("__last", last).select(
+        *keys, "slot", "__v", F.explode(F.sequence(F.col("__nth").cast("bigint"), F.col("__last"))).alias("__nth"))
+    held = held.groupBy(*keys, "__nth").agg(F.collect_list(F.struct("slot", "__v")).alias("__held"))
+
+    printed = _match(_match(changes, spans.select(*keys, "hi", "k", "pad"), keys), held, [*keys, "__nth"], "left")
+    printed = printed.withColumn("__held", F.coalesce("__held", F.array().cast(held.schema["__held"].dataType)))
+    empty = F.array_except(F.sequence(F.lit(0).cast("bigint"), F.col("k") - 1), F.col("__held.slot"))
+    pads = F.transform(empty, lambda slot: F.struct(slot.alias("slot"), F.col("pad").alias("__v")))
+    cells = F.array_sort(F.when(F.col("pad").isNull(), F.col("__held")).otherwise(F.concat("__held", pads)))
+    printed = printed.withColumn("sample", F.transform(cells, lambda c: c["__v"]).cast("array<bigint>"))
+    printed = printed.withColumn("sample_text", F.array_join(F.col("sample").cast("array<string>"), " "))
+    until = F.coalesce(F.col("__next") - 1, F.col("hi"))
+    return printed.select(*keys, F.explode(F.sequence(F.col(batch_col), until)).alias(batch_col), "sample", "sample_text")

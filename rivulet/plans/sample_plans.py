@@ -15,8 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.operators.intervals import group_spine
-from rivulet.operators.reservoir import MODES, decision_columns, hold_slots, printed_samples, snapshots
+from rivulet.operators.reservoir import MODES, decision_columns, hold_slots, printed_histories
 from rivulet.plans.indexed_feed import ok_lines
 from rivulet.plans.number_feed import indexed_numbers
 from rivulet.sources.feeds import INDEXED_LINES, NUMBER_LINES, SAMPLE_PLANS, read_table
@@ -150,7 +149,8 @@ def plan_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     def batch_of(us: F.Column) -> F.Column:
         return (F.floor(us / interval) - F.floor(F.col("first_us") / interval) + 1).cast("bigint")
 
-    rows = with_plans(plan_rows(spark, tables_dir), plans)
+    feeds = plan_rows(spark, tables_dir)
+    rows = with_plans(feeds, plans)
     rows = rows.withColumn("batch_no", batch_of(F.unix_micros("arrival_ts")))
     d = decision_columns(F.col("idx"), F.col("k"), F.col("seed"), F.col("mode"))
     admitted = rows.where(d["admitted"]).withColumn("slot", d["slot"])
@@ -159,15 +159,8 @@ def plan_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
         "plan_id", F.lit(None).cast("bigint").alias("conn_id"), F.lit(1).cast("bigint").alias("lo"),
         batch_of(F.col("last_us")).alias("hi"), "k", "pad",
     )
-    conn_spans = (
-        rows.where(F.col("source_table") == INDEXED_LINES)
-        .groupBy("plan_id", "conn_id")
-        .agg(F.min("batch_no").alias("lo"), F.max("batch_no").alias("hi"), F.first("k").alias("k"), F.first("pad").alias("pad"))
-    )
-    spans = number_spans.unionByName(conn_spans)
-    spine = group_spine(spans, ["plan_id", "conn_id", "k", "pad"], "lo", "hi", "batch_no")
-    keys = ["plan_id", "conn_id"]
-    held = snapshots(admitted, spine.select(*keys, "batch_no", "k"), "k", group_by=keys, payload=["value"])
-    return printed_samples(held, spine, "k", group_by=keys, pad="pad").select(
-        "plan_id", "conn_id", "batch_no", "sample", "sample_text"
-    )
+    connections = feeds.where(F.col("source_table") == INDEXED_LINES).groupBy("source_table", "conn_id").agg(
+        F.min(F.unix_micros("arrival_ts")).alias("from_us"), F.max(F.unix_micros("arrival_ts")).alias("to_us"))
+    conn_spans = with_plans(connections.withColumn("line_id", F.col("conn_id")), plans).select(
+        "plan_id", "conn_id", batch_of(F.col("from_us")).alias("lo"), batch_of(F.col("to_us")).alias("hi"), "k", "pad")
+    return printed_histories(admitted, number_spans.unionByName(conn_spans), group_by=["plan_id", "conn_id"])
