@@ -52,18 +52,23 @@ def batch_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return word_counts(batched, ["batch_no", "batch_start"])
 
 
+def write_word_counts(spark: SparkSession, tables_dir: str, out_dir: str) -> str:
+    """Write the counts of each 1-second arrival batch into its own folder; returns where their table lies."""
+    counts = batch_word_counts(spark, tables_dir)
+    write_partitions(
+        counts.select("word", "n", "batch_start", "batch_no"), f"{out_dir}/counts", ["batch_no"]
+    )
+    return f"{out_dir}/counts"
+
+
 def word_count_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Count words per 1-second arrival batch and write the counts partitioned by batch.
 
     Nothing carries between batches; rewriting a batch replaces only its own
     partition. Returns the written table read back.
     """
-    out = out_dir or scratch_dir(spark, "word_count_job")
-    counts = batch_word_counts(spark, tables_dir)
-    write_partitions(
-        counts.select("word", "n", "batch_start", "batch_no"), f"{out}/counts", ["batch_no"]
-    )
-    return read_partitions(spark, f"{out}/counts", COUNTS_SCHEMA).select("batch_no", "word", "n")
+    written = write_word_counts(spark, tables_dir, out_dir or scratch_dir(spark, "word_count_job"))
+    return read_partitions(spark, written, COUNTS_SCHEMA).select("batch_no", "word", "n")
 
 
 def hourly_word_rollup_from(spark: SparkSession, counts_dir: str) -> DataFrame:
@@ -77,8 +82,7 @@ def hourly_word_rollup_from(spark: SparkSession, counts_dir: str) -> DataFrame:
 def hourly_word_rollup(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the per-second word count job, then roll its written partitions up to hours."""
     out = out_dir or scratch_dir(spark, "hourly_word_rollup")
-    word_count_job(spark, tables_dir, out)
-    return hourly_word_rollup_from(spark, f"{out}/counts")
+    return hourly_word_rollup_from(spark, write_word_counts(spark, tables_dir, out))
 
 
 def batch_top_words(spark: SparkSession, tables_dir: str, top: int = 10) -> DataFrame:
